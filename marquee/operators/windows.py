@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.categories import category_flags
 from marquee.functions.timeutil import ceil_to_second, epoch_seconds, to_utc
+from marquee.operators.sql_common import FLAGGED_VIEWS_CTE as _FLAGGED
+from marquee.operators.sql_common import VALID_VIEWS_CTE as _VALID
 from marquee.operators.views import count_columns, with_view_count
 from marquee.schemas import CATEGORIES, DEFAULT_AS_OF, SHORT_WINDOW_S
 
@@ -220,3 +222,47 @@ def late_views(views: DataFrame, lateness_s: int) -> DataFrame:
     late = clocked.where(F.unix_micros("ts") < F.unix_micros("clock") - lateness_us)
     lag_ms = F.floor((F.unix_micros("clock") - F.unix_micros("ts")) / F.lit(1000)).cast("bigint")
     return late.select("seq", "_id", "ts", "clock", lag_ms.alias("lag_ms"))
+
+
+# --- reference SQL -----------------------------------------------------------
+
+
+def _hopping_sql(size_s: int, slide_s: int = 1) -> str:
+    return f"""
+WITH {_VALID}, {_FLAGGED},
+secs AS (SELECT *, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS s FROM flagged),
+expanded AS (
+    SELECT *, unnest(generate_series(
+        CAST(ceil((s - {size_s - 1}) / {slide_s}) AS BIGINT) * {slide_s},
+        CAST(floor(s / {slide_s}) AS BIGINT) * {slide_s}, {slide_s})) AS w
+    FROM secs
+)
+SELECT _id, to_timestamp(w) AS window_start, to_timestamp(w + {size_s}) AS window_end,
+    arg_max(title, seq) AS title,
+    SUM(f_start_only + f_half + f_full)::BIGINT AS view_count,
+    SUM(f_start_only)::BIGINT AS start_only, SUM(f_half)::BIGINT AS half, SUM(f_full)::BIGINT AS "full"
+FROM expanded GROUP BY _id, w
+"""
+
+
+HOPPING_VIEWS_1M_SQL = _hopping_sql(60)
+HOPPING_VIEWS_5M_SQL = _hopping_sql(300)
+TUMBLING_VIEWS_1M_SQL = _hopping_sql(60, 60)
+
+PEAK_MINUTE_PER_MOVIE_SQL = f"""
+SELECT _id, window_start, window_end, view_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY view_count DESC, window_start) AS r
+    FROM ({HOPPING_VIEWS_1M_SQL}) h
+) WHERE r = 1
+"""
+
+LATE_VIEW_AUDIT_SQL = f"""
+WITH {_VALID},
+clocked AS (
+    SELECT seq, _id, ts,
+        MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM valid_views
+)
+SELECT seq, _id, ts, clock, (epoch_ms(clock) - epoch_ms(ts))::BIGINT AS lag_ms
+FROM clocked WHERE ts < clock - INTERVAL 86340 SECOND
+"""

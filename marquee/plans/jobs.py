@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ids import movie_id_from_text, parse_movie_id
 from marquee.operators import leaderboards, ratings, reports, sketches, views, windows
+from marquee.operators.sql_common import CHECKED_TOPICS_CTE
 from marquee.schemas import (
     BOARD_SIZE,
     DEFAULT_AS_OF,
@@ -354,3 +355,29 @@ def approx_view_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def approx_top_views(spark: SparkSession, landing_dir: str, k: int = BOARD_SIZE) -> DataFrame:
     return sketches.approx_top_views(load_views(spark, landing_dir, columns=["seq", "_id", "view_category"]), k)
+
+
+# --- reference SQL -----------------------------------------------------------
+
+DEDUPE_REPLAYED_RECORDS_SQL = """
+SELECT 'views' AS topic, seq, ANY_VALUE(key) AS key, ANY_VALUE(ts) AS ts, ANY_VALUE(value) AS value,
+    COUNT(*)::BIGINT AS copies
+FROM view_records GROUP BY seq
+UNION ALL
+SELECT 'likes', seq, ANY_VALUE(key), ANY_VALUE(ts), ANY_VALUE(value), COUNT(*)::BIGINT
+FROM like_records GROUP BY seq
+"""
+
+QUARANTINE_REPORT_SQL = f"""
+WITH {CHECKED_TOPICS_CTE},
+records AS (
+    SELECT DISTINCT 'views' AS topic, seq, reason FROM views_checked
+    UNION ALL
+    SELECT DISTINCT 'likes' AS topic, seq, reason FROM likes_checked
+),
+totals AS (SELECT topic, COUNT(*) AS total FROM records GROUP BY topic)
+SELECT r.topic, r.reason, COUNT(*)::BIGINT AS rejected, COUNT(*) / ANY_VALUE(t.total) AS share
+FROM records r JOIN totals t USING (topic)
+WHERE r.reason IS NOT NULL
+GROUP BY r.topic, r.reason
+"""

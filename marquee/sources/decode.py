@@ -24,6 +24,7 @@ from marquee.functions.jsonchecks import (
     is_json_string,
     json_object,
 )
+from marquee.operators.sql_common import CHECKED_TOPICS_CTE
 from marquee.schemas import LIKES_TOPIC, MISSING_FIELD, NO_PAYLOAD, NOT_JSON, VIEWS_TOPIC, WRONG_TYPE
 
 VIEW_FIELDS = ("_id", "title", "view_category")
@@ -153,3 +154,13 @@ def strict(decoded: DataFrame, topic: str) -> DataFrame:
         )
     )
     return decoded.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
+
+
+# --- reference SQL -----------------------------------------------------------
+
+VALIDATE_RECORDS_SQL = f"""
+WITH {CHECKED_TOPICS_CTE}
+SELECT DISTINCT 'views' AS topic, seq, value, reason FROM views_checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'likes' AS topic, seq, value, reason FROM likes_checked WHERE reason IS NOT NULL
+"""
