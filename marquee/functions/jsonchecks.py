@@ -3,7 +3,7 @@
 ``try_parse_json`` rejects single quotes, cut-off text, leading zeros, NaN,
 raw control characters and duplicate keys, but it stops reading after the
 first complete value, so ``{"a":1} junk`` would pass. ``json_object`` adds
-the end-of-text check and keeps only JSON objects.
+a text-shape check (a brace first and last) and keeps only JSON objects.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A strict JSON object ends with its closing brace, then JSON whitespace only.
-_ENDS_WITH_BRACE = r"\}[ \t\r\n]*$"
+# Text shaped as one JSON object: optional JSON whitespace, an opening brace,
+# anything, a closing brace, optional JSON whitespace.
+_OBJECT_SHAPED = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
 def json_object(value: str | Column) -> Column:
-    """Variant of the payload when it is one strict JSON object, else null."""
+    """Variant of the payload when it is one strict JSON object, else null.
+
+    The text is parsed once. Parsed text that starts with a brace is an
+    object, and the closing-brace check rejects anything after it.
+    """
     text = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT<") & text.rlike(_ENDS_WITH_BRACE)
-    return F.when(is_object, parsed)
+    return F.when(text.rlike(_OBJECT_SHAPED), F.try_parse_json(text))
 
 
 def field(obj: Column, name: str) -> Column:

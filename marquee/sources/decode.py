@@ -10,6 +10,16 @@ Replays -- several landed rows with the same ``seq`` -- are one record. They
 are collapsed after decoding and after any row filter, so the shuffle on
 ``seq`` carries only the surviving, projected columns; copies are identical,
 so which copy survives does not matter.
+
+Each payload is parsed exactly once. The parsed object is produced by a
+one-row ``explode``: the optimizer pushes a ``reason IS NULL`` filter through
+plain projections by inlining them, which would repeat the parse for every
+field check, but it cannot inline a generator's output.
+
+Replays are collapsed with a hash ``distinct`` over the projected columns:
+the tables promise that rows equal in ``seq`` are copies, so the decoded
+columns of copies are equal too, and a hash aggregate avoids the sort that
+``dropDuplicates`` (``first`` over strings) needs.
 """
 
 from __future__ import annotations
@@ -43,10 +53,15 @@ def _reason(value: Column, obj: Column, fields: tuple[str, ...], well_typed: Col
     )
 
 
+def _with_object(raw: DataFrame) -> DataFrame:
+    """Adds ``_obj``: the payload as a variant when it is one strict JSON object."""
+    return raw.select("*", F.explode(F.array(json_object("value"))).alias("_obj"))
+
+
 def decode_views(raw: DataFrame) -> DataFrame:
     """Raw view records plus ``reason`` (null when valid) and the typed fields
     (null when invalid). One row per landed row; replays are not collapsed."""
-    parsed = raw.withColumn("_obj", json_object("value"))
+    parsed = _with_object(raw)
     obj = F.col("_obj")
     well_typed = is_json_integer(obj, "_id") & is_json_string(obj, "title") & is_json_string(obj, "view_category")
     reason = _reason(F.col("value"), obj, VIEW_FIELDS, well_typed)
@@ -69,7 +84,7 @@ def decode_views(raw: DataFrame) -> DataFrame:
 
 def decode_likes(raw: DataFrame) -> DataFrame:
     """Raw like records plus ``reason`` and the typed ``_id`` and ``score``."""
-    parsed = raw.withColumn("_obj", json_object("value"))
+    parsed = _with_object(raw)
     obj = F.col("_obj")
     well_typed = is_json_integer(obj, "_id") & is_json_number(obj, "score")
     reason = _reason(F.col("value"), obj, LIKE_FIELDS, well_typed)
@@ -89,7 +104,7 @@ def _valid(decoded: DataFrame, columns: list[str], predicate: Column | None, ded
     if predicate is not None:
         rows = rows.where(predicate)
     rows = rows.select(*columns)
-    return rows.dropDuplicates(["seq"]) if dedupe else rows
+    return rows.distinct() if dedupe else rows
 
 
 def valid_views(
@@ -128,7 +143,7 @@ def rejected(decoded: DataFrame, topic: str) -> DataFrame:
     return (
         decoded.where(F.col("reason").isNotNull())
         .select(F.lit(topic).alias("topic"), "seq", "value", "reason")
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 

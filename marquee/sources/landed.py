@@ -28,14 +28,30 @@ def read_landed(spark: SparkSession, landing_dir: str, table: str, schema: str)
     return spark.read.schema(schema).parquet(table_path(landing_dir, table))
 
 
+def spread_coarse(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
+    """Hash-partitions a scan on ``key`` when it has fewer files than cores.
+
+    Parquet splits at row-group boundaries, so a landed table of a few
+    single-row-group files is read, and its payloads decoded, by a few tasks
+    while the rest of the cluster idles. Spreading such an input by the
+    record id costs one exchange that the later per-record collapse then
+    reuses. A table of many files is left as it is: its scan is already
+    parallel, and decoding before the first exchange lets that exchange
+    carry only the decoded, pruned columns.
+    """
+    if len(df.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(key)
+
+
 def read_view_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw views topic: seq, key, ts, value."""
-    return read_landed(spark, landing_dir, VIEW_RECORDS, RAW_TOPIC_SCHEMA)
+    return spread_coarse(spark, read_landed(spark, landing_dir, VIEW_RECORDS, RAW_TOPIC_SCHEMA), "seq")
 
 
 def read_like_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw likes topic: seq, key, ts, value."""
-    return read_landed(spark, landing_dir, LIKE_RECORDS, RAW_TOPIC_SCHEMA)
+    return spread_coarse(spark, read_landed(spark, landing_dir, LIKE_RECORDS, RAW_TOPIC_SCHEMA), "seq")
 
 
 def read_movie_requests(spark: SparkSession, landing_dir: str) -> DataFrame:
