@@ -6,10 +6,10 @@ its time, and empty windows have no row.
 
 A one-second hop puts each view into ``size`` windows. Rather than expanding
 every view (``window()`` plans one wide ``Expand``), views are first reduced to
-one row per movie and second -- counts plus the latest (seq, title) -- and
-only those rows are expanded to window starts and re-aggregated. Both
-aggregations shuffle on (movie, time), so a popular movie spreads over many
-partitions.
+one row per movie and second -- counts plus the latest (seq, title) -- and a
+sweep over those rows finds each run of window starts with equal contents;
+runs are expanded to windows only after the last shuffle. Both shuffles are
+on (movie, time), so a popular movie spreads over many partitions.
 """
 
 from __future__ import annotations
@@ -51,17 +51,8 @@ def _finish(agg: DataFrame, size_s: int) -> DataFrame:
     )
 
 
-def _starts_covering(sec: F.Column, size_s: int, slide_s: int, lo: int | None, hi: int | None) -> F.Column:
-    """Grid starts w with w <= sec < w + size, clipped to [lo, hi]."""
-    first = F.ceil((sec - F.lit(size_s - 1)) / F.lit(slide_s)) * F.lit(slide_s)
-    last = F.floor(sec / F.lit(slide_s)) * F.lit(slide_s)
-    if lo is not None:
-        first = F.greatest(first, F.ceil(F.lit(lo) / F.lit(slide_s)) * F.lit(slide_s))
-    if hi is not None:
-        last = F.least(last, F.floor(F.lit(hi) / F.lit(slide_s)) * F.lit(slide_s))
-    return F.when(
-        first <= last, F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(slide_s).cast("bigint"))
-    ).otherwise(F.array().cast("array<bigint>"))
+# Chunk of the per-movie timeline handled by one window task, in seconds.
+TIMELINE_CHUNK_S = 3600
 
 
 def sliding_counts(
@@ -70,27 +61,82 @@ def sliding_counts(
     slide_s: int = 1,
     start_from: datetime | None = None,
     start_to: datetime | None = None,
+    chunk_s: int = TIMELINE_CHUNK_S,
 ) -> DataFrame:
     """Per movie and window: window_start, window_end, title (latest by seq)
     and counts. ``start_from``/``start_to`` (inclusive) limit which window
-    starts are produced, so a range costs only its own windows."""
+    starts are produced, so a range costs only its own windows.
+
+    A sweep over each movie's seconds. Which seconds a window [w, w + size)
+    holds changes only at w = s - size + 1 (second s enters) and w = s + 1
+    (s leaves), so between two consecutive change points every window has
+    the same contents. A range frame sums the contents once per change point,
+    and each such segment is expanded to its grid starts after the last
+    shuffle: the exchanges carry per-second rows, never one row per window.
+
+    The timeline is cut into ``chunk_s`` chunks, each a window partition; a
+    chunk also receives the first ``size`` seconds of the next one, so a
+    popular movie spreads over many tasks and each task's rows are bounded.
+    """
     lo = None if start_from is None else int(ceil_to_second(start_from).timestamp())
     hi = None if start_to is None else int(to_utc(start_to).timestamp() // 1)
+    chunk = max(int(chunk_s), size_s + 1)
     secs = per_second(views)
-    # Only fixed-width columns go through the expansion; each window's title
-    # is looked up afterwards from the second that holds its highest seq.
-    exploded = secs.select(
+    counted = [*CATEGORIES, "_n"]
+    # Each second gives its own data row and its two change points.
+    points = F.array(
+        F.struct(F.col("sec").alias("pos"), F.lit(False).alias("marker")),
+        F.struct((F.col("sec") - F.lit(size_s - 1)).alias("pos"), F.lit(True).alias("marker")),
+        F.struct((F.col("sec") + F.lit(1)).alias("pos"), F.lit(True).alias("marker")),
+    )
+    rows = secs.withColumn("_n", F.lit(1).cast("bigint")).select(
+        "_id", "last_seq", "title", *counted, F.explode(points).alias("_p")
+    )
+    is_data = ~F.col("_p.marker")
+    rows = rows.select(
         "_id",
-        F.explode(_starts_covering(F.col("sec"), size_s, slide_s, lo, hi)).alias("w"),
-        "last_seq",
-        *CATEGORIES,
+        F.col("_p.pos").alias("pos"),
+        F.col("_p.marker").alias("_marker"),
+        *[F.when(is_data, F.col(c)).alias(c) for c in ["last_seq", "title", *counted]],
     )
-    agg = exploded.groupBy("_id", "w").agg(
-        F.max("last_seq").alias("last_seq"),
-        *[F.sum(c).cast("bigint").alias(c) for c in CATEGORIES],
+    own = F.floor(F.col("pos") / F.lit(chunk)).cast("bigint")
+    # Data up to size - 2 and markers up to size seconds into a chunk are also
+    # needed by the chunk before it (its last frame and its last segment end).
+    reach = F.when(F.col("_marker"), F.lit(size_s)).otherwise(F.lit(size_s - 2))
+    chunks = F.when(
+        F.col("pos") - own * F.lit(chunk) <= reach, F.array(own, own - F.lit(1))
+    ).otherwise(F.array(own))
+    timeline = rows.select("*", F.explode(chunks).alias("_chunk")).withColumn("_owned", F.col("_chunk") == own)
+    along = Window.partitionBy("_id", "_chunk").orderBy("pos")
+    inside = along.rangeBetween(0, size_s - 1)
+    ahead = along.rangeBetween(1, size_s)
+    same_point = Window.partitionBy("_id", "_chunk", "pos", "_marker").orderBy("_owned")
+    swept = timeline.select(
+        "_id",
+        "pos",
+        "_marker",
+        "_owned",
+        F.max_by("title", "last_seq").over(inside).alias("title"),
+        *[F.sum(c).over(inside).alias(c) for c in counted],
+        F.min(F.when(F.col("_marker"), F.col("pos"))).over(ahead).alias("_next"),
+        F.row_number().over(same_point).alias("_dup"),
+    )
+    segments = swept.where(
+        F.col("_marker") & F.col("_owned") & (F.col("_dup") == 1) & (F.col("_n") > 0)
+    )
+    first = F.col("pos")
+    last = F.col("_next") - F.lit(1)
+    if lo is not None:
+        first = F.greatest(first, F.lit(lo))
+    if hi is not None:
+        last = F.least(last, F.lit(hi))
+    first = (F.ceil(first / F.lit(slide_s)) * F.lit(slide_s)).cast("bigint")
+    last = (F.floor(last / F.lit(slide_s)) * F.lit(slide_s)).cast("bigint")
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_s).cast("bigint")))
+    agg = segments.select(
+        "_id", F.explode(starts).alias("w"), "title", *[F.col(c).cast("bigint").alias(c) for c in CATEGORIES]
     )
-    titles = secs.select("last_seq", "title")
-    return _finish(agg.join(titles, "last_seq", "left"), size_s)
+    return _finish(agg, size_s)
 
 
 def hopping_views(views: DataFrame, size_s: int = SHORT_WINDOW_S) -> DataFrame:

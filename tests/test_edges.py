@@ -184,3 +184,50 @@ def test_late_view_audit_clock(spark):
         return t.replace(tzinfo=None)  # Spark returns session-zone (UTC) local times
 
     assert got == [(2, 1, naive(at(1_000)), naive(at(2_000_000)), 1_999_000)]
+
+
+def _brute_windows(events, size, slide, lo=None, hi=None):
+    """Every grid window holding at least one event, counted one event at a time."""
+    expected = {}
+    for mid, sec, seq, title, cat in events:
+        first = -(-(sec - size + 1) // slide) * slide
+        for w in range(first, sec + 1, slide):
+            if (lo is not None and w < lo) or (hi is not None and w > hi):
+                continue
+            cell = expected.setdefault((mid, w), [0, 0, 0, -1, None])
+            for i, c in enumerate(("start_only", "half", "full")):
+                cell[i] += int(cat == c)
+            if seq > cell[3]:
+                cell[3], cell[4] = seq, title
+    return {k: [c[0], c[1], c[2], c[4]] for k, c in expected.items()}
+
+
+@pytest.mark.parametrize("size,slide,chunk", [(7, 1, 8), (7, 3, 9), (5, 5, 6), (12, 1, 13), (12, 4, 40)])
+def test_sweep_windows_across_chunk_edges(spark, size, slide, chunk):
+    # Made-up views: clustered and sparse seconds, one busy movie, seconds
+    # that land exactly on chunk edges, and an unknown category.
+    import random
+    from datetime import datetime, timezone
+
+    rng = random.Random(size * 100 + slide * 10 + chunk)
+    cats = ["start_only", "half", "full", "FULL"]
+    events = []
+    seq = 0
+    for mid in (1, 2, 3):
+        n = 150 if mid == 1 else 25
+        secs = [rng.choice([rng.randint(0, 120), rng.randint(0, 12) * chunk, rng.randint(400, 460)]) for _ in range(n)]
+        for s in secs:
+            seq += 1
+            events.append((mid, s, seq, f"t{mid}-{seq % 4}", rng.choice(cats)))
+    rows = [
+        (seq, datetime.fromtimestamp(s + 0.25, tz=timezone.utc), mid, title, cat) for mid, s, seq, title, cat in events
+    ]
+    views = spark.createDataFrame(rows, "seq bigint, ts timestamp, _id bigint, title string, view_category string")
+    for lo, hi in [(None, None), (5, 100)]:
+        start_from = None if lo is None else datetime.fromtimestamp(lo, tz=timezone.utc)
+        start_to = None if hi is None else datetime.fromtimestamp(hi, tz=timezone.utc)
+        got = {
+            (r["_id"], int(r["window_start"].timestamp())): [r["start_only"], r["half"], r["full"], r["title"]]
+            for r in windows.sliding_counts(views, size, slide, start_from, start_to, chunk_s=chunk).collect()
+        }
+        assert got == _brute_windows(events, size, slide, lo, hi)
