@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.categories import category_flags
@@ -65,7 +65,23 @@ def sliding_counts(
 ) -> DataFrame:
     """Per movie and window: window_start, window_end, title (latest by seq)
     and counts. ``start_from``/``start_to`` (inclusive) limit which window
-    starts are produced, so a range costs only its own windows.
+    starts are produced, so a range costs only its own windows."""
+    lo = None if start_from is None else int(ceil_to_second(start_from).timestamp())
+    hi = None if start_to is None else int(to_utc(start_to).timestamp() // 1)
+    return sweep_seconds(per_second(views), size_s, slide_s, lo, hi, chunk_s)
+
+
+def sweep_seconds(
+    secs: DataFrame,
+    size_s: int,
+    slide_s: int = 1,
+    lo: int | Column | None = None,
+    hi: int | Column | None = None,
+    chunk_s: int = TIMELINE_CHUNK_S,
+    touched: str | None = None,
+) -> DataFrame:
+    """Windows from per-second rows (``_id, sec, last_seq, title`` and the
+    category counts), with starts clipped to [lo, hi] epoch seconds.
 
     A sweep over each movie's seconds. Which seconds a window [w, w + size)
     holds changes only at w = s - size + 1 (second s enters) and w = s + 1
@@ -77,19 +93,22 @@ def sliding_counts(
     The timeline is cut into ``chunk_s`` chunks, each a window partition; a
     chunk also receives the first ``size`` seconds of the next one, so a
     popular movie spreads over many tasks and each task's rows are bounded.
+
+    With ``touched`` (a 0/1 column of ``secs``), only windows holding a
+    touched second are produced: the windows a batch of new seconds changed.
     """
-    lo = None if start_from is None else int(ceil_to_second(start_from).timestamp())
-    hi = None if start_to is None else int(to_utc(start_to).timestamp() // 1)
     chunk = max(int(chunk_s), size_s + 1)
-    secs = per_second(views)
-    counted = [*CATEGORIES, "_n"]
+    counted = [*CATEGORIES, "_n", *(["_t"] if touched else [])]
+    base = secs.withColumn("_n", F.lit(1).cast("bigint"))
+    if touched:
+        base = base.withColumn("_t", F.col(touched).cast("bigint"))
     # Each second gives its own data row and its two change points.
     points = F.array(
         F.struct(F.col("sec").alias("pos"), F.lit(False).alias("marker")),
         F.struct((F.col("sec") - F.lit(size_s - 1)).alias("pos"), F.lit(True).alias("marker")),
         F.struct((F.col("sec") + F.lit(1)).alias("pos"), F.lit(True).alias("marker")),
     )
-    rows = secs.withColumn("_n", F.lit(1).cast("bigint")).select(
+    rows = base.select(
         "_id", "last_seq", "title", *counted, F.explode(points).alias("_p")
     )
     is_data = ~F.col("_p.marker")
@@ -121,15 +140,16 @@ def sliding_counts(
         F.min(F.when(F.col("_marker"), F.col("pos"))).over(ahead).alias("_next"),
         F.row_number().over(same_point).alias("_dup"),
     )
-    segments = swept.where(
-        F.col("_marker") & F.col("_owned") & (F.col("_dup") == 1) & (F.col("_n") > 0)
-    )
+    keep = F.col("_marker") & F.col("_owned") & (F.col("_dup") == 1) & (F.col("_n") > 0)
+    if touched:
+        keep = keep & (F.col("_t") > 0)
+    segments = swept.where(keep)
     first = F.col("pos")
     last = F.col("_next") - F.lit(1)
     if lo is not None:
-        first = F.greatest(first, F.lit(lo))
+        first = F.greatest(first, lo if isinstance(lo, Column) else F.lit(lo))
     if hi is not None:
-        last = F.least(last, F.lit(hi))
+        last = F.least(last, hi if isinstance(hi, Column) else F.lit(hi))
     first = (F.ceil(first / F.lit(slide_s)) * F.lit(slide_s)).cast("bigint")
     last = (F.floor(last / F.lit(slide_s)) * F.lit(slide_s)).cast("bigint")
     starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_s).cast("bigint")))

@@ -8,11 +8,15 @@ Queries read the landed topics as file streams (``sources.landed``) or Kafka
   version is the batch id, so a retried batch is skipped or rewritten, and
   replays are dropped by the stored seq position. Late records always count.
   Changed movies of each batch are logged as the update stream.
-* **Window tables** -- Spark's windowed aggregation with a watermark of the
-  lateness bound, in update mode; windows behind the watermark are expired
-  from state and late views are ignored for closed windows only. Replays are
-  collapsed with ``dropDuplicatesWithinWatermark``. Each batch logs its
-  changed windows (``store.append_changes``) by window date.
+* **Window tables** -- Spark keeps per-movie, per-second totals as state
+  (a one-second ``window()``, so no view is expanded into its many hopping
+  windows), in update mode. Each batch logs its changed seconds, then
+  recomputes just the windows holding them with the batch sweep
+  (``operators.windows.sweep_seconds``) and logs those by window date
+  (``store.append_changes``). Windows whose end is at or before the
+  watermark that Spark applies to late rows are closed: late views amend
+  open windows only. Replays are collapsed with
+  ``dropDuplicatesWithinWatermark``.
 * **Pairs** -- a stream-stream inner join with watermarks on both sides and
   the 5 s band, appended to a parquet pair table by the file sink (exactly
   once through its commit log). A second query reads the pair table as a
@@ -34,6 +38,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.categories import category_flags
 from marquee.operators import leaderboards, ratings
+from marquee.operators.windows import sweep_seconds
 from marquee.plans import store
 from marquee.plans.view_store import read_totals, upsert_view_totals
 from marquee.schemas import (
@@ -96,21 +101,95 @@ def run_view_totals(
     _run(writer, trigger)
 
 
-def windowed_counts(valid: DataFrame, size_s: int, lateness_s: int) -> DataFrame:
-    """Streaming per-movie hopping counts with the lateness bound as watermark."""
+def second_counts(valid: DataFrame, size_s: int, lateness_s: int) -> DataFrame:
+    """Streaming per-movie, per-second totals: counts, last seq and its title,
+    and the latest event time (the clock of the window tables).
+
+    A second stays in state until every ``size_s`` window holding it is
+    closed, so the watermark delay is the lateness plus ``size_s``: a late
+    view is dropped (by the replay collapse or the aggregation) only when
+    none of its windows is still open.
+    """
     flags = category_flags("view_category")
-    deduped = valid.withWatermark("ts", f"{lateness_s} seconds").dropDuplicatesWithinWatermark(["seq"])
-    agg = deduped.groupBy("_id", F.window("ts", f"{size_s} seconds", "1 second").alias("w")).agg(
+    delay = lateness_s + size_s
+    deduped = valid.withWatermark("ts", f"{delay} seconds").dropDuplicatesWithinWatermark(["seq"])
+    agg = deduped.groupBy("_id", F.window("ts", "1 second").alias("w")).agg(
+        F.max("seq").alias("last_seq"),
         F.max_by("title", "seq").alias("title"),
+        F.max("ts").alias("max_ts"),
         *[F.sum(flags[c]).cast("bigint").alias(c) for c in CATEGORIES],
     )
-    return agg.select(
-        "_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "title",
-        sum((F.col(c) for c in CATEGORIES), F.lit(0)).cast("bigint").alias("view_count"),
-        *CATEGORIES,
+    return agg.select("_id", F.unix_seconds(F.col("w.start")).alias("sec"), "last_seq", "title", "max_ts", *CATEGORIES)
+
+
+def _clock_before(spark: SparkSession, clock_path: str, batch_id: int):
+    """Latest event time seen by the batches before ``batch_id``, or None."""
+    fs, log = store._fs(spark, f"{clock_path}/log")
+    if not fs.exists(log):
+        return None
+    rows = spark.read.parquet(f"{clock_path}/log").where(F.col("batch_id") < F.lit(batch_id))
+    return rows.agg(F.max("max_ts")).first()[0]
+
+
+def first_open_start(clock_us: int, size_s: int, lateness_s: int) -> int:
+    """Earliest window start whose window is still open at the watermark
+    ``clock - lateness`` (milliseconds, as Spark keeps it): a window is
+    closed once its end is at or before the watermark."""
+    watermark_ms = clock_us // 1000 - lateness_s * 1000
+    return (watermark_ms - size_s * 1000) // 1000 + 1
+
+
+def update_windows(batch: DataFrame, batch_id: int, path: str, size_s: int, lateness_s: int) -> None:
+    """Merge one micro-batch of changed per-second totals into the window table.
+
+    The changed seconds are logged first and read back, so the rest of the
+    batch works from a written table. Only windows holding a changed second
+    and still open are recomputed, from the newest logged totals of each
+    second they hold. As in Spark's own stateful operators, a window is
+    closed to late rows once its end is at or before the watermark of the
+    previous batch: the latest event time of the batches before that one,
+    minus the lateness.
+    """
+    spark = batch.sparkSession
+    seconds_path, clock_path = f"{path}_seconds", f"{path}_clock"
+    store.append_changes(
+        batch.withColumn("sec_date", F.to_date(F.timestamp_seconds("sec"))), seconds_path, batch_id, ["sec_date"]
+    )
+    logged = spark.read.parquet(f"{seconds_path}/log")
+    mine = logged.where(F.col("batch_id") == F.lit(batch_id))
+    bounds = mine.agg(F.max("max_ts"), F.min("sec"), F.max("sec")).first()
+    if bounds[0] is None:
+        return
+    clock = _clock_before(spark, clock_path, batch_id)
+    newest = bounds[0] if clock is None else max(clock, bounds[0])
+    spark.createDataFrame([(newest,)], "max_ts TIMESTAMP").coalesce(1).write.mode("overwrite").parquet(
+        f"{clock_path}/log/batch_id={batch_id}"
+    )
+    # Spark drops late rows by the watermark the previous batch ran with,
+    # which it took from the clock of the batches before that one.
+    late_clock = _clock_before(spark, clock_path, batch_id - 1)
+    lo = None
+    if late_clock is not None:
+        clock_us = spark.createDataFrame([(late_clock,)], "t TIMESTAMP").select(F.unix_micros("t")).first()[0]
+        lo = first_open_start(clock_us, size_s, lateness_s)
+    # Seconds that share a window with a changed second, per changed movie.
+    ranges = mine.groupBy("_id").agg(
+        (F.min("sec") - F.lit(size_s - 1)).alias("_from"), (F.max("sec") + F.lit(size_s - 1)).alias("_to")
+    )
+    first_date = F.to_date(F.timestamp_seconds(F.lit(bounds[1] - size_s + 1)))
+    last_date = F.to_date(F.timestamp_seconds(F.lit(bounds[2] + size_s - 1)))
+    near = (
+        logged.where(F.col("sec_date").between(first_date, last_date) & (F.col("batch_id") <= F.lit(batch_id)))
+        .join(ranges, "_id")
+        .where(F.col("sec").between(F.col("_from"), F.col("_to")))
+        .drop("_from", "_to", "sec_date")
+    )
+    seconds = store.read_latest_rows(near, ["_id", "sec"])
+    touched = mine.select("_id", "sec", F.lit(1).alias("_touched"))
+    marked = seconds.join(touched, ["_id", "sec"], "left").fillna(0, ["_touched"])
+    windows = sweep_seconds(marked, size_s, 1, lo=lo, touched="_touched")
+    store.append_changes(
+        windows.withColumn("window_date", F.to_date("window_start")), path, batch_id, ["window_date"]
     )
 
 
@@ -123,17 +202,16 @@ def run_view_windows(
     trigger: dict | None = None,
 ) -> str:
     """Keep the windowed table of one size; returns its path."""
-    name = name or f"view_windows_{size_s}s"
+    name = name or f"hopping_{size_s}s"
     path = f"{root}/{name}"
     valid = decode.valid_views(raw_views, columns=["seq", "ts", "_id", "title", "view_category"], dedupe=False)
-    counts = windowed_counts(valid, size_s, lateness_s)
+    seconds = second_counts(valid, size_s, lateness_s)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_date", F.to_date("window_start"))
-        store.append_changes(rows, path, batch_id, ["window_date"])
+        update_windows(batch, batch_id, path, size_s, lateness_s)
 
     writer = (
-        counts.writeStream.outputMode("update")
+        seconds.writeStream.outputMode("update")
         .foreachBatch(per_batch)
         .option("checkpointLocation", f"{root}/_checkpoints/{name}")
     )
@@ -202,7 +280,7 @@ def stream_late_views(
     """60 s windows with a short lateness: late views amend open windows only."""
     root = _live_root(spark, landing_dir, store_root)
     path = run_view_windows(
-        _source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s, name=f"late_windows_{lateness_s}s"
+        _source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s, name=f"late_hopping_{lateness_s}s"
     )
     return read_windows(spark, path)
 

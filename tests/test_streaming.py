@@ -74,3 +74,71 @@ def test_merges_equal_full_recompute(spark, sf001):
     backfill.seed_mean_scores(spark, sf001, scores, split, pl)
     merged_scores = backfill.merge_mean_scores(spark, sf001, scores, split, pl)
     assert_same_rows(merged_scores.toPandas(), jobs.mean_score(spark, sf001).toPandas(), rel=1e-9)
+
+
+def test_late_views_amend_open_windows_only(spark):
+    # Made-up views in six arrival batches: a replay of an earlier record,
+    # late views whose windows are all open, partly closed or all closed,
+    # and a view behind the watermark after the clock jumps ahead.
+    import json
+    from datetime import datetime, timedelta, timezone
+
+    from marquee.schemas import RAW_TOPIC_SCHEMA
+    from marquee.sources import decode
+
+    epoch = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
+    def rec(seq, ms, movie, cat="full", title=None):
+        payload = json.dumps({"_id": movie, "title": title or f"m{movie}", "view_category": cat})
+        return (seq, str(movie), epoch + timedelta(milliseconds=ms), payload)
+
+    batches = [
+        [rec(1, 1_000, 1), rec(2, 5_500, 1, "half"), rec(3, 7_000, 2)],
+        [rec(4, 40_000, 1, "start_only"), rec(5, 42_250, 2, "half", "m2b"), rec(2, 5_500, 1, "half")],
+        [rec(6, 20_000, 1, "full", "late"), rec(7, 2_000, 2), rec(8, 41_000, 1, "FULL")],
+        [rec(9, 100_000, 1)],
+        [rec(10, 12_000, 1, "half", "partly"), rec(11, 5_000, 2), rec(12, 43_000, 2)],
+        [rec(13, 60_000, 2), rec(14, 99_500, 1, "start_only")],
+    ]
+    landing = tempfile.mkdtemp(prefix="marquee-late-")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RAW_TOPIC_SCHEMA).coalesce(1).write.parquet(f"{landing}/view_records.parquet/part={i}")
+    size, lateness = 10, 25
+
+    root = tempfile.mkdtemp(prefix="marquee-live-")
+    src = landed.stream_landed(spark, landing, "view_records", max_files_per_trigger=1)
+    path = stores.run_view_windows(src, root, size, lateness)
+    got = stores.read_windows(spark, path).select(*jobs.windows.WINDOW_COLUMNS)
+
+    # Brute force: replays count once; a view counts in each of its windows
+    # whose end is after the watermark Spark applies to late rows in its
+    # batch, the clock of the batches before the previous one minus the
+    # lateness (milliseconds).
+    ids = sorted(r[0] for r in spark.read.parquet(f"{path}_clock/log").select("batch_id").distinct().collect())
+    assert len(ids) == len(batches)
+    cats = ("start_only", "half", "full")
+    cells, seen = {}, set()
+    for k, rows in enumerate(batches):
+        earlier = [int(r[2].timestamp() * 1000) for j, b in enumerate(batches) if ids[j] < ids[k] - 1 for r in b]
+        watermark_ms = max(earlier) - lateness * 1000 if earlier else None
+        for seq, _, ts, payload in rows:
+            if seq in seen:
+                continue
+            seen.add(seq)
+            view = json.loads(payload)
+            sec = int(ts.timestamp() // 1)
+            for w in range(sec - size + 1, sec + 1):
+                if watermark_ms is not None and (w + size) * 1000 <= watermark_ms:
+                    continue
+                cell = cells.setdefault((view["_id"], w), [0, 0, 0, -1, None])
+                for i, c in enumerate(cats):
+                    cell[i] += int(view["view_category"] == c)
+                if seq > cell[3]:
+                    cell[3], cell[4] = seq, view["title"]
+    expected = [
+        (m, datetime.fromtimestamp(w, timezone.utc), datetime.fromtimestamp(w + size, timezone.utc),
+         c[4], c[0] + c[1] + c[2], c[0], c[1], c[2])
+        for (m, w), c in cells.items()
+    ]
+    exp = spark.createDataFrame(expected, got.schema)
+    assert_same_rows(got.toPandas(), exp.toPandas())
