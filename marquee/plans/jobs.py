@@ -87,7 +87,7 @@ def quarantine_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rejected records per topic and reason, and their share of the topic."""
 
     def per_reason(decoded: DataFrame, topic: str) -> DataFrame:
-        records = decoded.select("seq", "reason").dropDuplicates(["seq"])
+        records = decoded.select("seq", "reason").distinct()
         counts = records.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
         return counts.select(F.lit(topic).alias("topic"), "reason", "n")
 
