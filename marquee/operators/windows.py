@@ -218,7 +218,7 @@ def peak_window(hourly: DataFrame) -> DataFrame:
     return best.select("_id", "_p.window_start", "_p.window_end", "_p.view_count")
 
 
-def peak_window_from_views(views: DataFrame, size_s: int = SHORT_WINDOW_S) -> DataFrame:
+def peak_window_from_views(views: DataFrame, size_s: int = SHORT_WINDOW_S, chunk_s: int = TIMELINE_CHUNK_S) -> DataFrame:
     """Per movie: the busiest ``size_s``-second window among one-second-hop
     windows, earliest on ties -- without building every window.
 
@@ -226,17 +226,25 @@ def peak_window_from_views(views: DataFrame, size_s: int = SHORT_WINDOW_S) -> Da
     movie (shifting it left would otherwise not lose a view), so only the
     windows ``[s - size + 1, s + 1)`` for view seconds ``s`` are candidates. A
     range frame over the per-second rows sums each candidate. The frame is
-    partitioned by movie, but per-second rows per movie are bounded by the
-    time span in seconds, not by how many views the movie has.
+    partitioned by movie and ``chunk_s`` chunk of the timeline; each chunk
+    also receives the last ``size - 1`` seconds of the chunk before it, so a
+    popular movie's candidates spread over one task per chunk.
     """
-    secs = per_second(views)
-    with_counts = with_view_count(secs)
-    frame = Window.partitionBy("_id").orderBy("sec").rangeBetween(-(size_s - 1), 0)
-    candidates = with_counts.select(
+    chunk = max(int(chunk_s), size_s)
+    secs = with_view_count(per_second(views)).select("_id", "sec", "view_count")
+    own = F.floor(F.col("sec") / F.lit(chunk)).cast("bigint")
+    # A second near a chunk's end is also needed by the next chunk's frames.
+    chunks = F.when(
+        own * F.lit(chunk) + F.lit(chunk) - F.col("sec") <= F.lit(size_s - 1), F.array(own, own + F.lit(1))
+    ).otherwise(F.array(own))
+    rows = secs.select("*", F.explode(chunks).alias("_chunk")).withColumn("_owned", F.col("_chunk") == own)
+    frame = Window.partitionBy("_id", "_chunk").orderBy("sec").rangeBetween(-(size_s - 1), 0)
+    candidates = rows.select(
         "_id",
+        "_owned",
         (F.col("sec") - F.lit(size_s - 1)).alias("w"),
         F.sum("view_count").over(frame).alias("view_count"),
-    )
+    ).where(F.col("_owned"))
     best = candidates.groupBy("_id").agg(
         F.max_by(F.struct("w", "view_count"), F.struct(F.col("view_count"), (-F.col("w")).alias("neg_w"))).alias("_p")
     )

@@ -231,3 +231,33 @@ def test_sweep_windows_across_chunk_edges(spark, size, slide, chunk):
             for r in windows.sliding_counts(views, size, slide, start_from, start_to, chunk_s=chunk).collect()
         }
         assert got == _brute_windows(events, size, slide, lo, hi)
+
+
+@pytest.mark.parametrize("size,chunk", [(7, 8), (12, 13), (5, 40)])
+def test_peak_window_across_chunk_edges(spark, size, chunk):
+    # Made-up views clustered around chunk edges, checked against every window.
+    import random
+    from datetime import datetime, timezone
+
+    rng = random.Random(size * 1000 + chunk)
+    events = []
+    for seq in range(400):
+        mid = rng.choice([1, 1, 1, 2, 3])
+        sec = rng.randint(0, 9) * chunk + rng.randint(-size, size) + 50
+        events.append((seq, datetime.fromtimestamp(sec + 0.5, tz=timezone.utc), mid, "t", rng.choice(["half", "full", "x"])))
+    views = spark.createDataFrame(events, "seq bigint, ts timestamp, _id bigint, title string, view_category string")
+    counts = {}
+    for _, ts, mid, _, cat in events:
+        sec = int(ts.timestamp() // 1)
+        for w in range(sec - size + 1, sec + 1):
+            counts[(mid, w)] = counts.get((mid, w), 0) + int(cat in ("half", "full"))
+    expected = {}
+    for (mid, w), n in counts.items():
+        best = expected.get(mid)
+        if best is None or (n, -w) > (best[1], -best[0]):
+            expected[mid] = (w, n)
+    got = {
+        r["_id"]: (int(r["window_start"].timestamp()), r["view_count"])
+        for r in windows.peak_window_from_views(views, size, chunk_s=chunk).collect()
+    }
+    assert got == expected
