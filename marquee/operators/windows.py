@@ -272,16 +272,32 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, chunk: int
     ``order_col`` (null for the first row).
 
     A prefix over the whole table cannot be one window (that is one task), so
-    it is computed in two levels: rows are cut into ``order_col // chunk``
-    blocks; a small window over per-block maxima gives each block the maximum
-    of all earlier blocks; a window inside each block finishes the prefix.
+    it is computed in levels. Rows are cut into ``order_col // chunk``
+    blocks, and blocks into super-blocks of ``chunk`` blocks. A window over
+    super-block maxima (one row per ``chunk ** 2`` positions, a handful even
+    for trillions of rows) carries the maximum of all earlier super-blocks; a
+    window over block maxima inside each super-block carries the rest up to
+    the block; a window inside each block finishes the prefix. No window
+    partition holds more than ``chunk`` rows of a dense ``order_col``.
     """
-    blk = F.floor(F.col(order_col) / F.lit(chunk)).cast("bigint")
-    rows = df.withColumn("_blk", blk)
-    block_max = rows.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
-    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_max.select("_blk", F.max("_bmax").over(earlier).alias("_carry"))
-    inside = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (Window.unboundedPreceding, -1)
+    rows = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(chunk)).cast("bigint"))
+    block_max = rows.groupBy("_blk").agg(F.max(value_col).alias("_bmax")).withColumn(
+        "_sup", F.floor(F.col("_blk") / F.lit(chunk)).cast("bigint")
+    )
+    sup_max = block_max.groupBy("_sup").agg(F.max("_bmax").alias("_smax"))
+    sup_carry = sup_max.select(
+        "_sup", F.max("_smax").over(Window.orderBy("_sup").rowsBetween(*earlier)).alias("_scarry")
+    )
+    blk_carry = block_max.select(
+        "_blk",
+        "_sup",
+        F.max("_bmax").over(Window.partitionBy("_sup").orderBy("_blk").rowsBetween(*earlier)).alias("_bcarry"),
+    )
+    carried = blk_carry.join(sup_carry, "_sup", "left").select(
+        "_blk", F.greatest(F.col("_bcarry"), F.col("_scarry")).alias("_carry")
+    )
+    inside = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(*earlier)
     rows = rows.withColumn("_local", F.max(value_col).over(inside))
     rows = rows.join(carried, "_blk", "left")
     clock = F.greatest(F.col("_local"), F.col("_carry"))

@@ -261,3 +261,20 @@ def test_peak_window_across_chunk_edges(spark, size, chunk):
         for r in windows.peak_window_from_views(views, size, chunk_s=chunk).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("chunk", [2, 3, 1 << 16])
+def test_running_max_across_blocks_and_super_blocks(spark, chunk):
+    # Made-up (position, value) rows with gaps, checked against a running max.
+    import random
+
+    rng = random.Random(chunk)
+    positions = sorted(rng.sample(range(0, 200), 80))
+    rows = [(p, rng.randint(-50, 50)) for p in positions]
+    df = spark.createDataFrame(rows, "pos bigint, v bigint")
+    got = {r["pos"]: r["clock"] for r in windows.running_max_before(df, "pos", "v", chunk).collect()}
+    best, expected = None, {}
+    for p, v in rows:
+        expected[p] = best
+        best = v if best is None else max(best, v)
+    assert got == expected
