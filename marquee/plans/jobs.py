@@ -47,6 +47,7 @@ def load_likes(
 
 
 def load_pairs(spark: SparkSession, landing_dir: str, band_s: float = JOIN_BAND_S) -> DataFrame:
+    """View-like pairs of the landing folder (record key, at most ``band_s`` apart)."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
     return ratings.join_views_likes(v, lk, band_s)
@@ -56,14 +57,17 @@ def load_pairs(spark: SparkSession, landing_dir: str, band_s: float = JOIN_BAND_
 
 
 def ingest_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed views, one row per log record: seq, key, ts, _id, title, view_category."""
     return load_views(spark, landing_dir)
 
 
 def ingest_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed likes, one row per log record: seq, key, ts, _id, score."""
     return load_likes(spark, landing_dir)
 
 
 def validate_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The quarantine: every view or like record that breaks its topic's schema, with the reason."""
     return decode.quarantine(landed.read_view_records(spark, landing_dir), landed.read_like_records(spark, landing_dir))
 
 
@@ -113,40 +117,49 @@ def _by_topic():
 
 
 def classify_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each valid view's category as 0/1 increments; unknown categories give zeros."""
     return views.classify_views(load_views(spark, landing_dir, columns=["seq", "_id", "view_category"]))
 
 
 def rekey_by_movie(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Valid views keyed by the payload's movie id instead of the record key."""
     return views.rekey_by_movie(load_views(spark, landing_dir))
 
 
 def category_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Valid views per movie by counted category, and their sum."""
     return views.category_counts(load_views(spark, landing_dir, columns=["seq", "_id", "view_category"]))
 
 
 def latest_title(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per movie, the title of its valid view with the highest seq."""
     return views.latest_title(load_views(spark, landing_dir, columns=["seq", "_id", "title"]))
 
 
 def view_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The all-time table per movie: latest title and counts by category."""
     return views.view_totals(load_views(spark, landing_dir, columns=["seq", "_id", "title", "view_category"]))
 
 
 def distinct_titles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The distinct titles that valid views carry."""
     # Copies of a record share their title, so no replay collapse is needed.
     raw = landed.read_view_records(spark, landing_dir)
     return views.distinct_titles(decode.valid_views(raw, columns=["seq", "title"], dedupe=False))
 
 
 def title_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every title each movie has carried, with when it was first and last seen."""
     return views.title_history(load_views(spark, landing_dir, columns=["seq", "_id", "title", "ts"]))
 
 
 def unknown_category_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Valid views whose category is not a counted one, per raw category text."""
     return views.unknown_category_audit(load_views(spark, landing_dir, columns=["seq", "_id", "view_category"]))
 
 
 def key_mismatch_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Movies whose view records carry a null key or a key other than the movie id."""
     return views.key_mismatch_audit(load_views(spark, landing_dir, columns=["seq", "_id", "key"]))
 
 
@@ -170,24 +183,29 @@ def lookup_movie(spark: SparkSession, landing_dir: str, id_text: str | None = No
 
 
 def hopping_views_1m(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per-movie counts in 60 s windows advancing by one second."""
     return windows.hopping_views(load_views(spark, landing_dir), SHORT_WINDOW_S)
 
 
 def hopping_views_5m(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per-movie counts in 300 s windows advancing by one second."""
     return windows.hopping_views(load_views(spark, landing_dir), LONG_WINDOW_S)
 
 
 def tumbling_views_1m(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per-movie counts in consecutive, non-overlapping one-minute windows."""
     return windows.tumbling_views(load_views(spark, landing_dir), 60)
 
 
 def views_last_minute(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per movie, views in the minute before ``as_of``, by category."""
     start, end = windows.horizon_bounds(as_of, SHORT_WINDOW_S)
     v = load_views(spark, landing_dir, predicate=(F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     return windows.views_in_horizon(v, SHORT_WINDOW_S, as_of)
 
 
 def views_last_five_minutes(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per movie, views in the five minutes before ``as_of``, by category."""
     start, end = windows.horizon_bounds(as_of, LONG_WINDOW_S)
     v = load_views(spark, landing_dir, predicate=(F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     return windows.views_in_horizon(v, LONG_WINDOW_S, as_of)
@@ -196,15 +214,18 @@ def views_last_five_minutes(spark: SparkSession, landing_dir: str, as_of: dateti
 def trending_last_five_minutes(
     spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF, k: int = BOARD_SIZE
 ) -> DataFrame:
+    """The ``k`` movies with the most counted views in the five minutes before ``as_of``."""
     recent = views_last_five_minutes(spark, landing_dir, as_of)
     return windows.top_movies(recent, k, "view_count", out="views").withColumn("rank", F.col("rank").cast("int"))
 
 
 def peak_minute_per_movie(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each movie's busiest 60 s one-second-hop window, earliest on ties."""
     return windows.peak_window_from_views(load_views(spark, landing_dir), SHORT_WINDOW_S)
 
 
 def late_view_audit(spark: SparkSession, landing_dir: str, lateness_s: int = LATENESS_1M_S) -> DataFrame:
+    """Valid views more than ``lateness_s`` behind the event-time clock of earlier records."""
     return windows.late_views(load_views(spark, landing_dir, columns=["seq", "_id", "ts"]), lateness_s)
 
 
@@ -254,24 +275,29 @@ def first_window_or_empty(
 
 
 def movie_report(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every movie's all-time, last-minute and last-five-minutes counts at ``as_of``."""
     v = load_views(spark, landing_dir, predicate=reports.visible_before(as_of))
     return reports.movie_report(v, as_of)
 
 
 def movie_report_reference_title(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The movie report titled from the last-minute window (empty when idle for a minute)."""
     v = load_views(spark, landing_dir, predicate=reports.visible_before(as_of))
     return reports.movie_report(v, as_of, title_from="last_minute")
 
 
 def nest_report(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The movie report as nested records: id, title, view count and a map of three stats."""
     return reports.nest_report(movie_report(spark, landing_dir, as_of))
 
 
 def export_report_json(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each movie's nested report serialised to its JSON document."""
     return reports.report_json(nest_report(spark, landing_dir, as_of))
 
 
 def movie_report_from_stores(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The movie report built from the all-time and windowed tables, as a reader of the stores sees it."""
     v = load_views(spark, landing_dir)
     return reports.movie_report_from_stores(views.view_totals(v), v, as_of)
 
@@ -280,28 +306,34 @@ def movie_report_from_stores(spark: SparkSession, landing_dir: str, as_of: datet
 
 
 def join_views_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every view paired with each like of the same record key at most 5 s away."""
     return load_pairs(spark, landing_dir)
 
 
 def mean_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Score sum, pair count and mean score per movie over view-like pairs."""
     return ratings.mean_score(load_pairs(spark, landing_dir))
 
 
 def mean_score_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean paired score per movie and category of the paired view."""
     return ratings.mean_score_by_category(load_pairs(spark, landing_dir))
 
 
 def multi_match_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Likes that pair with more than one view and so weigh more than once."""
     return ratings.multi_match_likes(load_pairs(spark, landing_dir))
 
 
 def unmatched_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Valid likes that pair with no view."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir)
     return ratings.unmatched_likes(v, lk, ratings.join_views_likes(v, lk))
 
 
 def approx_score_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of paired scores per movie."""
     return ratings.score_quantiles(load_pairs(spark, landing_dir))
 
 
@@ -309,6 +341,7 @@ def approx_score_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def all_boards(spark: SparkSession, landing_dir: str, k: int = BOARD_SIZE) -> dict[str, DataFrame]:
+    """The four leaderboards by dashboard target."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
     scores = ratings.mean_score(ratings.join_views_likes(v, lk))
@@ -316,6 +349,7 @@ def all_boards(spark: SparkSession, landing_dir: str, k: int = BOARD_SIZE) -> di
 
 
 def best_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ten movies with the highest mean paired score."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
     scores = ratings.mean_score(ratings.join_views_likes(v, lk))
@@ -323,6 +357,7 @@ def best_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def worst_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ten movies with the lowest mean paired score."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
     scores = ratings.mean_score(ratings.join_views_likes(v, lk))
@@ -330,19 +365,23 @@ def worst_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def best_by_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ten most viewed movies over all time."""
     return leaderboards.view_board(view_totals(spark, landing_dir), best=True)
 
 
 def worst_by_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ten least viewed movies over all time."""
     return leaderboards.view_board(view_totals(spark, landing_dir), best=False)
 
 
 def leaderboard_feed(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """The four boards as (target, rank, name, value), optionally for one target."""
     leaderboards.check_target(target)
     return leaderboards.feed(all_boards(spark, landing_dir), target)
 
 
 def export_leaderboards_json(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each board as the JSON list its endpoint returns."""
     return leaderboards.board_json(all_boards(spark, landing_dir))
 
 
@@ -350,10 +389,12 @@ def export_leaderboards_json(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def approx_view_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Count-min sketch estimates of every movie's counted views."""
     return sketches.approx_view_counts(load_views(spark, landing_dir, columns=["seq", "_id", "view_category"]))
 
 
 def approx_top_views(spark: SparkSession, landing_dir: str, k: int = BOARD_SIZE) -> DataFrame:
+    """The ten largest sketch estimates, without an exact count per movie."""
     return sketches.approx_top_views(load_views(spark, landing_dir, columns=["seq", "_id", "view_category"]), k)
 
 

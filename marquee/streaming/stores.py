@@ -220,11 +220,13 @@ def run_view_windows(
 
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest logged row per (movie, window start), or None before the first batch."""
     latest = store.read_latest(spark, path, WINDOW_KEYS)
     return None if latest is None else latest.drop("window_date")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
+    """One row per rejected (topic, seq) from the logged quarantine, or None."""
     latest = store.read_latest(spark, f"{root}/quarantine", QUARANTINE_KEYS)
     return None if latest is None else latest.select("topic", "seq", "value", "reason")
 
@@ -246,6 +248,7 @@ def stream_view_stores(
 
 
 def stream_view_totals(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run the all-time table over the views stream; returns the stored table."""
     root = _live_root(spark, landing_dir, store_root)
     run_view_totals(_source(spark, landing_dir, VIEW_RECORDS, None), root)
     return read_totals(spark, f"{root}/view_totals")
@@ -261,6 +264,7 @@ def stream_count_updates(spark: SparkSession, landing_dir: str, store_root: str
 def stream_hopping_views_1m(
     spark: SparkSession, landing_dir: str, store_root: str | None = None, lateness_s: int = LATENESS_1M_S
 ) -> DataFrame:
+    """Run the 60 s window store over the views stream; returns the stored windows."""
     root = _live_root(spark, landing_dir, store_root)
     path = run_view_windows(_source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s)
     return read_windows(spark, path)
@@ -269,6 +273,7 @@ def stream_hopping_views_1m(
 def stream_hopping_views_5m(
     spark: SparkSession, landing_dir: str, store_root: str | None = None, lateness_s: int = LATENESS_5M_S
 ) -> DataFrame:
+    """Run the 300 s window store over the views stream; returns the stored windows."""
     root = _live_root(spark, landing_dir, store_root)
     path = run_view_windows(_source(spark, landing_dir, VIEW_RECORDS, None), root, LONG_WINDOW_S, lateness_s)
     return read_windows(spark, path)
@@ -370,6 +375,7 @@ def stream_pairs(raw_views: DataFrame, raw_likes: DataFrame, lateness_s: int, ba
 
 
 def run_pairs(raw_views: DataFrame, raw_likes: DataFrame, root: str, lateness_s: int, trigger: dict | None = None) -> str:
+    """Append streaming view-like pairs to the pair table; returns its path."""
     path = f"{root}/pairs"
     pairs = stream_pairs(raw_views, raw_likes, lateness_s)
     _run(
@@ -403,6 +409,7 @@ def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> s
 
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The stored score sums per movie, with the mean."""
     latest = store.read_latest(spark, f"{root}/scores", ["_id"])
     if latest is None:
         return spark.createDataFrame([], SCORE_SCHEMA)
@@ -410,12 +417,14 @@ def read_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The stored view-like pairs."""
     return spark.read.parquet(f"{root}/pairs").select(*ratings.PAIR_COLUMNS)
 
 
 def stream_join_views_likes(
     spark: SparkSession, landing_dir: str, store_root: str | None = None, lateness_s: int = LATENESS_1M_S
 ) -> DataFrame:
+    """Run the streaming pair join; returns the stored pairs."""
     root = _live_root(spark, landing_dir, store_root)
     run_pairs(
         _source(spark, landing_dir, VIEW_RECORDS, None), _source(spark, landing_dir, LIKE_RECORDS, None), root, lateness_s
@@ -442,6 +451,7 @@ def stream_rating_store(
 
 
 def stream_mean_score(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run the pair join and the score store; returns the scores."""
     root = _live_root(spark, landing_dir, store_root)
     run_pairs(
         _source(spark, landing_dir, VIEW_RECORDS, None), _source(spark, landing_dir, LIKE_RECORDS, None), root, LATENESS_1M_S
