@@ -39,11 +39,20 @@ def spread_coarse(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
     parallel, and decoding before the first exchange lets that exchange
     carry only the decoded, pruned columns.
     """
-    if len(df.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    if _file_count(df) >= spark.sparkContext.defaultParallelism:
         return df
     return df.repartition(key)
 
 
+def _file_count(df: DataFrame) -> int:
+    """Number of files behind a scan, counted in the JVM: a table of many
+    thousands of files would otherwise ship every path to Python."""
+    jdf = getattr(df, "_jdf", None)
+    if jdf is not None:
+        return len(jdf.inputFiles())
+    return len(df.inputFiles())
+
+
 def read_view_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw views topic: seq, key, ts, value."""
     return spread_coarse(spark, read_landed(spark, landing_dir, VIEW_RECORDS, RAW_TOPIC_SCHEMA), "seq")
