@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _envelope(df: DataFrame, seq_from_partition: bool) -> DataFrame:
+def envelope(df: DataFrame, seq_from_partition: bool = False) -> DataFrame:
+    """Kafka source rows (key, value, partition, offset, timestamp) as the raw
+    envelope (seq, key, ts, value) that the decoders read."""
     seq = F.col("offset")
     if seq_from_partition:
         seq = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")
@@ -44,7 +46,7 @@ def read_topic(
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    return _envelope(df, seq_from_partition)
+    return envelope(df, seq_from_partition)
 
 
 def read_topic_batch(
@@ -59,4 +61,4 @@ def read_topic_batch(
         .option("endingOffsets", "latest")
         .load()
     )
-    return _envelope(df, seq_from_partition)
+    return envelope(df, seq_from_partition)
