@@ -152,9 +152,9 @@ def update_windows(batch: DataFrame, batch_id: int, path: str, size_s: int, late
     """
     spark = batch.sparkSession
     seconds_path, clock_path = f"{path}_seconds", f"{path}_clock"
-    store.append_changes(
-        batch.withColumn("sec_date", F.to_date(F.timestamp_seconds("sec"))), seconds_path, batch_id, ["sec_date"]
-    )
+    # Partitioned by UTC day number, the same under any session time zone.
+    day = F.floor(F.col("sec") / F.lit(86_400)).cast("bigint")
+    store.append_changes(batch.withColumn("sec_day", day), seconds_path, batch_id, ["sec_day"])
     logged = spark.read.parquet(f"{seconds_path}/log")
     mine = logged.where(F.col("batch_id") == F.lit(batch_id))
     bounds = mine.agg(F.max("max_ts"), F.min("sec"), F.max("sec")).first()
@@ -176,13 +176,13 @@ def update_windows(batch: DataFrame, batch_id: int, path: str, size_s: int, late
     ranges = mine.groupBy("_id").agg(
         (F.min("sec") - F.lit(size_s - 1)).alias("_from"), (F.max("sec") + F.lit(size_s - 1)).alias("_to")
     )
-    first_date = F.to_date(F.timestamp_seconds(F.lit(bounds[1] - size_s + 1)))
-    last_date = F.to_date(F.timestamp_seconds(F.lit(bounds[2] + size_s - 1)))
+    first_day = (bounds[1] - size_s + 1) // 86_400
+    last_day = (bounds[2] + size_s - 1) // 86_400
     near = (
-        logged.where(F.col("sec_date").between(first_date, last_date) & (F.col("batch_id") <= F.lit(batch_id)))
+        logged.where(F.col("sec_day").between(first_day, last_day) & (F.col("batch_id") <= F.lit(batch_id)))
         .join(ranges, "_id")
         .where(F.col("sec").between(F.col("_from"), F.col("_to")))
-        .drop("_from", "_to", "sec_date")
+        .drop("_from", "_to", "sec_day")
     )
     seconds = store.read_latest_rows(near, ["_id", "sec"])
     touched = mine.select("_id", "sec", F.lit(1).alias("_touched"))
@@ -202,7 +202,7 @@ def run_view_windows(
     trigger: dict | None = None,
 ) -> str:
     """Keep the windowed table of one size; returns its path."""
-    name = name or f"hopping_{size_s}s"
+    name = name or f"window_store_{size_s}s"
     path = f"{root}/{name}"
     valid = decode.valid_views(raw_views, columns=["seq", "ts", "_id", "title", "view_category"], dedupe=False)
     seconds = second_counts(valid, size_s, lateness_s)
@@ -285,7 +285,7 @@ def stream_late_views(
     """60 s windows with a short lateness: late views amend open windows only."""
     root = _live_root(spark, landing_dir, store_root)
     path = run_view_windows(
-        _source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s, name=f"late_hopping_{lateness_s}s"
+        _source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s, name=f"late_window_store_{lateness_s}s"
     )
     return read_windows(spark, path)
 
