@@ -32,6 +32,11 @@ from marquee.sources import decode, landed
 # --- inputs --------------------------------------------------------------------
 
 
+# View columns that time windows, reports and totals read; the record key is
+# left out, so neither the scan nor the replay collapse carries it.
+COUNTED_VIEW_COLUMNS = ["seq", "ts", "_id", "title", "view_category"]
+
+
 def load_views(
     spark: SparkSession, landing_dir: str, predicate: Column | None = None, columns: list[str] | None = None
 ) -> DataFrame:
@@ -175,7 +180,7 @@ def lookup_movie(spark: SparkSession, landing_dir: str, id_text: str | None = No
     movie_id = parse_movie_id(id_text)
     # The id filter runs before replays are collapsed, so only this movie's
     # records reach the shuffle.
-    v = load_views(spark, landing_dir, predicate=F.col("_id") == F.lit(movie_id))
+    v = load_views(spark, landing_dir, predicate=F.col("_id") == F.lit(movie_id), columns=COUNTED_VIEW_COLUMNS)
     return views.view_totals(v)
 
 
@@ -184,30 +189,32 @@ def lookup_movie(spark: SparkSession, landing_dir: str, id_text: str | None = No
 
 def hopping_views_1m(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-movie counts in 60 s windows advancing by one second."""
-    return windows.hopping_views(load_views(spark, landing_dir), SHORT_WINDOW_S)
+    return windows.hopping_views(load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS), SHORT_WINDOW_S)
 
 
 def hopping_views_5m(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-movie counts in 300 s windows advancing by one second."""
-    return windows.hopping_views(load_views(spark, landing_dir), LONG_WINDOW_S)
+    return windows.hopping_views(load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS), LONG_WINDOW_S)
 
 
 def tumbling_views_1m(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-movie counts in consecutive, non-overlapping one-minute windows."""
-    return windows.tumbling_views(load_views(spark, landing_dir), 60)
+    return windows.tumbling_views(load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS), 60)
 
 
 def views_last_minute(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per movie, views in the minute before ``as_of``, by category."""
     start, end = windows.horizon_bounds(as_of, SHORT_WINDOW_S)
-    v = load_views(spark, landing_dir, predicate=(F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    inside = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
+    v = load_views(spark, landing_dir, predicate=inside, columns=COUNTED_VIEW_COLUMNS)
     return windows.views_in_horizon(v, SHORT_WINDOW_S, as_of)
 
 
 def views_last_five_minutes(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per movie, views in the five minutes before ``as_of``, by category."""
     start, end = windows.horizon_bounds(as_of, LONG_WINDOW_S)
-    v = load_views(spark, landing_dir, predicate=(F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    inside = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
+    v = load_views(spark, landing_dir, predicate=inside, columns=COUNTED_VIEW_COLUMNS)
     return windows.views_in_horizon(v, LONG_WINDOW_S, as_of)
 
 
@@ -221,7 +228,7 @@ def trending_last_five_minutes(
 
 def peak_minute_per_movie(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each movie's busiest 60 s one-second-hop window, earliest on ties."""
-    return windows.peak_window_from_views(load_views(spark, landing_dir), SHORT_WINDOW_S)
+    return windows.peak_window_from_views(load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS), SHORT_WINDOW_S)
 
 
 def late_view_audit(spark: SparkSession, landing_dir: str, lateness_s: int = LATENESS_1M_S) -> DataFrame:
@@ -245,11 +252,11 @@ def fetch_windows(
 
     start_to = start_to or DEFAULT_AS_OF
     start_from = start_from or (start_to - timedelta(minutes=5))
-    v_all = load_views(spark, landing_dir)
+    v_all = load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS)
     if movie_id is None:
         top = views.view_totals(v_all).orderBy(F.col("view_count").desc(), "_id").select("_id").first()
         movie_id = top["_id"] if top else 0
-    v = load_views(spark, landing_dir, predicate=F.col("_id") == F.lit(movie_id))
+    v = load_views(spark, landing_dir, predicate=F.col("_id") == F.lit(movie_id), columns=COUNTED_VIEW_COLUMNS)
     return windows.sliding_counts(v, size_s, 1, start_from, start_to)
 
 
@@ -267,7 +274,7 @@ def first_window_or_empty(
 
     start_from = start_from or (DEFAULT_AS_OF - timedelta(seconds=size_s))
     start_to = start_to or (start_from + timedelta(seconds=1))
-    v = load_views(spark, landing_dir)
+    v = load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS)
     return windows.first_window_in_range(v, views.view_totals(v), size_s, start_from, start_to)
 
 
@@ -276,13 +283,13 @@ def first_window_or_empty(
 
 def movie_report(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every movie's all-time, last-minute and last-five-minutes counts at ``as_of``."""
-    v = load_views(spark, landing_dir, predicate=reports.visible_before(as_of))
+    v = load_views(spark, landing_dir, predicate=reports.visible_before(as_of), columns=COUNTED_VIEW_COLUMNS)
     return reports.movie_report(v, as_of)
 
 
 def movie_report_reference_title(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The movie report titled from the last-minute window (empty when idle for a minute)."""
-    v = load_views(spark, landing_dir, predicate=reports.visible_before(as_of))
+    v = load_views(spark, landing_dir, predicate=reports.visible_before(as_of), columns=COUNTED_VIEW_COLUMNS)
     return reports.movie_report(v, as_of, title_from="last_minute")
 
 
@@ -298,7 +305,7 @@ def export_report_json(spark: SparkSession, landing_dir: str, as_of: datetime =
 
 def movie_report_from_stores(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The movie report built from the all-time and windowed tables, as a reader of the stores sees it."""
-    v = load_views(spark, landing_dir)
+    v = load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS)
     return reports.movie_report_from_stores(views.view_totals(v), v, as_of)
 
 

@@ -55,3 +55,10 @@ def test_single_file_is_spread_by_seq(spark, sf001):
     assert "RepartitionByExpression [seq" in plan
     counted = landed.read_view_records(spark, sf001).agg(F.count(F.lit(1))).first()[0]
     assert counted == spark.read.parquet(f"{sf001}/view_records.parquet").count()
+
+
+def test_horizon_filter_and_pruning_reach_the_scan(spark, sf001):
+    plan = jobs.views_last_minute(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
+    assert "GreaterThanOrEqual(ts," in scan and "LessThan(ts," in scan
+    assert "ReadSchema: struct<seq:bigint,ts:timestamp,value:string>" in scan
