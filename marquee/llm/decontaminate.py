@@ -47,7 +47,7 @@ class Phrases:
         for item_id, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 2) for w in words_of(text)]
             for i in range(max(1, len(words) - window_words + 1) if words else 0):
-                owners.setdefault(tuple(words[i : i + window_words]), set()).add(str(item_id))
+                owners.setdefault(tuple(words[i : i + window_words]), set()).update([] if item_id is None else [str(item_id)])
         by_length: dict[int, list[tuple[int, ...]]] = {}
         for phrase in owners:
             by_length.setdefault(len(phrase), []).append(phrase)
@@ -131,7 +131,7 @@ def find_benchmark_text(
     lie in an occurrence of a phrase (end exclusive), and the items found, sorted.
 
     Benchmark items are searched in passes of PASS_BYTES of their text, so what a
-    task holds of them is bounded. Null texts have no words and match nothing; so
+    task holds of them is bounded. An item without id counts, but is not listed. Null texts have no words and match nothing; so
     do items without words. Any other columns of ``docs`` are kept, but for one
     named ``found``, which is replaced."""
     docs = docs.drop("found")

@@ -148,7 +148,7 @@ def _repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 TEXTS = "place long, anchor long, segment long, first int, windows int, at int, copies long, sure boolean, text binary"
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(many_segments: int):
     """The text of each requested segment, or of its slices where its anchor has very many.
 
     ``at`` is the anchor's place in the row's text. A slice whose text repeats among
@@ -163,29 +163,32 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = text[at - low : at - low - SLICE + 1 + LENGTH]
             yield xxhash.xxh3_64_intdigest(shared, low) - (1 << 63), first, end - first, at - first, text[first : end + LENGTH - 1]
 
-    for batch in batches:
-        rows, cut, total = [], [], {}
-        for body, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
-            body = body.as_buffer().to_pybytes()
-            for row in wanted:
-                text = body[row["start"] : row["start"] + row["windows"] + LENGTH - 1]
-                hashes = _gram_hashes(text)
-                at = int(((hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)).argmin())
-                if row["segments"] <= MANY_SEGMENTS:
-                    rows.append((row["anchor"], row["anchor"], row["segment"], 0, row["windows"], at, row["copies"], False, text))
-                    continue
-                for place, first, windows, at_, part in slices(row, text, at):
-                    cut.append((place, row["anchor"], row["segment"], first, windows, at_, part))
-                    total[place, part] = total.get((place, part), 0) + row["copies"]
-        for place, anchor, segment, first, windows, at, part in cut:
-            copies = total[place, part]
-            if copies:  # the first of equal slices goes to the others' place, as witness for all
-                rows.append((place, anchor, segment, first, windows, at, copies, False, part))
-                total[place, part] = 0 if copies > 1 else 1
-            else:
-                rows.append((segment ^ first, anchor, segment, first, windows, at, 2, True, b""))
-        for i in range(0, len(rows), 20_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i : i + 20_000]), kinds)], names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, cut, total = [], [], {}
+            for body, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
+                body = body.as_buffer().to_pybytes()
+                for row in wanted:
+                    text = body[row["start"] : row["start"] + row["windows"] + LENGTH - 1]
+                    hashes = _gram_hashes(text)
+                    at = int(((hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)).argmin())
+                    if row["segments"] <= many_segments:
+                        rows.append((row["anchor"], row["anchor"], row["segment"], 0, row["windows"], at, row["copies"], False, text))
+                        continue
+                    for place, first, windows, at_, part in slices(row, text, at):
+                        cut.append((place, row["anchor"], row["segment"], first, windows, at_, part))
+                        total[place, part] = total.get((place, part), 0) + row["copies"]
+            for place, anchor, segment, first, windows, at, part in cut:
+                copies = total[place, part]
+                if copies:  # the first of equal slices goes to the others' place, as witness for all
+                    rows.append((place, anchor, segment, first, windows, at, copies, False, part))
+                    total[place, part] = 0 if copies > 1 else 1
+                else:
+                    rows.append((segment ^ first, anchor, segment, first, windows, at, 2, True, b""))
+            for i in range(0, len(rows), 20_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i : i + 20_000]), kinds)], names)
+
+    return run
 
 
 def repeated_windows(texts: list[bytes], at: np.ndarray, windows: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -243,7 +246,7 @@ def _sort_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield judge(pa.concat_batches(held))
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
+def find_repeats(docs: DataFrame, many_segments: int = MANY_SEGMENTS) -> DataFrame:
     """``id, crc, spans`` for documents with repeated strings; ``docs`` has ``id`` and ``text``.
 
     Spans are byte ranges, end exclusive, and may overlap. A document is named by
@@ -262,7 +265,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("from.id").alias("id"), F.col("from.crc").alias("crc"))
         .agg(F.collect_list(F.struct("anchor", "segment", F.col("from.start").alias("start"), "windows", "copies", "segments")).alias("wanted"))
     )
-    texts = docs.withColumn("crc", F.crc32("text")).join(wanted, ["id", "crc"]).select(F.col("text").cast("binary"), "wanted").mapInArrow(_cut_texts, TEXTS)
+    texts = docs.withColumn("crc", F.crc32("text")).join(wanted, ["id", "crc"]).select(F.col("text").cast("binary"), "wanted").mapInArrow(_cut_texts(many_segments), TEXTS)
     compared = texts.repartition("place").sortWithinPartitions("place").mapInArrow(_sort_texts, REPEATS)
     spans = repeated.withColumnRenamed("start", "at").join(alone.unionByName(compared), ["anchor", "segment"])
     return spans.groupBy("id", "crc").agg(F.collect_set(F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans"))
@@ -279,7 +282,7 @@ def merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", many_segments: int = MANY_SEGMENTS) -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
     ``kept`` holds the remaining bytes (a cut may split a character). Null texts
@@ -287,7 +290,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     empty table gives no rows."""
     lowest = -(1 << 63)
     rows = docs.select(F.coalesce(F.col(id_column), F.lit(lowest)).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = find_repeats(rows)
+    spans = find_repeats(rows, many_segments)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,7 +26,7 @@ def brute_force(text, items, n=13):
             for i in range(len(mine) - len(phrase) + 1):
                 if tuple(mine[i : i + len(phrase)]) == phrase:
                     hit.update(range(i, i + len(phrase)))
-                    found.add(str(item_id))
+                    found |= {str(item_id)} - {"None"}
     return len(mine), hit, sorted(found)
 
 
@@ -45,7 +45,7 @@ def test_hits_equal_brute_force(spark, monkeypatch):
             assert got["n_words"] == n
             assert {w for s in got["hit_spans"] for w in range(s["start"], s["end"])} == hit
             assert all(a["end"] < b["start"] for a, b in zip(got["hit_spans"], got["hit_spans"][1:]))
-            assert got["items"] == [f.replace("None", "None") for f in found]
+            assert got["items"] == found
 
 
 def test_no_items_and_no_documents(spark):

@@ -40,18 +40,16 @@ def corpus():
     return [*texts, texts[7], texts[7], " ".join(near), prose(4, 60) * 4]
 
 
-@pytest.mark.parametrize("many_segments", [suffix_dedup.MANY_SEGMENTS, 2])
-def test_removed_bytes_equal_brute_force(spark, monkeypatch, many_segments):
+@pytest.mark.parametrize("many_segments", [suffix_dedup.MANY_SEGMENTS, 1])
+def test_removed_bytes_equal_brute_force(spark, many_segments):
     """Also where each anchor's segments are cut into slices."""
-    monkeypatch.setattr(suffix_dedup, "MANY_SEGMENTS", many_segments)
     texts = corpus()
-    rows = suffix_dedup.remove_repeats(documents(spark, texts).repartition(3)).collect()
+    rows = suffix_dedup.remove_repeats(documents(spark, texts).repartition(3), many_segments=many_segments).collect()
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows}
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
 
 
-def test_slices_find_the_same_repeats():
-    """The slicing of segments, run without Spark workers, which do not see patched limits."""
+def test_segments_cover_each_window_once():
     text = prose(8, 200).encode()
     anchor, start, windows = suffix_dedup.segments(text)
     assert windows.sum() == len(text) - LENGTH + 1
