@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -23,6 +24,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Python workers import the library from where the tests do.
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("marquee.store.root", f"{scratch}/store")
         .getOrCreate()
