@@ -26,11 +26,10 @@ def _summary(edges: DataFrame) -> tuple:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every vertex of ``edges (a, b)``.
-
-    ``component`` is the smallest vertex reachable. Edges with a null end and
-    loops are ignored, repeated and reversed edges count once; vertices without
-    an edge to another one are not listed. No edges give an empty table."""
+    """``node, component`` for every vertex of ``edges (a, b)`` but the smallest of
+    each component, which is the component's name.
+    Edges with a null end and loops are ignored, repeated and reversed edges count
+    once. No edges give an empty table."""
     edges = cut_lineage(
         edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )

@@ -48,11 +48,11 @@ def url_path(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """The url without scheme, fragment, tracking parameters and closing slash;
-    null where it has no host."""
+    """The url without scheme, fragment and tracking parameters; null where it has
+    no host."""
     query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
     kept = F.regexp_replace(F.regexp_replace(query, TRACKING, ""), r"[?&]$", "")
-    return F.when(url_host(url) != "", F.concat(url_host(url), F.regexp_replace(url_path(url), "/$", ""), kept))
+    return F.when(url_host(url) != "", F.concat(url_host(url), url_path(url), kept))
 
 
 def declared_targets(html: Column, url: Column) -> Column:
@@ -83,7 +83,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     Repeated rows are kept; an empty table gives no rows."""
     link = F.col("_u")
     named = pages.select(F.col(id_column).alias("_id"), F.col(url).alias("_u"), F.col(html).alias("_h"))
-    short = F.regexp_replace(address(link), r"^(?:www|m|mobile|amp)\.", "")
+    # Mobile and www hosts and closing slashes name the same page.
+    short = F.regexp_replace(F.regexp_replace(address(link), r"^(?:www|m|mobile|amp)\.", ""), r"/(\?|$)", "$1")
     edges = named.select(address(link).alias("a"), F.explode(F.array_append(F.coalesce(declared_targets(F.col("_h"), link), F.array()), short)).alias("b"))
     groups = connected_components(edges)
     host, path = F.col("host"), F.col("path")
@@ -91,7 +92,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
         "*", longest_rule(host, path, rules, "name").alias("rule"), longest_rule(host, path, rules, "verdict").alias("own")
     )
     placed = judged.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    decisions = placed.where("own is not null and component is not null").groupBy("component").agg(F.min("own").alias("shared"))  # "allow" < "block"
+    # Addresses that are only linked to are judged as well.
+    members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+    as_url = F.concat(F.lit("://"), F.col("node"))
+    decisions = members.groupBy("component").agg(F.min(longest_rule(url_host(as_url), url_path(as_url), rules, "verdict")).alias("shared"))  # "allow" < "block"
     return placed.join(decisions, "component", "left").select(
         F.col("_id").alias(id_column), "host", "path", "rule", F.coalesce("own", "shared", F.lit("allow")).alias("verdict")
     )
