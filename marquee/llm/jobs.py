@@ -120,8 +120,11 @@ def find_private_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with probabilities and decisions of a chain fitted to the labelled ones."""
-    named = docs.select("doc_id", "text").join(labels.select("doc_id", "quality", "toxic"), "doc_id")
+    """``docs`` with probabilities and decisions of a chain fitted to labelled ones.
+
+    At most ``toxicity.MAX_LABELLED`` labels are used, which bounds what is broadcast."""
+    sample = labels.select("doc_id", "quality", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "quality", "toxic").limit(toxicity.MAX_LABELLED)
+    named = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     chain = toxicity.train(named, "text", {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1})
     return toxicity.classify(docs, chain)
 

@@ -141,12 +141,7 @@ def train(labelled: DataFrame, text: str, categories: dict[str, F.Column], max_l
     usable row there is no chain."""
     names = [f"y{i}" for i in range(len(categories))]
     rows = labelled.select(F.col(text).alias("t"), *[c.cast("int").alias(n) for n, c in zip(names, categories.values())]).dropna()
-    order = F.xxhash64("t", F.lit("order"))
-    rows = rows.withColumn("h", order)
-    n = rows.count()
-    if n > max_labelled:
-        # Hash values are uniform: keep a little more than the share needed, then cut exactly.
-        rows = rows.where(F.pmod("h", F.lit(1 << 20)) < int((1 << 20) * min(1.0, 1.2 * max_labelled / n) + 64))
+    rows = rows.withColumn("h", F.xxhash64("t", F.lit("order")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
