@@ -27,9 +27,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str)
 
     Documents without id cannot be told apart: they stay if one of their groups
     has no document with an id."""
+    # One key column for join and repeated rows, so that texts are shuffled once.
+    key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_key")
     groups = simhash.near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
+    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
