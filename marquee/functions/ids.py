@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ID_PATTERN = re.compile(r"[+-]?\d+")  # \d is any Unicode decimal digit in Python
-_SPARK_ID_PATTERN = r"^[+-]?\p{Nd}+$"
+_SPARK_ID_PATTERN = r"^[+-]?\p{Nd}+\z"
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
 
 

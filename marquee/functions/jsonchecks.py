@@ -2,8 +2,9 @@
 
 ``try_parse_json`` rejects single quotes, cut-off text, leading zeros, NaN,
 raw control characters and duplicate keys, but it stops reading after the
-first complete value, so ``{"a":1} junk`` would pass. ``json_object`` adds
-a text-shape check (a brace first and last) and keeps only JSON objects.
+first complete value, so ``{"a":1} junk`` would pass. ``json_object`` therefore
+parses the payload inside an array, before a number known beforehand: only if
+that number comes right after it was the payload one whole value.
 """
 
 from __future__ import annotations
@@ -11,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shaped as one JSON object: optional JSON whitespace, an opening brace,
-# anything, a closing brace, optional JSON whitespace.
-_OBJECT_SHAPED = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+# JSON white space, then an opening brace.
+_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def json_object(value: str | Column) -> Column:
     """Variant of the payload when it is one strict JSON object, else null.
 
-    The text is parsed once. Parsed text that starts with a brace is an
-    object, and the closing-brace check rejects anything after it.
-    """
+    The text is parsed once; ``transform`` names the result for both uses."""
     text = F.col(value) if isinstance(value, str) else value
-    return F.when(text.rlike(_OBJECT_SHAPED), F.try_parse_json(text))
+    end = F.xxhash64(text)
+    parsed = F.when(text.rlike(_OBJECT_START), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]"))))
+    whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == end, F.variant_get(p, "$[0]", "variant"))
+    return F.element_at(F.transform(F.array(parsed), whole), 1)
 
 
 def field(obj: Column, name: str) -> Column:

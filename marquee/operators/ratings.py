@@ -14,7 +14,7 @@ spread over as many shuffle partitions as it has busy buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.sql_common import CHECKED_TOPICS_CTE, MEAN_SCORE_CTE, PAIRS_CTE
@@ -53,19 +53,53 @@ def join_views_likes(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BA
     return joined.select("view_seq", "like_seq", F.col("_k").alias(on), "_id", "title", "view_category", "score")
 
 
-def mean_score(pairs: DataFrame) -> DataFrame:
-    """Per view movie: score_sum, pair_count and mean_score over its pairs."""
+def near_scores(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S, by: tuple[str, ...] = ("_id",)) -> DataFrame:
+    """What ``mean_score`` gives over the pairs of ``views`` and ``likes``, without
+    building them: pairs grow much faster than the records of a busy evening.
+
+    The likes near a view are those up to the end of its band, minus those before
+    its beginning. Both come from running sums over one key's likes in time order.
+    The sums restart in every time bucket, so a popular key is spread over many
+    tasks and the sums stay small enough to subtract exactly. Views equal in key,
+    time and ``by`` are looked up once. ``by`` names the columns to group by."""
+    band_us = int(round(band_s * 1_000_000))
+    width = 2 * band_us
+    at, bucket = F.unix_micros("ts"), lambda t: F.floor(t / F.lit(width))
+    same_views = views.where(F.col("key").isNotNull()).groupBy("key", at.alias("t"), *by).agg(F.count(F.lit(1)).alias("copies"))
+    none = F.lit(None).cast("double")
+    # At equal times: the lower end of a band, then likes, then the upper end.
+    ends = F.array(
+        F.struct((F.col("t") - band_us).alias("at"), F.lit(0).alias("turn"), (-F.col("copies")).alias("weight")),
+        F.struct((F.col("t") + band_us).alias("at"), F.lit(2).alias("turn"), F.col("copies").alias("weight")),
+    )
+    asked = same_views.select("key", bucket(F.col("t")).alias("b"), F.explode(ends).alias("e"), *by).select(
+        "key", "b", "e.at", "e.turn", "e.weight", none.alias("score"), *by
+    )
+    kinds = dict(views.dtypes)
+    given = likes.where(F.col("key").isNotNull()).select(
+        "key",
+        F.explode(F.array_distinct(F.array(bucket(at - band_us), bucket(at + band_us)))).alias("b"),
+        at.alias("at"),
+        F.lit(1).alias("turn"),
+        F.lit(None).cast("bigint").alias("weight"),
+        "score",
+        *[F.lit(None).cast(kinds[c]).alias(c) for c in by],
+    )
+    so_far = Window.partitionBy("key", "b").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = asked.unionByName(given).select("weight", *by, F.sum("score").over(so_far).alias("s"), F.count("score").over(so_far).alias("n"))
     return (
-        pairs.groupBy("_id")
-        .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("pair_count"))
+        sums.where(F.col("weight").isNotNull())
+        .groupBy(*by)
+        .agg(F.sum(F.col("weight") * F.coalesce("s", F.lit(0.0))).alias("score_sum"), F.sum(F.col("weight") * F.col("n")).alias("pair_count"))
+        .where(F.col("pair_count") > 0)
         .withColumn("mean_score", F.col("score_sum") / F.col("pair_count"))
     )
 
 
-def mean_score_by_category(pairs: DataFrame) -> DataFrame:
-    """mean_score split by the raw category of the paired view."""
+def mean_score(pairs: DataFrame) -> DataFrame:
+    """Per view movie: score_sum, pair_count and mean_score over its pairs."""
     return (
-        pairs.groupBy("_id", "view_category")
+        pairs.groupBy("_id")
         .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("pair_count"))
         .withColumn("mean_score", F.col("score_sum") / F.col("pair_count"))
     )

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions.timeutil import to_utc
 from marquee.operators import leaderboards, ratings, reports, views
-from marquee.plans import jobs, store
+from marquee.plans import jobs, seen, store
 from marquee.plans.view_store import (
     TOTALS_COLUMNS,
     WINDOW_STORE_COLUMNS,
     merge_totals,
     read_totals,
-    saved_position,
     totals_delta,
     upsert_view_totals,
     upsert_windows,
@@ -49,6 +48,8 @@ def backfill_view_stores(spark: SparkSession, landing_dir: str, store_root: str
     store.replace(window_rows(v), f"{root}/view_windows", partition_by=["window_size_s", "window_date"])
     stored = totals_delta(v)
     version = store.next_version(spark, f"{root}/view_totals")
+    # Later merges leave out what this version holds, and nothing else.
+    seen.save(raw, f"{root}/view_totals/seen", version)
     store.write_version(stored, f"{root}/view_totals", version)
     return read_totals(spark, f"{root}/view_totals")
 
@@ -161,16 +162,11 @@ def publish_leaderboards(spark: SparkSession, landing_dir: str, store_root: str
 # --- merges ---------------------------------------------------------------------------------
 
 
-def merge_view_totals(
-    spark: SparkSession, landing_dir: str, table_path: str, after_seq: int | None = None
-) -> DataFrame:
-    """Merge records with seq above ``after_seq`` (default: the stored
-    position) into the stored all-time table; returns the merged table."""
-    spark_raw = landed.read_view_records(spark, landing_dir)
-    through = after_seq if after_seq is not None else saved_position(spark, table_path)
-    raw = spark_raw if through is None else spark_raw.where(F.col("seq") > F.lit(through))
+def merge_view_totals(spark: SparkSession, landing_dir: str, table_path: str) -> DataFrame:
+    """Merge the landed records that the stored all-time table has not counted yet;
+    returns the merged table. Merging again changes nothing."""
     version = store.next_version(spark, table_path)
-    upsert_view_totals(raw, table_path, version)
+    upsert_view_totals(landed.read_view_records(spark, landing_dir), table_path, version)
     return read_totals(spark, table_path)
 
 
@@ -185,25 +181,17 @@ def seed_view_totals(spark: SparkSession, landing_dir: str, table_path: str, thr
 SCORE_SCHEMA = "_id BIGINT, score_sum DOUBLE, pair_count BIGINT, mean_score DOUBLE"
 
 
-def merge_mean_scores(
-    spark: SparkSession,
-    landing_dir: str,
-    table_path: str,
-    view_after: int,
-    like_after: int,
-    band_s: float = JOIN_BAND_S,
-) -> DataFrame:
-    """Add the pairs that involve a view with seq above ``view_after`` or a like
-    with seq above ``like_after`` to the stored score table.
+def merge_mean_scores(spark: SparkSession, landing_dir: str, table_path: str, band_s: float = JOIN_BAND_S) -> DataFrame:
+    """Add the pairs of views and likes that the stored score table has not counted.
 
     New records pair with each other and with old ones; old records are read
     only within the band around the new records' time range, which the scan
-    prunes by ``ts``."""
+    prunes by ``ts``. Merging again changes nothing."""
+    version = store.next_version(spark, table_path)
     v_all = jobs.load_views(spark, landing_dir)
     l_all = jobs.load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
-    new_v = v_all.where(F.col("seq") > F.lit(view_after))
-    new_l = l_all.where(F.col("seq") > F.lit(like_after))
-    old_v = v_all.where(F.col("seq") <= F.lit(view_after))
+    new_v = seen.unseen(v_all, f"{table_path}/seen_views", version)
+    new_l = seen.unseen(l_all, f"{table_path}/seen_likes", version)
     bounds = new_v.select("ts").unionByName(new_l.select("ts")).agg(F.min("ts"), F.max("ts")).first()
     if bounds[0] is None:
         new_pairs = None
@@ -212,9 +200,11 @@ def merge_mean_scores(
 
         lo, hi = bounds[0] - timedelta(seconds=band_s), bounds[1] + timedelta(seconds=band_s)
         near = (F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi))
+        old_v = seen.already_seen(v_all.where(near), f"{table_path}/seen_views", version)
         with_new_views = ratings.join_views_likes(new_v, l_all.where(near), band_s)
-        old_views_new_likes = ratings.join_views_likes(old_v.where(near), new_l, band_s)
-        new_pairs = with_new_views.unionByName(old_views_new_likes)
+        new_pairs = with_new_views.unionByName(ratings.join_views_likes(old_v, new_l, band_s))
+        seen.save(new_v, f"{table_path}/seen_views", version)
+        seen.save(new_l, f"{table_path}/seen_likes", version)
     current = store.read_current(spark, table_path, SCORE_SCHEMA)
     if new_pairs is None:
         return current
@@ -232,7 +222,8 @@ def merge_mean_scores(
             count.cast("bigint").alias("pair_count"),
             (total / count).alias("mean_score"),
         )
-    return store.replace(merged, table_path)
+    store.write_version(merged, table_path, version)
+    return store.read_version(spark, table_path, version, SCORE_SCHEMA)
 
 
 def seed_mean_scores(
@@ -243,7 +234,11 @@ def seed_mean_scores(
     lk = jobs.load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"]).where(
         F.col("seq") <= F.lit(like_through)
     )
-    return store.replace(ratings.mean_score(ratings.join_views_likes(v, lk)), table_path)
+    version = store.next_version(spark, table_path)
+    seen.save(v, f"{table_path}/seen_views", version)
+    seen.save(lk, f"{table_path}/seen_likes", version)
+    store.write_version(ratings.near_scores(v, lk), table_path, version)
+    return store.read_version(spark, table_path, version, SCORE_SCHEMA)
 
 
 # --- arrival batches ------------------------------------------------------------------------
@@ -276,20 +271,17 @@ def materialize_windowed(
     spark: SparkSession, landing_dir: str, store_root: str | None = None, batches: int = 4
 ) -> DataFrame:
     """Process the views topic in arrival batches, upserting the changed
-    60 s and 300 s windows after each; returns the final windowed table."""
+    60 s and 300 s windows after each; returns the final windowed table.
+
+    A second run finds every record counted and changes nothing."""
     from marquee.plans.view_store import read_windows
 
     root = store.job_root(spark, landing_dir, store_root)
     path = f"{root}/materialized_view_windows"
     raw = landed.read_view_records(spark, landing_dir)
-    through = None
-    fs, log = store._fs(spark, f"{path}/log")
-    start = 0
-    if fs.exists(log):
-        start = (spark.read.parquet(f"{path}/log").agg(F.max("batch_id")).first()[0] or -1) + 1
+    start = seen.next_version(raw, f"{path}/seen")
     for i, (lo, hi) in enumerate(seq_batches(raw, batches)):
-        upsert_windows(raw.where(F.col("seq").between(lo, hi)), path, start + i, through)
-        through = hi
+        upsert_windows(raw.where(F.col("seq").between(lo, hi)), path, start + i)
     return read_windows(spark, path)
 
 

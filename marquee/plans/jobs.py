@@ -71,9 +71,12 @@ def ingest_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return load_likes(spark, landing_dir)
 
 
-def validate_records(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The quarantine: every view or like record that breaks its topic's schema, with the reason."""
-    return decode.quarantine(landed.read_view_records(spark, landing_dir), landed.read_like_records(spark, landing_dir))
+def validate_records(spark: SparkSession, landing_dir: str, strict: bool = False) -> DataFrame:
+    """The quarantine: every view or like record that breaks its topic's schema, with the reason.
+
+    With ``strict`` the first such record fails the job instead."""
+    raw_views, raw_likes = landed.read_view_records(spark, landing_dir), landed.read_like_records(spark, landing_dir)
+    return decode.quarantine(raw_views, raw_likes, strict)
 
 
 def dedupe_replayed_records(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -319,12 +322,15 @@ def join_views_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def mean_score(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Score sum, pair count and mean score per movie over view-like pairs."""
-    return ratings.mean_score(load_pairs(spark, landing_dir))
+    v = load_views(spark, landing_dir, columns=["seq", "key", "ts", "_id"])
+    return ratings.near_scores(v, load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"]))
 
 
 def mean_score_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean paired score per movie and category of the paired view."""
-    return ratings.mean_score_by_category(load_pairs(spark, landing_dir))
+    v = load_views(spark, landing_dir, columns=["seq", "key", "ts", "_id", "view_category"])
+    likes = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
+    return ratings.near_scores(v, likes, by=("_id", "view_category"))
 
 
 def multi_match_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -351,7 +357,7 @@ def all_boards(spark: SparkSession, landing_dir: str, k: int = BOARD_SIZE) -> di
     """The four leaderboards by dashboard target."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
-    scores = ratings.mean_score(ratings.join_views_likes(v, lk))
+    scores = ratings.near_scores(v, lk)
     return leaderboards.boards(scores, views.view_totals(v), k)
 
 
@@ -359,7 +365,7 @@ def best_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten movies with the highest mean paired score."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
-    scores = ratings.mean_score(ratings.join_views_likes(v, lk))
+    scores = ratings.near_scores(v, lk)
     return leaderboards.score_board(scores, views.latest_title(v), best=True)
 
 
@@ -367,7 +373,7 @@ def worst_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten movies with the lowest mean paired score."""
     v = load_views(spark, landing_dir)
     lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
-    scores = ratings.mean_score(ratings.join_views_likes(v, lk))
+    scores = ratings.near_scores(v, lk)
     return leaderboards.score_board(scores, views.latest_title(v), best=False)
 
 

@@ -152,12 +152,15 @@ def append_changes(df: DataFrame, table_path: str, batch_id: int, partition_by:
     )
 
 
-def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame | None:
-    """Newest row per key across all logged batches."""
+def read_latest(spark: SparkSession, table_path: str, keys: list[str], schema: str | None = None) -> DataFrame | None:
+    """Newest row per key across all logged batches.
+
+    ``schema``, partition columns included, allows for a log without any row yet."""
     fs, log = _fs(spark, f"{table_path}/log")
     if not fs.exists(log):
         return None
-    return read_latest_rows(spark.read.parquet(f"{table_path}/log"), keys)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return read_latest_rows(reader.parquet(f"{table_path}/log"), keys)
 
 
 def read_latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:

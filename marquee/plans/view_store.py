@@ -2,11 +2,9 @@
 
 The all-time table is kept with each movie's ``last_seq`` so that a batch of
 new records merges into it exactly: counts add, and the title of the higher
-``seq`` wins. Along with each version the store saves the highest ``seq`` it
-has processed; records at or below it are replays of processed records and
-are skipped, so a replay arriving in a later batch never counts twice. This
-needs only one number of state, where a streaming de-duplication would keep
-every ``seq`` ever seen.
+``seq`` wins. Along with each version the store saves which records it added
+(``plans.seen``), so a replay arriving in a later batch never counts twice and a
+record that arrives late or out of order still counts.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.views import count_columns, with_view_count
 from marquee.operators.windows import sliding_counts
-from marquee.plans import store
+from marquee.plans import seen, store
 from marquee.schemas import CATEGORIES, LONG_WINDOW_S, SHORT_WINDOW_S
 from marquee.sources import decode
 
@@ -62,19 +60,6 @@ def merge_totals(current: DataFrame | None, delta: DataFrame) -> DataFrame:
     )
 
 
-def _position_path(table_path: str, version: int) -> str:
-    return f"{table_path}/positions/v={version:020d}"
-
-
-def saved_position(spark: SparkSession, table_path: str, before: int | None = None) -> int | None:
-    """Highest seq processed by the latest committed version (below ``before``)."""
-    v = store.current_version(spark, table_path, before)
-    if v is None:
-        return None
-    row = spark.read.schema("through_seq BIGINT").parquet(_position_path(table_path, v)).first()
-    return None if row is None else row["through_seq"]
-
-
 def upsert_view_totals(raw_batch: DataFrame, table_path: str, version: int, changes_path: str | None = None) -> None:
     """Merge one batch of raw view records into the stored all-time table.
 
@@ -88,16 +73,11 @@ def upsert_view_totals(raw_batch: DataFrame, table_path: str, version: int, chan
         return
     prev_version = store.current_version(spark, table_path, before=version)
     previous = None if prev_version is None else store.read_version(spark, table_path, prev_version, STORED_TOTALS_SCHEMA)
-    through = saved_position(spark, table_path, before=version)
-    raw = raw_batch if through is None else raw_batch.where(F.col("seq") > F.lit(through))
+    raw = seen.unseen(raw_batch, f"{table_path}/seen", before=version)
     views = decode.valid_views(raw, columns=["seq", "_id", "title", "view_category"])
     delta = totals_delta(views)
     merged = merge_totals(previous, delta)
-    batch_max = raw.agg(F.max("seq")).first()[0]
-    new_through = through if batch_max is None else max(batch_max, through if through is not None else batch_max)
-    spark.createDataFrame([(new_through,)], "through_seq BIGINT").coalesce(1).write.mode("overwrite").parquet(
-        _position_path(table_path, version)
-    )
+    seen.save(raw, f"{table_path}/seen", version)
     if changes_path is not None:
         changed = merged.join(delta.select("_id"), "_id", "left_semi")
         store.append_changes(changed.select(*TOTALS_COLUMNS), changes_path, version)
@@ -128,7 +108,6 @@ def upsert_windows(
     raw_batch: DataFrame,
     table_path: str,
     batch_id: int,
-    through_seq: int | None = None,
     sizes: tuple[int, ...] = (SHORT_WINDOW_S, LONG_WINDOW_S),
 ) -> None:
     """Merge one batch of raw view records into the windowed change log.
@@ -136,11 +115,11 @@ def upsert_windows(
     The batch's windows are added to the newest stored rows of the same
     windows; only the changed windows are written, under this batch's id and
     their window date, so a retried batch rewrites just its own files.
-    Records with seq at or below ``through_seq`` (already stored) are skipped,
-    as in the all-time table.
+    Records that an earlier batch added are skipped, as in the all-time table;
+    the batch counts as added once its windows are written.
     """
     spark = raw_batch.sparkSession
-    raw = raw_batch if through_seq is None else raw_batch.where(F.col("seq") > F.lit(through_seq))
+    raw = seen.unseen(raw_batch, f"{table_path}/seen", before=batch_id)
     views = decode.valid_views(raw, columns=["seq", "_id", "title", "view_category", "ts"])
     delta = window_rows(views, sizes).withColumn("last_seq", F.lit(None).cast("bigint"))
     dates = [r[0] for r in delta.select("window_date").distinct().collect()]
@@ -155,6 +134,7 @@ def upsert_windows(
         previous = latest.join(delta.select(*WINDOW_KEYS), WINDOW_KEYS, "left_semi")
     merged = delta.drop("last_seq") if previous is None else _add_windows(previous, delta)
     store.append_changes(merged.select(*WINDOW_STORE_COLUMNS, "window_date"), table_path, batch_id, ["window_date"])
+    seen.save(raw, f"{table_path}/seen", batch_id)
 
 
 def _add_windows(previous: DataFrame, delta: DataFrame) -> DataFrame:

@@ -147,11 +147,12 @@ def rejected(decoded: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def quarantine(view_records: DataFrame, like_records: DataFrame) -> DataFrame:
-    """Every rejected view or like record once, with its reason."""
-    return rejected(decode_views(view_records), VIEWS_TOPIC).unionByName(
-        rejected(decode_likes(like_records), LIKES_TOPIC)
-    )
+def quarantine(view_records: DataFrame, like_records: DataFrame, fail: bool = False) -> DataFrame:
+    """Every rejected view or like record once, with its reason; with ``fail``, an error for the first."""
+    views, likes = decode_views(view_records), decode_likes(like_records)
+    if fail:
+        views, likes = strict(views, VIEWS_TOPIC), strict(likes, LIKES_TOPIC)
+    return rejected(views, VIEWS_TOPIC).unionByName(rejected(likes, LIKES_TOPIC))
 
 
 def strict(decoded: DataFrame, topic: str) -> DataFrame:

@@ -31,8 +31,6 @@ restart resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +54,7 @@ from marquee.schemas import (
 from marquee.sources import decode, landed
 
 QUARANTINE_KEYS = ["topic", "seq"]
+QUARANTINE_LOG = "seq BIGINT, value STRING, reason STRING, topic STRING, batch_id BIGINT"
 WINDOW_KEYS = ["_id", "window_start"]
 SCORE_SCHEMA = "_id BIGINT, score_sum DOUBLE, pair_count BIGINT, mean_score DOUBLE"
 
@@ -155,7 +154,10 @@ def update_windows(batch: DataFrame, batch_id: int, path: str, size_s: int, late
     # Partitioned by UTC day number, the same under any session time zone.
     day = F.floor(F.col("sec") / F.lit(86_400)).cast("bigint")
     store.append_changes(batch.withColumn("sec_day", day), seconds_path, batch_id, ["sec_day"])
-    logged = spark.read.parquet(f"{seconds_path}/log")
+    counts = ", ".join(f"{c} BIGINT" for c in CATEGORIES)
+    logged = spark.read.schema(
+        f"_id BIGINT, sec BIGINT, last_seq BIGINT, title STRING, max_ts TIMESTAMP, {counts}, sec_day BIGINT, batch_id BIGINT"
+    ).parquet(f"{seconds_path}/log")
     mine = logged.where(F.col("batch_id") == F.lit(batch_id))
     bounds = mine.agg(F.max("max_ts"), F.min("sec"), F.max("sec")).first()
     if bounds[0] is None:
@@ -227,7 +229,7 @@ def read_windows(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     """One row per rejected (topic, seq) from the logged quarantine, or None."""
-    latest = store.read_latest(spark, f"{root}/quarantine", QUARANTINE_KEYS)
+    latest = store.read_latest(spark, f"{root}/quarantine", QUARANTINE_KEYS, QUARANTINE_LOG)
     return None if latest is None else latest.select("topic", "seq", "value", "reason")
 
 
@@ -322,6 +324,12 @@ def run_validation(raw: DataFrame, topic: str, root: str, strict: bool = False,
     )
 
 
+def read_typed(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """The valid records passed on so far, each once: replays are copies in every column."""
+    kind = "title STRING, view_category STRING" if topic == VIEWS_TOPIC else "score DOUBLE"
+    return spark.read.schema(f"seq BIGINT, key STRING, ts TIMESTAMP, _id BIGINT, {kind}").parquet(f"{root}/typed_{topic}").distinct()
+
+
 def stream_validate_records(
     spark: SparkSession, landing_dir: str, store_root: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -331,7 +339,7 @@ def stream_validate_records(
     run_validation(_source(spark, landing_dir, LIKE_RECORDS, None), LIKES_TOPIC, root, strict)
     parts = []
     for topic in (VIEWS_TOPIC, LIKES_TOPIC):
-        latest = store.read_latest(spark, f"{root}/quarantine_{topic}", QUARANTINE_KEYS)
+        latest = store.read_latest(spark, f"{root}/quarantine_{topic}", QUARANTINE_KEYS, QUARANTINE_LOG)
         if latest is not None:
             parts.append(latest.select("topic", "seq", "value", "reason"))
     if not parts:
@@ -365,8 +373,16 @@ def stream_pairs(raw_views: DataFrame, raw_likes: DataFrame, lateness_s: int, ba
         .select(F.col("seq").alias("like_seq"), F.col("key").alias("l_key"), F.col("ts").alias("l_ts"), "score")
     )
     band = F.expr(f"INTERVAL {int(band_s * 1_000_000)} MICROSECONDS")
+    # As in the batch join: a view has one time bucket and a like up to two, so a
+    # popular key's state is spread over many tasks.
+    band_us = int(band_s * 1_000_000)
+    bucket = lambda t: F.floor(t / F.lit(2 * band_us))
+    at = F.unix_micros("l_ts")
+    v = v.withColumn("v_bucket", bucket(F.unix_micros("v_ts")))
+    lk = lk.withColumn("l_bucket", F.explode(F.array_distinct(F.array(bucket(at - band_us), bucket(at + band_us)))))
     cond = (
         (F.col("v_key") == F.col("l_key"))
+        & (F.col("v_bucket") == F.col("l_bucket"))
         & (F.col("l_ts") >= F.col("v_ts") - band)
         & (F.col("l_ts") <= F.col("v_ts") + band)
     )
@@ -376,12 +392,12 @@ def stream_pairs(raw_views: DataFrame, raw_likes: DataFrame, lateness_s: int, ba
 
 def run_pairs(raw_views: DataFrame, raw_likes: DataFrame, root: str, lateness_s: int, trigger: dict | None = None) -> str:
     """Append streaming view-like pairs to the pair table; returns its path."""
-    path = f"{root}/pairs"
+    path = f"{root}/bucketed_pairs"
     pairs = stream_pairs(raw_views, raw_likes, lateness_s)
     _run(
         pairs.writeStream.format("parquet")
         .option("path", path)
-        .option("checkpointLocation", f"{root}/_checkpoints/pairs"),
+        .option("checkpointLocation", f"{root}/_checkpoints/bucketed_pairs"),
         trigger,
     )
     return path
@@ -389,10 +405,10 @@ def run_pairs(raw_views: DataFrame, raw_likes: DataFrame, root: str, lateness_s:
 
 def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> str:
     """Keep score sums per movie from the pair table, read as a stream."""
-    path = f"{root}/scores"
+    path = f"{root}/pair_scores"
     pairs = spark.readStream.schema(
         "view_seq BIGINT, like_seq BIGINT, key STRING, _id BIGINT, title STRING, view_category STRING, score DOUBLE"
-    ).parquet(f"{root}/pairs")
+    ).parquet(f"{root}/bucketed_pairs")
     sums = pairs.groupBy("_id").agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("pair_count"))
     scores = sums.withColumn("mean_score", F.col("score_sum") / F.col("pair_count"))
 
@@ -402,7 +418,7 @@ def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> s
     _run(
         scores.writeStream.outputMode("update")
         .foreachBatch(per_batch)
-        .option("checkpointLocation", f"{root}/_checkpoints/scores"),
+        .option("checkpointLocation", f"{root}/_checkpoints/pair_scores"),
         trigger,
     )
     return path
@@ -410,7 +426,7 @@ def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> s
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
     """The stored score sums per movie, with the mean."""
-    latest = store.read_latest(spark, f"{root}/scores", ["_id"])
+    latest = store.read_latest(spark, f"{root}/pair_scores", ["_id"])
     if latest is None:
         return spark.createDataFrame([], SCORE_SCHEMA)
     return latest.select("_id", "score_sum", "pair_count", "mean_score")
@@ -418,7 +434,7 @@ def read_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The stored view-like pairs."""
-    return spark.read.parquet(f"{root}/pairs").select(*ratings.PAIR_COLUMNS)
+    return spark.read.parquet(f"{root}/bucketed_pairs").select(*ratings.PAIR_COLUMNS)
 
 
 def stream_join_views_likes(
@@ -499,5 +515,3 @@ def stream_leaderboards(
     run_leaderboards(spark, _source(spark, landing_dir, VIEW_RECORDS, None), root, trigger)
     return store.read_current(spark, f"{root}/leaderboards")
 
-
-StreamJob = Callable[[SparkSession, str], DataFrame]

@@ -101,6 +101,12 @@ def test_payload_rules(spark):
         ('{"_id":99999999999999999999,"title":"A","view_category":"half"}', "wrong_type"),
         ("{'_id':1,'title':'A','view_category':'half'}", "not_json"),
         ('{"_id":1,"title":"A","view_category":"half"} trailing', "not_json"),
+        ('{"_id":1,"title":"A","view_category":"half"}}', "not_json"),
+        ('{"_id":1,"title":"A","view_category":"half"} junk}', "not_json"),
+        ('{"_id":1,"title":"A","view_category":"half"}{"_id":1}', "not_json"),
+        ('{"_id":1,"title":"A","view_category":"half"},{"_id":1}', "not_json"),
+        ('{"_id":1,"title":"A","view_category":"half"}],[1', "not_json"),
+        (' \n{"_id":1,"title":"A","view_category":"half"}\t', None),
         ("[1,2]", "not_json"),
         ("{oops", "not_json"),
         (None, "no_payload"),

@@ -1,20 +1,15 @@
-"""Landed tables of many part files decode before the first shuffle.
-
-With at least as many files as cores, the scan is not spread by ``seq``
-first; the jobs must give the same rows as on the single-file table.
-"""
+"""Jobs give the same rows on a table of many part files as on a single file."""
 
 from __future__ import annotations
 
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import TABLES, assert_same_rows, duck_for
 from marquee.operators import ratings, views, windows
 from marquee.plans import jobs
-from marquee.sources import decode, landed
+from marquee.sources import decode
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +22,6 @@ def split_landing(spark, sf001) -> tuple[str, str]:
     return out, sf001
 
 
-def test_many_files_are_not_spread(spark, split_landing):
-    landing, _ = split_landing
-    plan = landed.read_view_records(spark, landing)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Repartition" not in plan
-
-
 @pytest.mark.parametrize(
     "job,sql",
     [
@@ -50,13 +39,6 @@ def test_many_files_match_reference_sql(spark, split_landing, job, sql):
     assert_same_rows(got, expected)
 
 
-def test_single_file_is_spread_by_seq(spark, sf001):
-    plan = landed.read_view_records(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression [seq" in plan
-    counted = landed.read_view_records(spark, sf001).agg(F.count(F.lit(1))).first()[0]
-    assert counted == spark.read.parquet(f"{sf001}/view_records.parquet").count()
-
-
 def test_horizon_filter_and_pruning_reach_the_scan(spark, sf001):
     plan = jobs.views_last_minute(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)

@@ -64,7 +64,7 @@ def test_merges_equal_full_recompute(spark, sf001):
     lo, hi = raw.agg(F.min("seq"), F.max("seq")).first()
     split = lo + (hi - lo) // 3
     backfill.seed_view_totals(spark, sf001, table, split)
-    merged = backfill.merge_view_totals(spark, sf001, table, split)
+    merged = backfill.merge_view_totals(spark, sf001, table)
     assert_same_rows(merged.toPandas(), jobs.view_totals(spark, sf001).toPandas())
 
     scores = tempfile.mkdtemp(prefix="marquee-merge-") + "/scores"
@@ -72,8 +72,9 @@ def test_merges_equal_full_recompute(spark, sf001):
     l_lo, l_hi = likes.agg(F.min("seq"), F.max("seq")).first()
     pl = l_lo + 2 * (l_hi - l_lo) // 3
     backfill.seed_mean_scores(spark, sf001, scores, split, pl)
-    merged_scores = backfill.merge_mean_scores(spark, sf001, scores, split, pl)
-    assert_same_rows(merged_scores.toPandas(), jobs.mean_score(spark, sf001).toPandas(), rel=1e-9)
+    for _ in range(2):  # the second merge finds nothing new
+        merged_scores = backfill.merge_mean_scores(spark, sf001, scores)
+        assert_same_rows(merged_scores.toPandas(), jobs.mean_score(spark, sf001).toPandas(), rel=1e-9)
 
 
 def test_late_views_amend_open_windows_only(spark):
