@@ -45,14 +45,14 @@ def movie_report(views: DataFrame, as_of: datetime = DEFAULT_AS_OF, title_from:
         start, _ = horizon_bounds(as_of, length)
         in_horizon[name] = F.col("ts") >= F.lit(start)
         aggs += count_columns(f"{name}_", in_horizon[name])
-    if title_from == "past":
-        title = F.max_by("title", "seq")
-    elif title_from in in_horizon:
-        cond = in_horizon[title_from]
-        title = F.coalesce(F.max_by(F.when(cond, F.col("title")), F.when(cond, F.col("seq"))), F.lit(""))
-    else:
+    if title_from != "past" and title_from not in in_horizon:
         raise ValueError(f"unknown title horizon: {title_from!r}")
-    agg = views.groupBy("_id").agg(title.alias("title"), *aggs)
+    seq = F.col("seq") if title_from == "past" else F.when(in_horizon[title_from], F.col("seq"))
+    # Counted per title first: picking a text by its position sorts its input.
+    per_title = views.groupBy("_id", "title").agg(F.max(seq).alias("last_seq"), *aggs)
+    title = F.coalesce(F.max_by("title", "last_seq"), F.lit(""))
+    counts = [F.sum(f"{p}_{c}").alias(f"{p}_{c}") for p in REPORT_PREFIXES for c in CATEGORIES]
+    agg = per_title.groupBy("_id").agg(title.alias("title"), *counts)
     return with_view_count(agg, "past_").select(*REPORT_COLUMNS)
 
 

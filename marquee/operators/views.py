@@ -57,17 +57,30 @@ def category_counts(views: DataFrame) -> DataFrame:
     return with_view_count(agg).select("_id", "view_count", *CATEGORIES)
 
 
+def latest_title_and_counts(views: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``: the title of the highest seq, that last_seq, and a count per category.
+
+    Picking a text by its position makes Spark sort its input, so views are first
+    counted per title, which is a hash aggregate and leaves few rows to pick from."""
+    per_title = views.groupBy(*keys, "title").agg(F.max("seq").alias("last_seq"), *count_columns())
+    return per_title.groupBy(*keys).agg(
+        F.max_by("title", "last_seq").alias("title"),
+        F.max("last_seq").alias("last_seq"),
+        *[F.sum(c).alias(c) for c in CATEGORIES],
+    )
+
+
 def latest_title(views: DataFrame) -> DataFrame:
     """_id and the title of the movie's view with the highest seq."""
-    return views.groupBy("_id").agg(F.max_by("title", "seq").alias("title"))
+    per_title = views.groupBy("_id", "title").agg(F.max("seq").alias("last_seq"))
+    return per_title.groupBy("_id").agg(F.max_by("title", "last_seq").alias("title"))
 
 
 def view_totals(views: DataFrame) -> DataFrame:
     """The all-time store: _id, title (latest by seq), view_count and per-category counts.
 
     Views with an unknown category still give the movie a row (counts 0)."""
-    agg = views.groupBy("_id").agg(F.max_by("title", "seq").alias("title"), *count_columns())
-    return with_view_count(agg).select("_id", "title", "view_count", *CATEGORIES)
+    return with_view_count(latest_title_and_counts(views, "_id")).select("_id", "title", "view_count", *CATEGORIES)
 
 
 def distinct_titles(views: DataFrame) -> DataFrame:

@@ -19,11 +19,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.categories import category_flags
 from marquee.functions.timeutil import ceil_to_second, epoch_seconds, to_utc
 from marquee.operators.sql_common import FLAGGED_VIEWS_CTE as _FLAGGED
 from marquee.operators.sql_common import VALID_VIEWS_CTE as _VALID
-from marquee.operators.views import count_columns, with_view_count
+from marquee.operators.views import count_columns, latest_title_and_counts, with_view_count
 from marquee.schemas import CATEGORIES, DEFAULT_AS_OF, SHORT_WINDOW_S
 
 WINDOW_COLUMNS = ["_id", "window_start", "window_end", "title", "view_count", *CATEGORIES]
@@ -31,12 +30,7 @@ WINDOW_COLUMNS = ["_id", "window_start", "window_end", "title", "view_count", *C
 
 def per_second(views: DataFrame) -> DataFrame:
     """One row per movie and epoch second with views: counts, last seq and its title."""
-    flags = category_flags("view_category")
-    return views.groupBy("_id", epoch_seconds("ts").alias("sec")).agg(
-        F.max("seq").alias("last_seq"),
-        F.max_by("title", "seq").alias("title"),
-        *[F.sum(flags[c]).cast("bigint").alias(c) for c in CATEGORIES],
-    )
+    return latest_title_and_counts(views.withColumn("sec", epoch_seconds("ts")), "_id", "sec")
 
 
 def _finish(agg: DataFrame, size_s: int) -> DataFrame:
@@ -207,17 +201,6 @@ def views_in_horizon(views: DataFrame, length_s: int, as_of: datetime = DEFAULT_
     return with_view_count(agg).select("_id", "title", "view_count", *CATEGORIES)
 
 
-def peak_window(hourly: DataFrame) -> DataFrame:
-    """Per movie: its window with the highest view_count, earliest on ties."""
-    best = hourly.groupBy("_id").agg(
-        F.max_by(
-            F.struct("window_start", "window_end", "view_count"),
-            F.struct(F.col("view_count"), (-F.unix_seconds("window_start")).alias("neg_start")),
-        ).alias("_p")
-    )
-    return best.select("_id", "_p.window_start", "_p.window_end", "_p.view_count")
-
-
 def peak_window_from_views(views: DataFrame, size_s: int = SHORT_WINDOW_S, chunk_s: int = TIMELINE_CHUNK_S) -> DataFrame:
     """Per movie: the busiest ``size_s``-second window among one-second-hop
     windows, earliest on ties -- without building every window.

@@ -8,28 +8,20 @@ an equal table.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.timeutil import to_utc
-from marquee.operators import leaderboards, ratings, reports, views
-from marquee.plans import jobs, seen, store
-from marquee.plans.view_store import (
-    TOTALS_COLUMNS,
-    WINDOW_STORE_COLUMNS,
-    merge_totals,
-    read_totals,
-    totals_delta,
-    upsert_view_totals,
-    upsert_windows,
-    window_rows,
-)
-from marquee.schemas import DEFAULT_AS_OF, JOIN_BAND_S, LIKES_TOPIC, SHORT_WINDOW_S, VIEWS_TOPIC
+from marquee.operators import leaderboards, ratings, reports, windows
+from marquee.plans import jobs, seen, store, view_store
+from marquee.plans.view_store import read_totals, upsert_view_totals, upsert_windows
+from marquee.schemas import DEFAULT_AS_OF, JOIN_BAND_S, LONG_WINDOW_S, SHORT_WINDOW_S, VIEWS_TOPIC
 from marquee.sources import decode, landed
 
-
+WINDOW_STORES = {"viewLastMinuteStore": SHORT_WINDOW_S, "viewLast5MinutesStore": LONG_WINDOW_S}
 
 # --- backfills -----------------------------------------------------------------------
 
@@ -45,12 +37,10 @@ def backfill_view_stores(spark: SparkSession, landing_dir: str, store_root: str
     # three times. checkpoint() writes to the shared checkpoint folder, so a
     # lost executor does not send the plan back to the raw scan.
     v = v.checkpoint()
-    store.replace(window_rows(v), f"{root}/view_windows", partition_by=["window_size_s", "window_date"])
-    stored = totals_delta(v)
-    version = store.next_version(spark, f"{root}/view_totals")
-    # Later merges leave out what this version holds, and nothing else.
-    seen.save(raw, f"{root}/view_totals/seen", version)
-    store.write_version(stored, f"{root}/view_totals", version)
+    store.replace(view_store.window_rows(v), f"{root}/view_windows", view_store.WINDOW_PARTITIONS)
+    # Later merges leave out what this version holds.
+    seen.save(raw, f"{root}/view_totals/seen", store.next_version(spark, f"{root}/view_totals"))
+    store.replace(view_store.totals_delta(v), f"{root}/view_totals")
     return read_totals(spark, f"{root}/view_totals")
 
 
@@ -78,40 +68,29 @@ def backfill_window_range(
     store_root: str | None = None,
 ) -> DataFrame:
     """Recompute the windows of one size whose start is in [from, to) from all
-    landed records and publish the window table with only that range replaced.
+    landed records and replace just those in the stored window table.
 
     Returns the recomputed rows. Defaults to the last hour before the report
     instant."""
-    from datetime import timedelta
-
     start_to = to_utc(start_to or DEFAULT_AS_OF)
     start_from = to_utc(start_from or (start_to - timedelta(hours=1)))
-    root = store.job_root(spark, landing_dir, store_root)
-    path = f"{root}/view_windows"
-    v = jobs.load_views(spark, landing_dir, columns=["seq", "_id", "title", "view_category", "ts"])
+    path = f"{store.job_root(spark, landing_dir, store_root)}/view_windows"
     last = start_to - timedelta(microseconds=1)
-    fresh = jobs.windows.sliding_counts(v, size_s, 1, start_from, last)
-    fresh = fresh.select(F.lit(size_s).alias("window_size_s"), *fresh.columns).withColumn(
-        "window_date", F.to_date("window_start")
-    )
-    current = store.read_current(spark, path)
-    if current is None:
-        table = fresh
-    else:
-        in_range = (
-            (F.col("window_size_s") == F.lit(size_s))
-            & (F.col("window_start") >= F.lit(start_from))
-            & (F.col("window_start") < F.lit(start_to))
-        )
-        kept = current.where(~in_range).select(*WINDOW_STORE_COLUMNS, "window_date")
-        table = kept.unionByName(fresh.select(*WINDOW_STORE_COLUMNS, "window_date"))
-    published = store.replace(table, path, partition_by=["window_size_s", "window_date"])
+    v = jobs.load_window_views(spark, landing_dir, start_from, last, size_s)
+    fresh = view_store.tagged(windows.sliding_counts(v, size_s, 1, start_from, last), size_s)
+    start = F.col("window_start")
     in_range = (
         (F.col("window_size_s") == F.lit(size_s))
-        & (F.col("window_start") >= F.lit(start_from))
-        & (F.col("window_start") < F.lit(start_to))
+        & F.col("window_date").between(F.to_date(F.lit(start_from)), F.to_date(F.lit(last)))
+        & (start >= F.lit(start_from))
+        & (start < F.lit(start_to))
     )
-    return published.where(in_range).select(*jobs.windows.WINDOW_COLUMNS)
+    # Stored windows that no longer exist are overwritten by rows without counts.
+    gone = view_store.read_windows(spark, path).where(in_range).select(*view_store.WINDOW_KEYS)
+    gone = gone.join(fresh, view_store.WINDOW_KEYS, "left_anti")
+    changes = fresh.unionByName(gone, allowMissingColumns=True)
+    store.write_changes(changes, path, store.next_version(spark, path), view_store.WINDOW_PARTITIONS)
+    return view_store.read_windows(spark, path).where(in_range).select(*windows.WINDOW_COLUMNS)
 
 
 # --- publications -------------------------------------------------------------------------
@@ -130,7 +109,7 @@ def publish_movie_reports(
     stamp = to_utc(as_of).strftime("%Y%m%dT%H%M%S%fZ")
     report = store.replace(reports.movie_report(v, as_of), f"{root}/movie_reports/as_of={stamp}")
     docs = reports.report_json(reports.nest_report(report))
-    docs.select("json").write.mode("overwrite").text(f"{root}/movie_report_json/as_of={stamp}")
+    store.replace_documents(docs.select("json"), f"{root}/movie_report_json/as_of={stamp}")
     return report
 
 
@@ -154,8 +133,7 @@ def publish_leaderboards(spark: SparkSession, landing_dir: str, store_root: str
     for p in parts[1:]:
         table = table.unionByName(p)
     stored = store.replace(table, f"{root}/leaderboards")
-    json = leaderboards.board_json(all_boards)
-    json.write.mode("overwrite").partitionBy("target").text(f"{root}/leaderboard_json")
+    store.replace_documents(leaderboards.board_json(all_boards), f"{root}/leaderboard_json", partition_by=["target"])
     return stored.select("target", "rank", F.col("title").alias("name"), "value")
 
 
@@ -181,64 +159,72 @@ def seed_view_totals(spark: SparkSession, landing_dir: str, table_path: str, thr
 SCORE_SCHEMA = "_id BIGINT, score_sum DOUBLE, pair_count BIGINT, mean_score DOUBLE"
 
 
-def merge_mean_scores(spark: SparkSession, landing_dir: str, table_path: str, band_s: float = JOIN_BAND_S) -> DataFrame:
+def _added_scores(scores: list[DataFrame]) -> DataFrame:
+    """Score tables added up per movie."""
+    rows = scores[0]
+    for more in scores[1:]:
+        rows = rows.unionByName(more)
+    sums = rows.groupBy("_id").agg(F.sum("score_sum").alias("score_sum"), F.sum("pair_count").alias("pair_count"))
+    return sums.withColumn("mean_score", F.col("score_sum") / F.col("pair_count"))
+
+
+def read_mean_scores(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored score table: _id, score_sum, pair_count, mean_score."""
+    return store.read_current(spark, table_path, SCORE_SCHEMA, ["_id"])
+
+
+def merge_mean_scores(
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    band_s: float = JOIN_BAND_S,
+    arrived: tuple[Column, Column] | None = None,
+) -> DataFrame:
     """Add the pairs of views and likes that the stored score table has not counted.
 
     New records pair with each other and with old ones; old records are read
     only within the band around the new records' time range, which the scan
-    prunes by ``ts``. Merging again changes nothing."""
+    prunes by ``ts``. Only movies with new pairs are written, and merging again
+    changes nothing. ``arrived``, conditions on view and like records, leaves
+    out those that have not arrived yet."""
     version = store.next_version(spark, table_path)
-    v_all = jobs.load_views(spark, landing_dir)
+    seen_views, seen_likes = f"{table_path}/seen_views", f"{table_path}/seen_likes"
+    v_all = jobs.load_views(spark, landing_dir, columns=["seq", "key", "ts", "_id"])
     l_all = jobs.load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
-    new_v = seen.unseen(v_all, f"{table_path}/seen_views", version)
-    new_l = seen.unseen(l_all, f"{table_path}/seen_likes", version)
+    if arrived is not None:
+        v_all, l_all = v_all.where(arrived[0]), l_all.where(arrived[1])
+    new_v, new_l = seen.unseen(v_all, seen_views, version), seen.unseen(l_all, seen_likes, version)
     bounds = new_v.select("ts").unionByName(new_l.select("ts")).agg(F.min("ts"), F.max("ts")).first()
     if bounds[0] is None:
-        new_pairs = None
-    else:
-        from datetime import timedelta
-
-        lo, hi = bounds[0] - timedelta(seconds=band_s), bounds[1] + timedelta(seconds=band_s)
-        near = (F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi))
-        old_v = seen.already_seen(v_all.where(near), f"{table_path}/seen_views", version)
-        with_new_views = ratings.join_views_likes(new_v, l_all.where(near), band_s)
-        new_pairs = with_new_views.unionByName(ratings.join_views_likes(old_v, new_l, band_s))
-        seen.save(new_v, f"{table_path}/seen_views", version)
-        seen.save(new_l, f"{table_path}/seen_likes", version)
-    current = store.read_current(spark, table_path, SCORE_SCHEMA)
-    if new_pairs is None:
-        return current
-    delta = ratings.mean_score(new_pairs)
-    if current is None:
-        merged = delta
-    else:
-        c, d = current.alias("c"), delta.alias("d")
-        joined = c.join(d, F.col("c._id") == F.col("d._id"), "full_outer")
-        total = F.coalesce(F.col("c.score_sum"), F.lit(0.0)) + F.coalesce(F.col("d.score_sum"), F.lit(0.0))
-        count = F.coalesce(F.col("c.pair_count"), F.lit(0)) + F.coalesce(F.col("d.pair_count"), F.lit(0))
-        merged = joined.select(
-            F.coalesce(F.col("d._id"), F.col("c._id")).alias("_id"),
-            total.alias("score_sum"),
-            count.cast("bigint").alias("pair_count"),
-            (total / count).alias("mean_score"),
-        )
-    store.write_version(merged, table_path, version)
-    return store.read_version(spark, table_path, version, SCORE_SCHEMA)
+        return read_mean_scores(spark, table_path)
+    band = timedelta(seconds=band_s)
+    near = F.col("ts").between(F.lit(bounds[0] - band), F.lit(bounds[1] + band))
+    old_v = seen.already_seen(v_all.where(near), seen_views, version)
+    new = _added_scores(
+        [ratings.near_scores(new_v, l_all.where(near), band_s), ratings.near_scores(old_v, new_l, band_s)]
+    )
+    stored = store.read_current(spark, table_path, SCORE_SCHEMA, ["_id"], before=version)
+    merged = _added_scores([new, stored.join(new.select("_id"), "_id", "left_semi")])
+    seen.save(new_v, seen_views, version)
+    seen.save(new_l, seen_likes, version)
+    store.write_changes(merged, table_path, version)
+    return read_mean_scores(spark, table_path)
 
 
 def seed_mean_scores(
     spark: SparkSession, landing_dir: str, table_path: str, view_through: int, like_through: int
 ) -> DataFrame:
     """Publish the score table over pairs of views and likes up to the given seqs."""
-    v = jobs.load_views(spark, landing_dir).where(F.col("seq") <= F.lit(view_through))
-    lk = jobs.load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"]).where(
-        F.col("seq") <= F.lit(like_through)
-    )
-    version = store.next_version(spark, table_path)
-    seen.save(v, f"{table_path}/seen_views", version)
-    seen.save(lk, f"{table_path}/seen_likes", version)
-    store.write_version(ratings.near_scores(v, lk), table_path, version)
-    return store.read_version(spark, table_path, version, SCORE_SCHEMA)
+    through = (F.col("seq") <= F.lit(view_through), F.col("seq") <= F.lit(like_through))
+    return merge_mean_scores(spark, landing_dir, table_path, arrived=through)
+
+
+def compact_mean_scores(spark: SparkSession, table_path: str) -> None:
+    """One stored row per movie, and one set of counted positions per topic."""
+    done = store.next_version(spark, table_path)
+    store.compact(spark, table_path, SCORE_SCHEMA, ["_id"], before=done)
+    for topic in ("seen_views", "seen_likes"):
+        seen.compact(spark, f"{table_path}/{topic}", before=done)
 
 
 # --- arrival batches ------------------------------------------------------------------------
@@ -264,6 +250,7 @@ def materialize_keyed(
     start = store.next_version(spark, path)
     for i, (lo, hi) in enumerate(seq_batches(raw, batches)):
         upsert_view_totals(raw.where(F.col("seq").between(lo, hi)), path, start + i)
+    view_store.compact_totals(spark, path)
     return read_totals(spark, path)
 
 
@@ -274,15 +261,56 @@ def materialize_windowed(
     60 s and 300 s windows after each; returns the final windowed table.
 
     A second run finds every record counted and changes nothing."""
-    from marquee.plans.view_store import read_windows
-
     root = store.job_root(spark, landing_dir, store_root)
     path = f"{root}/materialized_view_windows"
     raw = landed.read_view_records(spark, landing_dir)
-    start = seen.next_version(raw, f"{path}/seen")
+    start = store.next_version(spark, path)
     for i, (lo, hi) in enumerate(seq_batches(raw, batches)):
         upsert_windows(raw.where(F.col("seq").between(lo, hi)), path, start + i)
-    return read_windows(spark, path)
+    return view_store.read_windows(spark, path).drop("window_date")
+
+
+# --- the four stores together -----------------------------------------------------------------
+
+
+def merge_stores(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> None:
+    """Bring the view, window and score stores up to date with what has landed."""
+    root = f"{store.job_root(spark, landing_dir, store_root)}/merged"
+    merge_view_totals(spark, landing_dir, f"{root}/storeMovieName")
+    raw = landed.read_view_records(spark, landing_dir)
+    for name, size in WINDOW_STORES.items():
+        upsert_windows(raw, f"{root}/{name}", store.next_version(spark, f"{root}/{name}"), (size,))
+    merge_mean_scores(spark, landing_dir, f"{root}/movieMeanScoreStore")
+
+
+def compact_stores(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Leave one stored row per key in the stores that ``merge_stores`` keeps.
+
+    Readers see the same rows throughout, and later merges carry on. Superseded
+    folders are deleted where this session wrote them; ``store.retire`` names the
+    others, for a retention job. Returns, per store, the rows it now holds and
+    the views (or pairs) they count."""
+    root = f"{store.job_root(spark, landing_dir, store_root)}/merged"
+    view_store.compact_totals(spark, f"{root}/storeMovieName")
+    compact_mean_scores(spark, f"{root}/movieMeanScoreStore")
+    held = {
+        "storeMovieName": (view_store.STORED_TOTALS_SCHEMA, "view_count"),
+        "movieMeanScoreStore": (SCORE_SCHEMA, "pair_count"),
+    }
+    for name in WINDOW_STORES:
+        view_store.compact_windows(spark, f"{root}/{name}")
+        held[name] = (view_store.WINDOW_SCHEMA, "view_count")
+    parts = []
+    for name, (schema, count) in held.items():
+        for part in ("", "/seen", "/seen_views", "/seen_likes", "/seconds"):
+            store.retire(spark, f"{root}/{name}{part}")
+        rows = store.read_rows(spark, f"{root}/{name}", schema)
+        counted = F.coalesce(F.sum(count), F.lit(0)).alias("counted")
+        parts.append(rows.agg(F.count(F.lit(1)).alias("current_rows"), counted).select(F.lit(name).alias("store"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# --- positions --------------------------------------------------------------------------------
 
 
 def ingest_from_offset(
@@ -294,8 +322,7 @@ def ingest_from_offset(
     are written, so a failed run is simply repeated."""
     root = store.job_root(spark, landing_dir, store_root)
     raw = landed.read_view_records(spark, landing_dir)
-    saved = store.read_current(spark, position_path, "through_seq BIGINT")
-    through = None if saved is None else saved.first()["through_seq"]
+    through = store.read_rows(spark, position_path, "through_seq BIGINT").agg(F.max("through_seq")).first()[0]
     if through is None:
         out = decode.valid_views(raw.where(F.lit(False)))
     else:

@@ -9,17 +9,19 @@ rows per board, the end of the covered evening as the report instant).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.ids import movie_id_from_text, parse_movie_id
+from marquee.functions.timeutil import to_utc
 from marquee.operators import leaderboards, ratings, reports, sketches, views, windows
 from marquee.operators.sql_common import CHECKED_TOPICS_CTE
 from marquee.schemas import (
     BOARD_SIZE,
     DEFAULT_AS_OF,
+    HORIZONS,
     JOIN_BAND_S,
     LATENESS_1M_S,
     LIKES_TOPIC,
@@ -27,6 +29,7 @@ from marquee.schemas import (
     SHORT_WINDOW_S,
     VIEWS_TOPIC,
 )
+from marquee.plans import store
 from marquee.sources import decode, landed
 
 # --- inputs --------------------------------------------------------------------
@@ -58,41 +61,58 @@ def load_pairs(spark: SparkSession, landing_dir: str, band_s: float = JOIN_BAND_
     return ratings.join_views_likes(v, lk, band_s)
 
 
+def load_window_views(spark: SparkSession, landing_dir: str, start_from: datetime, start_to: datetime, size_s: int) -> DataFrame:
+    """The views that windows starting in [from, to] can hold; the scan skips all others."""
+    first, end = to_utc(start_from), to_utc(start_to) + timedelta(seconds=size_s)
+    inside = (F.col("ts") >= F.lit(first)) & (F.col("ts") < F.lit(end))
+    return load_views(spark, landing_dir, predicate=inside, columns=COUNTED_VIEW_COLUMNS)
+
+
 # --- ingest and quality ------------------------------------------------------------
 
 
-def ingest_views(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Typed views, one row per log record: seq, key, ts, _id, title, view_category."""
-    return load_views(spark, landing_dir)
+def ingest_views(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Typed views, one row per log record, stored as ``typed_views``: seq, key, ts,
+    _id, title, view_category. Records that break the schema go to ``quarantine_views``."""
+    root, raw = store.job_root(spark, landing_dir, store_root), landed.read_view_records(spark, landing_dir)
+    store.replace(decode.rejected(decode.decode_views(raw), VIEWS_TOPIC), f"{root}/quarantine_views")
+    return store.replace(decode.valid_views(raw), f"{root}/typed_views")
 
 
-def ingest_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Typed likes, one row per log record: seq, key, ts, _id, score."""
-    return load_likes(spark, landing_dir)
+def ingest_likes(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Typed likes, one row per log record, stored as ``typed_likes``: seq, key, ts,
+    _id, score. Records that break the schema go to ``quarantine_likes``."""
+    root, raw = store.job_root(spark, landing_dir, store_root), landed.read_like_records(spark, landing_dir)
+    store.replace(decode.rejected(decode.decode_likes(raw), LIKES_TOPIC), f"{root}/quarantine_likes")
+    return store.replace(decode.valid_likes(raw), f"{root}/typed_likes")
 
 
-def validate_records(spark: SparkSession, landing_dir: str, strict: bool = False) -> DataFrame:
-    """The quarantine: every view or like record that breaks its topic's schema, with the reason.
+def validate_records(
+    spark: SparkSession, landing_dir: str, strict: bool = False, store_root: str | None = None
+) -> DataFrame:
+    """The quarantine, stored as ``quarantine``: every view or like record that breaks
+    its topic's schema, with the reason.
 
     With ``strict`` the first such record fails the job instead."""
     raw_views, raw_likes = landed.read_view_records(spark, landing_dir), landed.read_like_records(spark, landing_dir)
-    return decode.quarantine(raw_views, raw_likes, strict)
+    rejects = decode.quarantine(raw_views, raw_likes, strict)
+    return store.replace(rejects, f"{store.job_root(spark, landing_dir, store_root)}/quarantine")
 
 
-def dedupe_replayed_records(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per topic and seq with the number of landed copies."""
+def dedupe_replayed_records(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """One row per topic and seq with the number of landed copies, stored as
+    ``records``, a folder per topic."""
 
     def collapse(raw: DataFrame, topic: str) -> DataFrame:
-        return raw.groupBy("seq").agg(
-            F.first("key").alias("key"),
-            F.first("ts").alias("ts"),
-            F.first("value").alias("value"),
-            F.count(F.lit(1)).alias("copies"),
-        ).select(F.lit(topic).alias("topic"), "seq", "key", "ts", "value", "copies")
-
-    return collapse(landed.read_view_records(spark, landing_dir), VIEWS_TOPIC).unionByName(
+        # Rows of one seq are copies in every column, so this is a hash aggregate.
+        copies = raw.groupBy("seq", "key", "ts", "value").agg(F.count(F.lit(1)).alias("copies"))
+        return copies.select(F.lit(topic).alias("topic"), "*")
+
+    records = collapse(landed.read_view_records(spark, landing_dir), VIEWS_TOPIC).unionByName(
         collapse(landed.read_like_records(spark, landing_dir), LIKES_TOPIC)
     )
+    path = f"{store.job_root(spark, landing_dir, store_root)}/records"
+    return store.replace(records, path, partition_by=["topic"]).select(*records.columns)
 
 
 def quarantine_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -251,15 +271,12 @@ def fetch_windows(
 
     Defaults: the most viewed movie and the five minutes before the report
     instant."""
-    from datetime import timedelta
-
     start_to = start_to or DEFAULT_AS_OF
     start_from = start_from or (start_to - timedelta(minutes=5))
-    v_all = load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS)
     if movie_id is None:
-        top = views.view_totals(v_all).orderBy(F.col("view_count").desc(), "_id").select("_id").first()
+        top = category_counts(spark, landing_dir).orderBy(F.col("view_count").desc(), "_id").select("_id").first()
         movie_id = top["_id"] if top else 0
-    v = load_views(spark, landing_dir, predicate=F.col("_id") == F.lit(movie_id), columns=COUNTED_VIEW_COLUMNS)
+    v = load_window_views(spark, landing_dir, start_from, start_to, size_s).where(F.col("_id") == F.lit(movie_id))
     return windows.sliding_counts(v, size_s, 1, start_from, start_to)
 
 
@@ -273,12 +290,13 @@ def first_window_or_empty(
     """Per movie: the earliest window starting in [from, to] or zeros.
 
     Defaults to the range the report endpoint reads for its last minute."""
-    from datetime import timedelta
-
     start_from = start_from or (DEFAULT_AS_OF - timedelta(seconds=size_s))
     start_to = start_to or (start_from + timedelta(seconds=1))
-    v = load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS)
-    return windows.first_window_in_range(v, views.view_totals(v), size_s, start_from, start_to)
+    # Copies of a record name the same movie, so no replay collapse is needed.
+    raw = landed.read_view_records(spark, landing_dir)
+    movies = decode.valid_views(raw, columns=["seq", "_id"], dedupe=False).select("_id").distinct()
+    v = load_window_views(spark, landing_dir, start_from, start_to, size_s)
+    return windows.first_window_in_range(v, movies, size_s, start_from, start_to)
 
 
 # --- reports -------------------------------------------------------------------------
@@ -301,15 +319,22 @@ def nest_report(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT
     return reports.nest_report(movie_report(spark, landing_dir, as_of))
 
 
-def export_report_json(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Each movie's nested report serialised to its JSON document."""
-    return reports.report_json(nest_report(spark, landing_dir, as_of))
+def export_report_json(
+    spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF, store_root: str | None = None
+) -> DataFrame:
+    """Each movie's nested report as its JSON document, also written to text files
+    under ``report_json``, one document a line."""
+    root = store.job_root(spark, landing_dir, store_root)
+    docs = store.replace(reports.report_json(nest_report(spark, landing_dir, as_of)), f"{root}/report_documents")
+    store.replace_documents(docs.select("json"), f"{root}/report_json")
+    return docs
 
 
 def movie_report_from_stores(spark: SparkSession, landing_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The movie report built from the all-time and windowed tables, as a reader of the stores sees it."""
-    v = load_views(spark, landing_dir, columns=COUNTED_VIEW_COLUMNS)
-    return reports.movie_report_from_stores(views.view_totals(v), v, as_of)
+    longest = max(length for _, length in HORIZONS)
+    recent = load_window_views(spark, landing_dir, as_of - timedelta(seconds=longest), as_of + timedelta(seconds=1), longest)
+    return reports.movie_report_from_stores(view_totals(spark, landing_dir), recent, as_of)
 
 
 # --- ratings ---------------------------------------------------------------------------
@@ -393,9 +418,13 @@ def leaderboard_feed(spark: SparkSession, landing_dir: str, target: str | None =
     return leaderboards.feed(all_boards(spark, landing_dir), target)
 
 
-def export_leaderboards_json(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each board as the JSON list its endpoint returns."""
-    return leaderboards.board_json(all_boards(spark, landing_dir))
+def export_leaderboards_json(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Each board as the JSON list its endpoint returns, also written to text files
+    under ``board_json``, a folder per board."""
+    root = store.job_root(spark, landing_dir, store_root)
+    lists = store.replace(leaderboards.board_json(all_boards(spark, landing_dir)), f"{root}/board_documents")
+    store.replace_documents(lists, f"{root}/board_json", partition_by=["target"])
+    return lists
 
 
 # --- sketches --------------------------------------------------------------------------

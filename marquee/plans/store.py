@@ -1,24 +1,15 @@
-"""Stored tables on plain parquet, safe to replace and to retry.
+"""Stored tables on plain Parquet: write only what changed, retry without harm.
 
-Two layouts, both readable while being written:
+A table is a folder of committed writes, each under the number of the batch that
+made it. A write holds either the whole table (``replace``) or only the rows that
+the batch changed (``write_changes``). Readers take, per key, the newest row of
+the last whole write and the changes after it. ``compact`` writes that down as a
+new whole write, so that a reader never has many changes to go through.
 
-* **Versioned tables** (``write_version`` / ``read_current``): each version is
-  a complete copy under ``<table>/v=<n>``. A version becomes visible only when
-  its commit marker ``<table>/_commits/<n>`` is created, after the data is
-  fully written, so readers see the old table or the new one, never a mix.
-  Writing version ``n`` again (a retried batch) overwrites the same folder
-  before committing, so retries are harmless. Used for per-movie tables.
-
-* **Change logs** (``append_changes`` / ``read_latest``): each batch appends
-  only the rows it changed, under ``batch_id=<n>`` (and optionally a date
-  partition); a retry rewrites just that batch's partitions. Readers take,
-  per key, the row of the highest batch id. Used for the windowed tables,
-  where rewriting the whole table per batch would not scale.
-
-Older versions and log partitions are left in place: the library never
-deletes data it did not create in the same run; ``retired_versions`` lists
-what a retention job may drop. A versioned table is complete in every
-version, so reads never merge history.
+Data goes to a folder of its own and counts only once its marker in ``_commits``
+exists: readers see all of a write or nothing, a failed attempt is never read,
+and no write touches the files of another. ``retire`` deletes superseded folders
+that this session wrote itself and names the others, for a retention job.
 
 The store root is a folder shared by the cluster. ``store_root`` takes it from
 ``marquee.store.root``, else from Spark's checkpoint folder.
@@ -27,29 +18,28 @@ The store root is a folder shared by the cluster. ``store_root`` takes it from
 from __future__ import annotations
 
 import hashlib
-import tempfile
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 STORE_ROOT_CONF = "marquee.store.root"
+WHOLE, CHANGES = "whole", "changes"
 
+# Folders written by this session, the only ones that ``retire`` deletes.
+_written_here: set[str] = set()
 
-def store_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables and stream checkpoints.
 
-    On a local master with no folder configured, a fresh temporary folder is
-    taken; on a cluster a shared folder must be configured."""
+def store_root(spark: SparkSession) -> str:
+    """The configured shared folder for stored tables and stream checkpoints."""
     root = spark.conf.get(STORE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        root = f"{checkpoint.rstrip('/')}/marquee-store"
-    elif spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="marquee-store-")
-    else:
+    if not checkpoint:
         raise RuntimeError(f"set {STORE_ROOT_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
+    root = f"{checkpoint.rstrip('/')}/marquee-store"
     spark.conf.set(STORE_ROOT_CONF, root)
     return root
 
@@ -58,112 +48,147 @@ def job_root(spark: SparkSession, landing_dir: str, root: str | None = None) ->
     """The store folder of jobs over one landing folder.
 
     Stored positions and stream checkpoints belong to one source, so jobs
-    over different landing folders keep separate stores."""
+    over different landing folders keep separate stores. A landing folder whose
+    files are replaced by others of the same name needs a new store root."""
     base = (root or store_root(spark)).rstrip("/")
     tag = hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{base}/{tag}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed(spark: SparkSession, table_path: str) -> list[int]:
-    fs, marker_dir = _fs(spark, f"{table_path}/_commits")
-    if not fs.exists(marker_dir):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(marker_dir) if s.getPath().getName().isdigit())
-
-
-def current_version(spark: SparkSession, table_path: str, before: int | None = None) -> int | None:
-    """Highest committed version (below ``before`` when given), or None."""
-    versions = [v for v in _committed(spark, table_path) if before is None or v < before]
-    return versions[-1] if versions else None
-
-
-def is_committed(spark: SparkSession, table_path: str, version: int) -> bool:
-    fs, marker = _fs(spark, f"{table_path}/_commits/{version:020d}")
-    return bool(fs.exists(marker))
+class Commit(NamedTuple):
+    version: int
+    kind: str
+    folder: str
 
 
-def version_path(table_path: str, version: int) -> str:
-    return f"{table_path}/v={version:020d}"
+def _all_commits(spark: SparkSession, table: str) -> list[Commit]:
+    fs, markers = file_system(spark, f"{table}/_commits")
+    if not fs.exists(markers):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(markers))
+    return [Commit(int(n.split("-")[0]), n.split("-")[1], f"{table}/write={n}") for n in names if n[0].isdigit()]
 
 
-def write_version(df: DataFrame, table_path: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as version ``version`` and commit it."""
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(table_path, version))
-    fs, marker = _fs(spark, f"{table_path}/_commits/{version:020d}")
-    fs.create(marker, True).close()
+def commits(spark: SparkSession, table: str, before: int | None = None) -> list[Commit]:
+    """The table's committed writes (below version ``before``, when given), oldest
+    first. Of a batch that was written again, the last attempt counts."""
+    last = {(c.version, c.kind): c for c in _all_commits(spark, table)}
+    return [c for c in last.values() if before is None or c.version < before]
 
 
-def next_version(spark: SparkSession, table_path: str) -> int:
-    v = current_version(spark, table_path)
-    return 0 if v is None else v + 1
+def _live(found: list[Commit]) -> list[Commit]:
+    """The last whole write and the changes after it."""
+    whole = [c for c in found if c.kind == WHOLE]
+    if not whole:
+        return found
+    return [whole[-1], *[c for c in found if c.kind == CHANGES and c.version > whole[-1].version]]
 
 
-def read_version(spark: SparkSession, table_path: str, version: int, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(version_path(table_path, version))
+def current_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """Highest committed version (below ``before`` when given), or None."""
+    return max((c.version for c in commits(spark, table, before)), default=None)
 
 
-def read_current(
-    spark: SparkSession, table_path: str, schema: str | None = None, before: int | None = None
-) -> DataFrame | None:
-    """The committed table (the latest below ``before``), or None when empty."""
-    v = current_version(spark, table_path, before)
-    return None if v is None else read_version(spark, table_path, v, schema)
+def next_version(spark: SparkSession, table: str) -> int:
+    version = current_version(spark, table)
+    return 0 if version is None else version + 1
 
 
-def retired_versions(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders of committed versions older than the current one."""
-    versions = _committed(spark, table_path)
-    return [version_path(table_path, v) for v in versions[:-1]]
+def is_committed(spark: SparkSession, table: str, version: int) -> bool:
+    return any(c.version == version for c in commits(spark, table))
 
 
-def replace(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Publish ``df`` as the table's new version and return it read back."""
+def _write(df: DataFrame, table: str, version: int, kind: str, partition_by: list[str] | None, text: bool = False) -> str:
     spark = df.sparkSession
-    v = next_version(spark, table_path)
-    write_version(df, table_path, v, partition_by)
-    return read_version(spark, table_path, v)
-
-
-# --- change logs ---------------------------------------------------------------------
+    attempt = sum((c.version, c.kind) == (version, kind) for c in _all_commits(spark, table))
+    name = f"{version:020d}-{kind}-{attempt:06d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.format("text" if text else "parquet").save(f"{table}/write={name}")
+    fs, marker = file_system(spark, f"{table}/_commits/{name}")
+    fs.create(marker, False).close()
+    _written_here.add(f"{table}/write={name}")
+    return f"{table}/write={name}"
 
 
-def append_changes(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one batch's changed rows; a retry replaces only this batch's files."""
-    parts = [*(partition_by or []), "batch_id"]
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(f"{table_path}/log")
-    )
+def write_changes(df: DataFrame, table: str, version: int, partition_by: list[str] | None = None) -> None:
+    """Commits the rows that batch ``version`` changed, in place of an earlier attempt at it."""
+    _write(df.withColumn("batch_id", F.lit(version).cast("bigint")), table, version, CHANGES, partition_by)
 
 
-def read_latest(spark: SparkSession, table_path: str, keys: list[str], schema: str | None = None) -> DataFrame | None:
-    """Newest row per key across all logged batches.
-
-    ``schema``, partition columns included, allows for a log without any row yet."""
-    fs, log = _fs(spark, f"{table_path}/log")
-    if not fs.exists(log):
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return read_latest_rows(reader.parquet(f"{table_path}/log"), keys)
-
-
-def read_latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the logged row with the highest batch_id."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+def replace(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publishes ``df`` as the whole table and returns it read back."""
+    spark = df.sparkSession
+    folder = _write(df, table, next_version(spark, table), WHOLE, partition_by)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def replace_documents(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Publishes the one text column of ``df`` as lines of text files, one document
+    a line; returns the folder that holds them."""
+    return _write(df, path, next_version(df.sparkSession, path), WHOLE, partition_by, text=True)
+
+
+def read_rows(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Every stored row that may be current, with the ``batch_id`` that wrote it
+    (null in a whole write); no rows for a table without a write."""
+    live = _live(commits(spark, table, before))
+    schema = f"{schema}, batch_id BIGINT"
+    if not live:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*[c.folder for c in live]).drop("write")
+
+
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the highest batch_id."""
+    order = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc_nulls_last())
+    return rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r", "batch_id")
+
+
+def read_current(spark: SparkSession, table: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The table's current row per key (as of the last batch below ``before``)."""
+    rows = read_rows(spark, table, schema, before)
+    live = _live(commits(spark, table, before))
+    # A whole write has one row per key already.
+    return rows.drop("batch_id") if [c.kind for c in live] == [WHOLE] else newest(rows, keys)
+
+
+def compact(
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    keys: list[str],
+    partition_by: list[str] | None = None,
+    before: int | None = None,
+) -> None:
+    """Rewrites the table (as of the last batch below ``before``) with one row per key.
+
+    The new write takes the number of the last batch it holds, so later batches
+    go on as if nothing had happened. A compacted table stays as it is."""
+    live = _live(commits(spark, table, before))
+    if live and [c.kind for c in live] != [WHOLE]:
+        _write(read_current(spark, table, schema, keys, before), table, live[-1].version, WHOLE, partition_by)
+
+
+def retire(spark: SparkSession, table: str) -> list[str]:
+    """Deletes superseded folders that this session wrote; returns the others.
+
+    Call it once no reader is still going through the table as it was before."""
+    kept = set(_live(commits(spark, table)))
+    others = []
+    for old in [c for c in _all_commits(spark, table) if c not in kept]:
+        if old.folder not in _written_here:
+            others.append(old.folder)
+            continue
+        name = old.folder.rsplit("/write=", 1)[1]
+        for path in (f"{table}/_commits/{name}", old.folder):  # a folder without marker is not read
+            fs, hpath = file_system(spark, path)
+            fs.delete(hpath, True)
+        _written_here.discard(old.folder)
+    return others

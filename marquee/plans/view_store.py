@@ -1,92 +1,82 @@
 """The view stores: the all-time table per movie and the windowed tables.
 
-The all-time table is kept with each movie's ``last_seq`` so that a batch of
-new records merges into it exactly: counts add, and the title of the higher
-``seq`` wins. Along with each version the store saves which records it added
-(``plans.seen``), so a replay arriving in a later batch never counts twice and a
-record that arrives late or out of order still counts.
+Both take batches of raw records in any order and write only the rows that a
+batch changes. The all-time table keeps each movie's ``last_seq``, so that counts
+add up and the title of the highest ``seq`` wins. The window tables rest on a
+table of totals per movie and second, kept the same way: a batch recomputes just
+the windows that hold a second it changed. Along with each version a store saves
+which records it added (``plans.seen``), so a replay in a later batch never
+counts twice and a record that arrives late or out of order still counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.views import count_columns, with_view_count
-from marquee.operators.windows import sliding_counts
+from marquee.operators.views import latest_title_and_counts, with_view_count
+from marquee.operators.windows import per_second, sliding_counts, sweep_seconds
 from marquee.plans import seen, store
 from marquee.schemas import CATEGORIES, LONG_WINDOW_S, SHORT_WINDOW_S
 from marquee.sources import decode
 
+_COUNTS = ", ".join(f"{c} BIGINT" for c in CATEGORIES)
 TOTALS_COLUMNS = ["_id", "title", "view_count", *CATEGORIES]
-STORED_TOTALS_SCHEMA = "_id BIGINT, title STRING, last_seq BIGINT, view_count BIGINT, " + ", ".join(
-    f"{c} BIGINT" for c in CATEGORIES
+STORED_TOTALS_SCHEMA = f"_id BIGINT, title STRING, last_seq BIGINT, view_count BIGINT, {_COUNTS}"
+SECONDS_SCHEMA = f"_id BIGINT, sec BIGINT, last_seq BIGINT, title STRING, max_ts TIMESTAMP, {_COUNTS}, sec_day BIGINT"
+WINDOW_SCHEMA = (
+    "_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, title STRING, "
+    f"view_count BIGINT, {_COUNTS}, window_size_s INT, window_date DATE"
 )
-WINDOW_KEYS = ["window_size_s", "_id", "window_start"]
-WINDOW_STORE_COLUMNS = [
-    "window_size_s",
-    "_id",
-    "window_start",
-    "window_end",
-    "title",
-    "view_count",
-    *CATEGORIES,
-]
+WINDOW_KEYS = ["window_size_s", "window_date", "_id", "window_start"]
+WINDOW_PARTITIONS = ["window_size_s", "window_date"]
+WINDOW_STORE_COLUMNS = ["window_size_s", "_id", "window_start", "window_end", "title", "view_count", *CATEGORIES]
 
 
 def totals_delta(views: DataFrame) -> DataFrame:
     """Per movie: last_seq, its title and the counts of these views."""
-    agg = views.groupBy("_id").agg(
-        F.max("seq").alias("last_seq"), F.max_by("title", "seq").alias("title"), *count_columns()
-    )
-    return with_view_count(agg).select("_id", "title", "last_seq", "view_count", *CATEGORIES)
-
-
-def merge_totals(current: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Stored totals after adding ``delta``; movies without new views keep their row."""
-    if current is None:
-        return delta
-    c, d = current.alias("c"), delta.alias("d")
-    joined = c.join(d, F.col("c._id") == F.col("d._id"), "full_outer")
-    newer = F.col("c.last_seq").isNull() | (F.col("d.last_seq") > F.col("c.last_seq"))
-    return joined.select(
-        F.coalesce(F.col("d._id"), F.col("c._id")).alias("_id"),
-        F.when(newer & F.col("d._id").isNotNull(), F.col("d.title")).otherwise(F.col("c.title")).alias("title"),
-        F.greatest(F.col("c.last_seq"), F.col("d.last_seq")).alias("last_seq"),
-        *[
-            (F.coalesce(F.col(f"c.{n}"), F.lit(0)) + F.coalesce(F.col(f"d.{n}"), F.lit(0))).cast("bigint").alias(n)
-            for n in ["view_count", *CATEGORIES]
-        ],
-    )
-
-
-def upsert_view_totals(raw_batch: DataFrame, table_path: str, version: int, changes_path: str | None = None) -> None:
+    counted = with_view_count(latest_title_and_counts(views, "_id"))
+    return counted.select("_id", "title", "last_seq", "view_count", *CATEGORIES)
+
+
+def _added(delta: DataFrame, stored: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """The rows of ``delta`` after adding what is stored under their keys."""
+    old = stored.select(*keys, *[F.col(c).alias(f"_{c}") for c in ["title", "last_seq", *counts]])
+    both = delta.join(old, keys, "left")
+    title = F.when(F.col("_last_seq") > F.col("last_seq"), F.col("_title")).otherwise(F.col("title"))
+    sums = [(F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c) for c in counts]
+    return both.select(*keys, title.alias("title"), F.greatest("last_seq", "_last_seq").alias("last_seq"), *sums)
+
+
+def upsert_view_totals(raw_batch: DataFrame, table_path: str, version: int) -> None:
     """Merge one batch of raw view records into the stored all-time table.
 
     ``version`` must increase from batch to batch (a stream's batch id). A
-    batch already committed is skipped; a batch that failed half-way is
-    recomputed from the previous version and overwrites its own files.
-    ``changes_path`` additionally logs the changed movies' new rows.
+    batch already committed is skipped; one that failed half-way is recomputed
+    from the versions before it.
     """
     spark = raw_batch.sparkSession
     if store.is_committed(spark, table_path, version):
         return
-    prev_version = store.current_version(spark, table_path, before=version)
-    previous = None if prev_version is None else store.read_version(spark, table_path, prev_version, STORED_TOTALS_SCHEMA)
     raw = seen.unseen(raw_batch, f"{table_path}/seen", before=version)
-    views = decode.valid_views(raw, columns=["seq", "_id", "title", "view_category"])
-    delta = totals_delta(views)
-    merged = merge_totals(previous, delta)
+    delta = totals_delta(decode.valid_views(raw, columns=["seq", "_id", "title", "view_category"]))
+    stored = store.read_current(spark, table_path, STORED_TOTALS_SCHEMA, ["_id"], before=version)
     seen.save(raw, f"{table_path}/seen", version)
-    if changes_path is not None:
-        changed = merged.join(delta.select("_id"), "_id", "left_semi")
-        store.append_changes(changed.select(*TOTALS_COLUMNS), changes_path, version)
-    store.write_version(merged, table_path, version)
+    store.write_changes(_added(delta, stored, ["_id"], ["view_count", *CATEGORIES]), table_path, version)
+
 
+def read_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored all-time table; no rows before the first batch."""
+    return store.read_current(spark, table_path, STORED_TOTALS_SCHEMA, ["_id"]).select(*TOTALS_COLUMNS)
 
-def read_totals(spark: SparkSession, table_path: str) -> DataFrame | None:
-    current = store.read_current(spark, table_path, STORED_TOTALS_SCHEMA)
-    return None if current is None else current.select(*TOTALS_COLUMNS)
+
+def compact_totals(spark: SparkSession, table_path: str) -> None:
+    """One stored row per movie, and one set of counted positions."""
+    done = store.next_version(spark, table_path)
+    store.compact(spark, table_path, STORED_TOTALS_SCHEMA, ["_id"], before=done)
+    seen.compact(spark, f"{table_path}/seen", before=done)
 
 
 # --- windowed tables ----------------------------------------------------------------
@@ -94,61 +84,71 @@ def read_totals(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 def window_rows(views: DataFrame, sizes: tuple[int, ...] = (SHORT_WINDOW_S, LONG_WINDOW_S)) -> DataFrame:
     """Hopping-window rows of every size, tagged with window_size_s and window_date."""
-    parts = []
-    for size in sizes:
-        w = sliding_counts(views, size, 1)
-        parts.append(w.select(F.lit(size).alias("window_size_s"), *w.columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("window_date", F.to_date(F.col("window_start")))
+    return reduce(DataFrame.unionByName, [tagged(sliding_counts(views, size, 1), size) for size in sizes])
+
+
+def tagged(windows: DataFrame, size_s: int) -> DataFrame:
+    return windows.withColumns({"window_size_s": F.lit(size_s), "window_date": F.to_date("window_start")})
+
+
+def day_of(second: Column) -> Column:
+    """UTC day number, the same under any session time zone."""
+    return F.floor(second / F.lit(86_400)).cast("bigint")
+
+
+def changed_windows(
+    spark: SparkSession, seconds_path: str, version: int, size_s: int, lo: int | None = None
+) -> DataFrame:
+    """The ``size_s`` windows, starting at ``lo`` or later, that hold a second which
+    ``version`` changed, with the newest totals of all seconds they hold.
+
+    Only stored seconds near a changed one are read, however far apart the
+    changed seconds of a movie lie."""
+    stored = store.read_rows(spark, seconds_path, SECONDS_SCHEMA, before=version + 1)
+    mine = stored.where(F.col("batch_id") == F.lit(version))
+    ends = F.array(day_of(F.col("sec") - size_s), day_of(F.col("sec") + size_s))
+    days = [r[0] for r in mine.select(F.explode(ends)).distinct().collect()]  # a few dates at most
+    block = F.floor(F.col("sec") / F.lit(size_s))
+    near = mine.select("_id", F.explode(F.array(block - 1, block, block + 1)).alias("_block")).distinct()
+    seconds = stored.where(F.col("sec_day").isin(days)).withColumn("_block", block).join(near, ["_id", "_block"], "left_semi")
+    touched = mine.select("_id", "sec", F.lit(1).alias("_touched"))
+    marked = store.newest(seconds, ["_id", "sec"]).join(touched, ["_id", "sec"], "left").fillna(0, ["_touched"])
+    return tagged(sweep_seconds(marked, size_s, 1, lo=lo, touched="_touched"), size_s)
 
 
 def upsert_windows(
     raw_batch: DataFrame,
     table_path: str,
-    batch_id: int,
+    version: int,
     sizes: tuple[int, ...] = (SHORT_WINDOW_S, LONG_WINDOW_S),
 ) -> None:
-    """Merge one batch of raw view records into the windowed change log.
+    """Merge one batch of raw view records into the stored windows.
 
-    The batch's windows are added to the newest stored rows of the same
-    windows; only the changed windows are written, under this batch's id and
-    their window date, so a retried batch rewrites just its own files.
-    Records that an earlier batch added are skipped, as in the all-time table;
-    the batch counts as added once its windows are written.
-    """
+    Late views count in all their windows. Batches are numbered, skipped and
+    retried as in the all-time table."""
     spark = raw_batch.sparkSession
-    raw = seen.unseen(raw_batch, f"{table_path}/seen", before=batch_id)
+    if store.is_committed(spark, table_path, version):
+        return
+    raw = seen.unseen(raw_batch, f"{table_path}/seen", before=version)
     views = decode.valid_views(raw, columns=["seq", "_id", "title", "view_category", "ts"])
-    delta = window_rows(views, sizes).withColumn("last_seq", F.lit(None).cast("bigint"))
-    dates = [r[0] for r in delta.select("window_date").distinct().collect()]
-    log_path = f"{table_path}/log"
-    fs, log = store._fs(spark, log_path)
-    previous = None
-    if fs.exists(log) and dates:
-        prior = spark.read.parquet(log_path).where(
-            F.col("window_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id))
-        )
-        latest = store.read_latest_rows(prior, WINDOW_KEYS)
-        previous = latest.join(delta.select(*WINDOW_KEYS), WINDOW_KEYS, "left_semi")
-    merged = delta.drop("last_seq") if previous is None else _add_windows(previous, delta)
-    store.append_changes(merged.select(*WINDOW_STORE_COLUMNS, "window_date"), table_path, batch_id, ["window_date"])
-    seen.save(raw, f"{table_path}/seen", batch_id)
-
-
-def _add_windows(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    p, d = previous.alias("p"), delta.alias("d")
-    joined = d.join(p, WINDOW_KEYS, "left")
-    return joined.select(
-        *WINDOW_KEYS,
-        F.col("d.window_end").alias("window_end"),
-        F.col("d.title").alias("title"),
-        *[(F.col(f"d.{n}") + F.coalesce(F.col(f"p.{n}"), F.lit(0))).cast("bigint").alias(n) for n in ["view_count", *CATEGORIES]],
-        F.col("d.window_date").alias("window_date"),
-    )
-
-
-def read_windows(spark: SparkSession, table_path: str) -> DataFrame | None:
-    latest = store.read_latest(spark, table_path, WINDOW_KEYS)
-    return None if latest is None else latest.select(*WINDOW_STORE_COLUMNS)
+    keys, seconds_path = ["sec_day", "_id", "sec"], f"{table_path}/seconds"
+    stored = store.newest(store.read_rows(spark, seconds_path, SECONDS_SCHEMA, before=version), keys)
+    delta = per_second(views).withColumn("sec_day", day_of(F.col("sec")))
+    store.write_changes(_added(delta, stored, keys, list(CATEGORIES)), seconds_path, version, ["sec_day"])
+    seen.save(raw, f"{table_path}/seen", version)
+    windows = reduce(DataFrame.unionByName, [changed_windows(spark, seconds_path, version, size) for size in sizes])
+    store.write_changes(windows, table_path, version, WINDOW_PARTITIONS)
+
+
+def read_windows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored windows; a row without counts marks a window that no longer exists."""
+    current = store.read_current(spark, table_path, WINDOW_SCHEMA, WINDOW_KEYS)
+    return current.where(F.col("view_count").isNotNull()).select(*WINDOW_STORE_COLUMNS, "window_date")
+
+
+def compact_windows(spark: SparkSession, table_path: str) -> None:
+    """One stored row per window and per second, and one set of counted positions."""
+    done = store.next_version(spark, table_path)
+    store.compact(spark, table_path, WINDOW_SCHEMA, WINDOW_KEYS, WINDOW_PARTITIONS, before=done)
+    store.compact(spark, f"{table_path}/seconds", SECONDS_SCHEMA, ["sec_day", "_id", "sec"], ["sec_day"], before=done)
+    seen.compact(spark, f"{table_path}/seen", before=done)

@@ -3,20 +3,18 @@
 Queries read the landed topics as file streams (``sources.landed``) or Kafka
 (``sources.kafka``); the transformations are the batch operators.
 
-* **All-time table** -- ``foreachBatch`` merges each micro-batch into the
-  versioned per-movie table (``plans.view_store.upsert_view_totals``). The
-  version is the batch id, so a retried batch is skipped or rewritten, and
-  replays are dropped by the stored seq position. Late records always count.
-  Changed movies of each batch are logged as the update stream.
+* **All-time table** -- ``foreachBatch`` merges each micro-batch into the stored
+  per-movie table (``plans.view_store.upsert_view_totals``), writing only the
+  movies it changed: these rows are also the update stream. The version is the
+  batch id, so a retried batch is skipped or written again, and replays are
+  dropped by the stored positions. Late records always count.
 * **Window tables** -- Spark keeps per-movie, per-second totals as state
   (a one-second ``window()``, so no view is expanded into its many hopping
-  windows), in update mode. Each batch logs its changed seconds, then
-  recomputes just the windows holding them with the batch sweep
-  (``operators.windows.sweep_seconds``) and logs those by window date
-  (``store.append_changes``). Windows whose end is at or before the
-  watermark that Spark applies to late rows are closed: late views amend
-  open windows only. Replays are collapsed with
-  ``dropDuplicatesWithinWatermark``.
+  windows), in update mode. Each batch stores its changed seconds, then
+  recomputes just the windows holding them (``view_store.changed_windows``).
+  Windows whose end is at or before the watermark that Spark applies to late
+  rows are closed: late views amend open windows only. Replays are collapsed
+  with ``dropDuplicatesWithinWatermark``.
 * **Pairs** -- a stream-stream inner join with watermarks on both sides and
   the 5 s band, appended to a parquet pair table by the file sink (exactly
   once through its commit log). A second query reads the pair table as a
@@ -33,12 +31,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.categories import category_flags
 from marquee.operators import leaderboards, ratings
-from marquee.operators.windows import sweep_seconds
-from marquee.plans import store
-from marquee.plans.view_store import read_totals, upsert_view_totals
+from marquee.plans import store, view_store
+from marquee.plans.view_store import SECONDS_SCHEMA, WINDOW_PARTITIONS, read_totals, upsert_view_totals
 from marquee.schemas import (
     CATEGORIES,
     JOIN_BAND_S,
@@ -54,10 +52,12 @@ from marquee.schemas import (
 from marquee.sources import decode, landed
 
 QUARANTINE_KEYS = ["topic", "seq"]
-QUARANTINE_LOG = "seq BIGINT, value STRING, reason STRING, topic STRING, batch_id BIGINT"
-WINDOW_KEYS = ["_id", "window_start"]
+QUARANTINE_SCHEMA = "topic STRING, seq BIGINT, value STRING, reason STRING"
+# A store is compacted after this many batches, so that readers have few changes to merge.
+COMPACT_EVERY = 256
 SCORE_SCHEMA = "_id BIGINT, score_sum DOUBLE, pair_count BIGINT, mean_score DOUBLE"
-
+# The dashboard polls its boards this often.
+REFRESH_S = 5
 
 
 def _live_root(spark: SparkSession, landing_dir: str, store_root: str | None) -> str:
@@ -65,11 +65,12 @@ def _live_root(spark: SparkSession, landing_dir: str, store_root: str | None) ->
     return f"{store.job_root(spark, landing_dir, store_root)}/live"
 
 
-def _run(writer, trigger: dict | None) -> None:
+def _run(writer, trigger: dict | None) -> StreamingQuery:
     """Start a query; with the default trigger, process what is available and stop."""
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     if not trigger or "availableNow" in trigger:
         query.awaitTermination()
+    return query
 
 
 def _source(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
@@ -81,23 +82,23 @@ def _source(spark: SparkSession, landing_dir: str, table: str, files_per_batch:
 
 def run_view_totals(
     raw_views: DataFrame, root: str, name: str = "view_totals", trigger: dict | None = None
-) -> None:
-    """Keep the all-time table, the update log and the views quarantine."""
+) -> StreamingQuery:
+    """Keep the all-time table and the views quarantine."""
     totals_path = f"{root}/{name}"
-    updates_path = f"{root}/{name}_updates"
-    quarantine_path = f"{root}/quarantine"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rejects = decode.rejected(decode.decode_views(batch), VIEWS_TOPIC)
-        store.append_changes(rejects, quarantine_path, batch_id, ["topic"])
-        upsert_view_totals(batch, totals_path, batch_id, changes_path=updates_path)
+        store.write_changes(rejects, f"{root}/quarantine", batch_id)
+        upsert_view_totals(batch, totals_path, batch_id)
         batch.unpersist()
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            view_store.compact_totals(batch.sparkSession, totals_path)
 
     writer = raw_views.writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", f"{root}/_checkpoints/{name}"
     )
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def second_counts(valid: DataFrame, size_s: int, lateness_s: int) -> DataFrame:
@@ -121,13 +122,9 @@ def second_counts(valid: DataFrame, size_s: int, lateness_s: int) -> DataFrame:
     return agg.select("_id", F.unix_seconds(F.col("w.start")).alias("sec"), "last_seq", "title", "max_ts", *CATEGORIES)
 
 
-def _clock_before(spark: SparkSession, clock_path: str, batch_id: int):
-    """Latest event time seen by the batches before ``batch_id``, or None."""
-    fs, log = store._fs(spark, f"{clock_path}/log")
-    if not fs.exists(log):
-        return None
-    rows = spark.read.parquet(f"{clock_path}/log").where(F.col("batch_id") < F.lit(batch_id))
-    return rows.agg(F.max("max_ts")).first()[0]
+def _clock_before(spark: SparkSession, clock_path: str, batch_id: int) -> int | None:
+    """Latest event time, in microseconds, seen by the batches before ``batch_id``."""
+    return store.read_rows(spark, clock_path, "max_us BIGINT", before=batch_id).agg(F.max("max_us")).first()[0]
 
 
 def first_open_start(clock_us: int, size_s: int, lateness_s: int) -> int:
@@ -141,58 +138,24 @@ def first_open_start(clock_us: int, size_s: int, lateness_s: int) -> int:
 def update_windows(batch: DataFrame, batch_id: int, path: str, size_s: int, lateness_s: int) -> None:
     """Merge one micro-batch of changed per-second totals into the window table.
 
-    The changed seconds are logged first and read back, so the rest of the
-    batch works from a written table. Only windows holding a changed second
-    and still open are recomputed, from the newest logged totals of each
-    second they hold. As in Spark's own stateful operators, a window is
-    closed to late rows once its end is at or before the watermark of the
-    previous batch: the latest event time of the batches before that one,
+    The changed seconds are stored first and read back, so the rest of the
+    batch works from a written table. As in Spark's own stateful operators, a
+    window is closed to late rows once its end is at or before the watermark of
+    the previous batch: the latest event time of the batches before that one,
     minus the lateness.
     """
     spark = batch.sparkSession
-    seconds_path, clock_path = f"{path}_seconds", f"{path}_clock"
-    # Partitioned by UTC day number, the same under any session time zone.
-    day = F.floor(F.col("sec") / F.lit(86_400)).cast("bigint")
-    store.append_changes(batch.withColumn("sec_day", day), seconds_path, batch_id, ["sec_day"])
-    counts = ", ".join(f"{c} BIGINT" for c in CATEGORIES)
-    logged = spark.read.schema(
-        f"_id BIGINT, sec BIGINT, last_seq BIGINT, title STRING, max_ts TIMESTAMP, {counts}, sec_day BIGINT, batch_id BIGINT"
-    ).parquet(f"{seconds_path}/log")
-    mine = logged.where(F.col("batch_id") == F.lit(batch_id))
-    bounds = mine.agg(F.max("max_ts"), F.min("sec"), F.max("sec")).first()
-    if bounds[0] is None:
-        return
-    clock = _clock_before(spark, clock_path, batch_id)
-    newest = bounds[0] if clock is None else max(clock, bounds[0])
-    spark.createDataFrame([(newest,)], "max_ts TIMESTAMP").coalesce(1).write.mode("overwrite").parquet(
-        f"{clock_path}/log/batch_id={batch_id}"
-    )
+    seconds_path, clock_path = f"{path}/seconds", f"{path}/clock"
+    store.write_changes(batch.withColumn("sec_day", view_store.day_of(F.col("sec"))), seconds_path, batch_id, ["sec_day"])
+    stored = store.read_rows(spark, seconds_path, SECONDS_SCHEMA, before=batch_id + 1)
+    newest = stored.where(F.col("batch_id") == F.lit(batch_id)).agg(F.max(F.unix_micros("max_ts")).alias("max_us"))
+    store.write_changes(newest, clock_path, batch_id)
     # Spark drops late rows by the watermark the previous batch ran with,
     # which it took from the clock of the batches before that one.
     late_clock = _clock_before(spark, clock_path, batch_id - 1)
-    lo = None
-    if late_clock is not None:
-        clock_us = spark.createDataFrame([(late_clock,)], "t TIMESTAMP").select(F.unix_micros("t")).first()[0]
-        lo = first_open_start(clock_us, size_s, lateness_s)
-    # Seconds that share a window with a changed second, per changed movie.
-    ranges = mine.groupBy("_id").agg(
-        (F.min("sec") - F.lit(size_s - 1)).alias("_from"), (F.max("sec") + F.lit(size_s - 1)).alias("_to")
-    )
-    first_day = (bounds[1] - size_s + 1) // 86_400
-    last_day = (bounds[2] + size_s - 1) // 86_400
-    near = (
-        logged.where(F.col("sec_day").between(first_day, last_day) & (F.col("batch_id") <= F.lit(batch_id)))
-        .join(ranges, "_id")
-        .where(F.col("sec").between(F.col("_from"), F.col("_to")))
-        .drop("_from", "_to", "sec_day")
-    )
-    seconds = store.read_latest_rows(near, ["_id", "sec"])
-    touched = mine.select("_id", "sec", F.lit(1).alias("_touched"))
-    marked = seconds.join(touched, ["_id", "sec"], "left").fillna(0, ["_touched"])
-    windows = sweep_seconds(marked, size_s, 1, lo=lo, touched="_touched")
-    store.append_changes(
-        windows.withColumn("window_date", F.to_date("window_start")), path, batch_id, ["window_date"]
-    )
+    lo = None if late_clock is None else first_open_start(late_clock, size_s, lateness_s)
+    windows = view_store.changed_windows(spark, seconds_path, batch_id, size_s, lo)
+    store.write_changes(windows, path, batch_id, WINDOW_PARTITIONS)
 
 
 def run_view_windows(
@@ -202,8 +165,8 @@ def run_view_windows(
     lateness_s: int,
     name: str | None = None,
     trigger: dict | None = None,
-) -> str:
-    """Keep the windowed table of one size; returns its path."""
+) -> StreamingQuery:
+    """Keep the windowed table of one size under ``<root>/<name>``."""
     name = name or f"window_store_{size_s}s"
     path = f"{root}/{name}"
     valid = decode.valid_views(raw_views, columns=["seq", "ts", "_id", "title", "view_category"], dedupe=False)
@@ -217,20 +180,17 @@ def run_view_windows(
         .foreachBatch(per_batch)
         .option("checkpointLocation", f"{root}/_checkpoints/{name}")
     )
-    _run(writer, trigger)
-    return path
+    return _run(writer, trigger)
 
 
-def read_windows(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest logged row per (movie, window start), or None before the first batch."""
-    latest = store.read_latest(spark, path, WINDOW_KEYS)
-    return None if latest is None else latest.drop("window_date")
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The stored row per movie and window start; no rows before the first batch."""
+    return view_store.read_windows(spark, path).drop("window_size_s", "window_date")
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
-    """One row per rejected (topic, seq) from the logged quarantine, or None."""
-    latest = store.read_latest(spark, f"{root}/quarantine", QUARANTINE_KEYS, QUARANTINE_LOG)
-    return None if latest is None else latest.select("topic", "seq", "value", "reason")
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """One row per rejected (topic, seq) of a stored quarantine."""
+    return store.read_current(spark, path, QUARANTINE_SCHEMA, QUARANTINE_KEYS)
 
 
 def stream_view_stores(
@@ -257,10 +217,13 @@ def stream_view_totals(spark: SparkSession, landing_dir: str, store_root: str |
 
 
 def stream_count_updates(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
-    """Every emitted update: batch_id and the movie's new all-time counts."""
+    """Every emitted update: batch_id and the movie's new all-time counts.
+
+    Updates older than the table's last compaction are no longer listed."""
     root = _live_root(spark, landing_dir, store_root)
     run_view_totals(_source(spark, landing_dir, VIEW_RECORDS, None), root)
-    return spark.read.parquet(f"{root}/view_totals_updates/log")
+    rows = store.read_rows(spark, f"{root}/view_totals", view_store.STORED_TOTALS_SCHEMA)
+    return rows.where(F.col("batch_id").isNotNull()).select(*view_store.TOTALS_COLUMNS, "batch_id")
 
 
 def stream_hopping_views_1m(
@@ -268,8 +231,8 @@ def stream_hopping_views_1m(
 ) -> DataFrame:
     """Run the 60 s window store over the views stream; returns the stored windows."""
     root = _live_root(spark, landing_dir, store_root)
-    path = run_view_windows(_source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s)
-    return read_windows(spark, path)
+    run_view_windows(_source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s)
+    return read_windows(spark, f"{root}/window_store_{SHORT_WINDOW_S}s")
 
 
 def stream_hopping_views_5m(
@@ -277,8 +240,8 @@ def stream_hopping_views_5m(
 ) -> DataFrame:
     """Run the 300 s window store over the views stream; returns the stored windows."""
     root = _live_root(spark, landing_dir, store_root)
-    path = run_view_windows(_source(spark, landing_dir, VIEW_RECORDS, None), root, LONG_WINDOW_S, lateness_s)
-    return read_windows(spark, path)
+    run_view_windows(_source(spark, landing_dir, VIEW_RECORDS, None), root, LONG_WINDOW_S, lateness_s)
+    return read_windows(spark, f"{root}/window_store_{LONG_WINDOW_S}s")
 
 
 def stream_late_views(
@@ -286,42 +249,43 @@ def stream_late_views(
 ) -> DataFrame:
     """60 s windows with a short lateness: late views amend open windows only."""
     root = _live_root(spark, landing_dir, store_root)
-    path = run_view_windows(
-        _source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s, name=f"late_window_store_{lateness_s}s"
-    )
-    return read_windows(spark, path)
+    name = f"late_window_store_{lateness_s}s"
+    run_view_windows(_source(spark, landing_dir, VIEW_RECORDS, None), root, SHORT_WINDOW_S, lateness_s, name)
+    return read_windows(spark, f"{root}/{name}")
 
 
 # --- validation ------------------------------------------------------------------
 
 
-def run_validation(raw: DataFrame, topic: str, root: str, strict: bool = False, trigger: dict | None = None) -> None:
+def run_validation(
+    raw: DataFrame, topic: str, root: str, strict: bool = False, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Log the topic's rejects to the quarantine and pass valid typed rows on
     to ``<store>/typed_<topic>`` (file sink, exactly once)."""
     decoded = decode.decode_views(raw) if topic == VIEWS_TOPIC else decode.decode_likes(raw)
     if strict:
         decoded = decode.strict(decoded, topic)
-    quarantine_path = f"{root}/quarantine"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rejects = batch.where(F.col("reason").isNotNull()).select(
             F.lit(topic).alias("topic"), "seq", "value", "reason"
         ).dropDuplicates(["seq"])
-        store.append_changes(rejects, f"{quarantine_path}_{topic}", batch_id, ["topic"])
+        store.write_changes(rejects, f"{root}/quarantine_{topic}", batch_id)
 
-    _run(
+    quarantine = _run(
         decoded.writeStream.foreachBatch(per_batch).option(
             "checkpointLocation", f"{root}/_checkpoints/quarantine_{topic}"
         ),
         trigger,
     )
-    typed = decoded.where(F.col("reason").isNull()).drop("value", "reason")
-    _run(
-        typed.writeStream.format("parquet")
+    valid = decoded.where(F.col("reason").isNull()).drop("value", "reason")
+    typed = _run(
+        valid.writeStream.format("parquet")
         .option("path", f"{root}/typed_{topic}")
         .option("checkpointLocation", f"{root}/_checkpoints/typed_{topic}"),
         trigger,
     )
+    return [quarantine, typed]
 
 
 def read_typed(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -337,14 +301,8 @@ def stream_validate_records(
     root = _live_root(spark, landing_dir, store_root)
     run_validation(_source(spark, landing_dir, VIEW_RECORDS, None), VIEWS_TOPIC, root, strict)
     run_validation(_source(spark, landing_dir, LIKE_RECORDS, None), LIKES_TOPIC, root, strict)
-    parts = []
-    for topic in (VIEWS_TOPIC, LIKES_TOPIC):
-        latest = store.read_latest(spark, f"{root}/quarantine_{topic}", QUARANTINE_KEYS, QUARANTINE_LOG)
-        if latest is not None:
-            parts.append(latest.select("topic", "seq", "value", "reason"))
-    if not parts:
-        return spark.createDataFrame([], "topic STRING, seq BIGINT, value STRING, reason STRING")
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    views, likes = (read_quarantine(spark, f"{root}/quarantine_{topic}") for topic in (VIEWS_TOPIC, LIKES_TOPIC))
+    return views.unionByName(likes)
 
 
 # --- ratings ----------------------------------------------------------------------
@@ -390,22 +348,24 @@ def stream_pairs(raw_views: DataFrame, raw_likes: DataFrame, lateness_s: int, ba
     return joined.select("view_seq", "like_seq", F.col("v_key").alias("key"), "_id", "title", "view_category", "score")
 
 
-def run_pairs(raw_views: DataFrame, raw_likes: DataFrame, root: str, lateness_s: int, trigger: dict | None = None) -> str:
-    """Append streaming view-like pairs to the pair table; returns its path."""
-    path = f"{root}/bucketed_pairs"
+def run_pairs(
+    raw_views: DataFrame, raw_likes: DataFrame, root: str, lateness_s: int, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append streaming view-like pairs to the pair table."""
     pairs = stream_pairs(raw_views, raw_likes, lateness_s)
-    _run(
+    return _run(
         pairs.writeStream.format("parquet")
-        .option("path", path)
+        .option("path", f"{root}/bucketed_pairs")
         .option("checkpointLocation", f"{root}/_checkpoints/bucketed_pairs"),
         trigger,
     )
-    return path
 
 
-def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> str:
+def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep score sums per movie from the pair table, read as a stream."""
     path = f"{root}/pair_scores"
+    fs, pair_table = store.file_system(spark, f"{root}/bucketed_pairs")
+    fs.mkdirs(pair_table)  # the stream may start before the first pair
     pairs = spark.readStream.schema(
         "view_seq BIGINT, like_seq BIGINT, key STRING, _id BIGINT, title STRING, view_category STRING, score DOUBLE"
     ).parquet(f"{root}/bucketed_pairs")
@@ -413,23 +373,21 @@ def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> s
     scores = sums.withColumn("mean_score", F.col("score_sum") / F.col("pair_count"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append_changes(batch, path, batch_id)
+        store.write_changes(batch, path, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            store.compact(spark, path, SCORE_SCHEMA, ["_id"])
 
-    _run(
+    return _run(
         scores.writeStream.outputMode("update")
         .foreachBatch(per_batch)
         .option("checkpointLocation", f"{root}/_checkpoints/pair_scores"),
         trigger,
     )
-    return path
 
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
     """The stored score sums per movie, with the mean."""
-    latest = store.read_latest(spark, f"{root}/pair_scores", ["_id"])
-    if latest is None:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    return latest.select("_id", "score_sum", "pair_count", "mean_score")
+    return store.read_current(spark, f"{root}/pair_scores", SCORE_SCHEMA, ["_id"])
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -476,42 +434,84 @@ def stream_mean_score(spark: SparkSession, landing_dir: str, store_root: str | N
     return read_scores(spark, root)
 
 
-# --- leaderboards ---------------------------------------------------------------------
+# --- leaderboards and the whole application --------------------------------------------
+
+
+def refresh_boards(spark: SparkSession, root: str) -> DataFrame:
+    """Rank the full current tables and replace the stored boards at once."""
+    boards = leaderboards.boards(read_scores(spark, root), read_totals(spark, f"{root}/view_totals"))
+    return store.replace(leaderboards.feed(boards), f"{root}/leaderboards")
+
+
+def run_leaderboards(spark: SparkSession, root: str, every_s: int = REFRESH_S) -> StreamingQuery:
+    """Refresh the stored boards every ``every_s`` seconds, whether views, likes or nothing came in."""
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    writer = clock.writeStream.foreachBatch(lambda _batch, _id: refresh_boards(spark, root) and None)
+    return writer.trigger(processingTime=f"{every_s} seconds").start()
 
 
-def run_leaderboards(
-    spark: SparkSession, ticks: DataFrame, root: str, trigger: dict | None = None
-) -> None:
-    """On every trigger, rank the full current tables and replace the stored boards.
+def start_boards(
+    spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None, every_s: int = REFRESH_S
+) -> list[StreamingQuery]:
+    """Start totals, pairs, scores and boards together; each runs until it is stopped."""
+    trigger = {"processingTime": f"{every_s} seconds"}
+    views, likes = (_source(spark, landing_dir, t, files_per_batch) for t in (VIEW_RECORDS, LIKE_RECORDS))
+    return [
+        run_view_totals(views, root, trigger=trigger),
+        run_pairs(views, likes, root, LATENESS_1M_S, trigger),
+        run_scores(spark, root, trigger),
+        run_leaderboards(spark, root, every_s),
+    ]
 
-    ``ticks`` is any stream whose batches mark refreshes (the views topic by
-    default); the batch content is not used, only its arrival."""
-    boards_path = f"{root}/leaderboards"
 
-    def per_batch(_batch: DataFrame, _batch_id: int) -> None:
-        totals = read_totals(spark, f"{root}/view_totals")
-        if totals is None:
-            return
-        all_boards = leaderboards.boards(read_scores(spark, root), totals)
-        store.replace(leaderboards.feed(all_boards), boards_path)
+def start_application(
+    spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None, every_s: int = REFRESH_S
+) -> list[StreamingQuery]:
+    """Start every store of both topics and the boards together."""
+    trigger = {"processingTime": f"{every_s} seconds"}
+    views, likes = (_source(spark, landing_dir, t, files_per_batch) for t in (VIEW_RECORDS, LIKE_RECORDS))
+    return [
+        *run_validation(views, VIEWS_TOPIC, root, trigger=trigger),
+        *run_validation(likes, LIKES_TOPIC, root, trigger=trigger),
+        run_view_windows(views, root, SHORT_WINDOW_S, LATENESS_1M_S, trigger=trigger),
+        run_view_windows(views, root, LONG_WINDOW_S, LATENESS_5M_S, trigger=trigger),
+        *start_boards(spark, landing_dir, root, files_per_batch, every_s),
+    ]
 
-    writer = ticks.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/_checkpoints/leaderboards")
-    _run(writer, trigger)
+
+def finish(spark: SparkSession, root: str, running: list[StreamingQuery]) -> DataFrame:
+    """Let running stores take in all that has landed, stop them, and rank a last time.
+
+    The last query is the boards' clock, which never runs out. The order matters:
+    the scores read what the pairs wrote."""
+    *stores, _clock = running
+    try:
+        for query in stores:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    return refresh_boards(spark, root)
 
 
 def stream_leaderboards(
-    spark: SparkSession, landing_dir: str, store_root: str | None = None, trigger: dict | None = None
+    spark: SparkSession, landing_dir: str, store_root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the running tables and refresh the boards from them.
+    """Run the running tables and their boards over all that has landed; returns the boards.
 
-    In production pass ``trigger={"processingTime": "5 seconds"}``; by default
-    the available data is processed once and the boards are refreshed."""
+    A service calls ``start_boards`` and leaves it running."""
     root = _live_root(spark, landing_dir, store_root)
-    run_view_totals(_source(spark, landing_dir, VIEW_RECORDS, None), root)
-    run_pairs(
-        _source(spark, landing_dir, VIEW_RECORDS, None), _source(spark, landing_dir, LIKE_RECORDS, None), root, LATENESS_1M_S
-    )
-    run_scores(spark, root)
-    run_leaderboards(spark, _source(spark, landing_dir, VIEW_RECORDS, None), root, trigger)
-    return store.read_current(spark, f"{root}/leaderboards")
+    return finish(spark, root, start_boards(spark, landing_dir, root, files_per_batch))
+
 
+def stream_application(
+    spark: SparkSession, landing_dir: str, store_root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Run the whole application over all that has landed; returns, per movie, its
+    title and counts and its score over pairs (0 pairs and no mean without any).
+
+    A service calls ``start_application`` and leaves it running."""
+    root = _live_root(spark, landing_dir, store_root)
+    finish(spark, root, start_application(spark, landing_dir, root, files_per_batch))
+    movies = read_totals(spark, f"{root}/view_totals").join(read_scores(spark, root), "_id", "left")
+    return movies.fillna(0, ["score_sum", "pair_count"])

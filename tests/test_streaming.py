@@ -27,11 +27,15 @@ def _split_landing(spark, source: str, parts: int = 3) -> str:
 def test_view_totals_stream_equals_batch_across_restarts(spark, sf0001):
     landing = _split_landing(spark, sf0001)
     root = tempfile.mkdtemp(prefix="marquee-live-")
-    # First run: one file, then stop; the restart picks up the rest.
-    stores.run_view_totals(landed.stream_landed(spark, landing, "view_records", max_files_per_trigger=1), root,
-                           trigger={"availableNow": True})
-    stores.run_view_totals(landed.stream_landed(spark, landing, "view_records", max_files_per_trigger=1), root,
-                           trigger={"availableNow": True})
+    source = f"{landing}/view_records.parquet"
+    early = tempfile.mkdtemp(prefix="marquee-landing-")
+    # One part has landed when the first run stops; the restart picks up the others.
+    for parts in ((2,), (0, 1)):
+        for i in parts:
+            spark.read.parquet(f"{source}/part={i}").write.parquet(f"{early}/view_records.parquet/part={i}")
+        stores.run_view_totals(landed.stream_landed(spark, early, "view_records", max_files_per_trigger=1), root)
+        seen = stores.read_totals(spark, f"{root}/view_totals").groupBy().sum("view_count").first()[0]
+        assert seen == jobs.view_totals(spark, early).groupBy().sum("view_count").first()[0]
     got = stores.read_totals(spark, f"{root}/view_totals")
     expected = jobs.view_totals(spark, sf0001)
     assert_same_rows(got.toPandas(), expected.toPandas())
@@ -49,8 +53,8 @@ def test_window_and_pair_streams_equal_batch(spark, sf0001):
     def src(table):
         return landed.stream_landed(spark, landing, table, max_files_per_trigger=1)
 
-    path = stores.run_view_windows(src("view_records"), root, 60, 10**7)
-    got = stores.read_windows(spark, path).select(*jobs.windows.WINDOW_COLUMNS)
+    stores.run_view_windows(src("view_records"), root, 60, 10**7)
+    got = stores.read_windows(spark, f"{root}/window_store_60s").select(*jobs.windows.WINDOW_COLUMNS)
     assert_same_rows(got.toPandas(), jobs.hopping_views_1m(spark, sf0001).toPandas())
     stores.run_pairs(src("view_records"), src("like_records"), root, 10**7)
     stores.run_scores(spark, root)
@@ -108,14 +112,16 @@ def test_late_views_amend_open_windows_only(spark):
 
     root = tempfile.mkdtemp(prefix="marquee-live-")
     src = landed.stream_landed(spark, landing, "view_records", max_files_per_trigger=1)
-    path = stores.run_view_windows(src, root, size, lateness)
+    stores.run_view_windows(src, root, size, lateness)
+    path = f"{root}/window_store_{size}s"
     got = stores.read_windows(spark, path).select(*jobs.windows.WINDOW_COLUMNS)
 
     # Brute force: replays count once; a view counts in each of its windows
     # whose end is after the watermark Spark applies to late rows in its
     # batch, the clock of the batches before the previous one minus the
     # lateness (milliseconds).
-    ids = sorted(r[0] for r in spark.read.parquet(f"{path}_clock/log").select("batch_id").distinct().collect())
+    clock = store.read_rows(spark, f"{path}/clock", "max_us BIGINT").where("max_us IS NOT NULL")
+    ids = sorted(r["batch_id"] for r in clock.collect())
     assert len(ids) == len(batches)
     cats = ("start_only", "half", "full")
     cells, seen = {}, set()
