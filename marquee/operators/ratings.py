@@ -105,6 +105,39 @@ def mean_score(pairs: DataFrame) -> DataFrame:
     )
 
 
+def credited_views(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S) -> DataFrame:
+    """Per like with a pair, the one view nearest in time: like_seq, view_seq, _id,
+    view_category, score and gap_us, the like's time minus the view's.
+
+    Of equally near views the earlier one is taken, then the lower seq. That view is
+    the last one up to the like or the first one after it, so both are carried along
+    each key's timeline instead of comparing a like with every view around it. The
+    timeline restarts in every time bucket: a popular key is spread over many tasks."""
+    band_us = int(round(band_s * 1_000_000))
+    at, bucket = F.unix_micros("ts"), lambda t: F.floor(t / F.lit(2 * band_us))
+    # Of views at one instant only the lowest seq can be credited.
+    first = F.min(F.struct("seq", "_id", "view_category")).alias("view")
+    seen = views.where(F.col("key").isNotNull()).groupBy("key", at.alias("at")).agg(first)
+    seen = seen.select("key", bucket(F.col("at")).alias("b"), "at", F.struct("at", "view.*").alias("view"))
+    buckets = F.array_distinct(F.array(bucket(at - band_us), bucket(at + band_us)))
+    given = likes.where(F.col("key").isNotNull()).select(
+        "key", F.explode(buckets).alias("b"), at.alias("at"), F.struct("seq", "score").alias("like")
+    )
+    line = seen.unionByName(given, allowMissingColumns=True)
+    onward, back = (Window.partitionBy("key", "b").orderBy(o) for o in (F.col("at").asc(), F.col("at").desc()))
+    before = F.last("view", ignorenulls=True).over(onward.rangeBetween(Window.unboundedPreceding, 0))
+    after = F.last("view", ignorenulls=True).over(back.rangeBetween(Window.unboundedPreceding, -1))
+    offers = line.select("at", "like", F.array(before, after).alias("views")).where(F.col("like").isNotNull())
+    offers = offers.select("at", "like", F.explode("views").alias("view"))
+    gap = F.col("at") - F.col("view.at")
+    near = offers.where(F.abs(gap) <= F.lit(band_us)).select(
+        F.col("like.seq").alias("like_seq"),
+        F.struct(F.abs(gap).alias("distance"), "view.*", "like.score", gap.alias("gap_us")).alias("c"),
+    )
+    best = near.groupBy("like_seq").agg(F.min("c").alias("c"))
+    return best.select("like_seq", F.col("c.seq").alias("view_seq"), "c._id", "c.view_category", "c.score", "c.gap_us")
+
+
 def multi_match_likes(pairs: DataFrame) -> DataFrame:
     """Likes that pair with two or more views: pairs and distinct view movies."""
     return (
@@ -188,3 +221,16 @@ SELECT l.seq, l.key, l.ts, l._id, l.score,
 FROM valid_likes l
 WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.like_seq = l.seq)
 """
+
+ATTRIBUTE_LIKES_SQL = f"""
+WITH {CHECKED_TOPICS_CTE}, {PAIRS_CTE},
+ranked AS (
+    SELECT p.like_seq, p.view_seq, p._id, p.view_category, p.score,
+        epoch_us(l.ts) - epoch_us(v.ts) AS gap_us,
+        row_number() OVER (PARTITION BY p.like_seq ORDER BY abs(epoch_us(l.ts) - epoch_us(v.ts)), v.ts, p.view_seq) AS r
+    FROM pairs p
+    JOIN (SELECT DISTINCT seq, ts FROM view_records) v ON v.seq = p.view_seq
+    JOIN (SELECT DISTINCT seq, ts FROM like_records) l ON l.seq = p.like_seq
+)
+SELECT like_seq, view_seq, _id, view_category, score, gap_us FROM ranked WHERE r = 1
+"""

@@ -39,7 +39,7 @@ def backfill_view_stores(spark: SparkSession, landing_dir: str, store_root: str
     v = v.checkpoint()
     store.replace(view_store.window_rows(v), f"{root}/view_windows", view_store.WINDOW_PARTITIONS)
     # Later merges leave out what this version holds.
-    seen.save(raw, f"{root}/view_totals/seen", store.next_version(spark, f"{root}/view_totals"))
+    seen.save(v, f"{root}/view_totals/seen", store.next_version(spark, f"{root}/view_totals"))
     store.replace(view_store.totals_delta(v), f"{root}/view_totals")
     return read_totals(spark, f"{root}/view_totals")
 
@@ -184,19 +184,25 @@ def merge_mean_scores(
 
     New records pair with each other and with old ones; old records are read
     only within the band around the new records' time range, which the scan
-    prunes by ``ts``. Only movies with new pairs are written, and merging again
-    changes nothing. ``arrived``, conditions on view and like records, leaves
-    out those that have not arrived yet."""
-    version = store.next_version(spark, table_path)
-    seen_views, seen_likes = f"{table_path}/seen_views", f"{table_path}/seen_likes"
+    prunes by ``ts``. Merging again changes nothing. ``arrived``, conditions on
+    view and like records, leaves out those that have not arrived yet."""
     v_all = jobs.load_views(spark, landing_dir, columns=["seq", "key", "ts", "_id"])
     l_all = jobs.load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
     if arrived is not None:
         v_all, l_all = v_all.where(arrived[0]), l_all.where(arrived[1])
+    upsert_mean_scores(v_all, l_all, table_path, band_s)
+    return read_mean_scores(spark, table_path)
+
+
+def upsert_mean_scores(v_all: DataFrame, l_all: DataFrame, table_path: str, band_s: float = JOIN_BAND_S) -> None:
+    """Add the uncounted pairs of valid views and likes; writes only movies that have some."""
+    spark = v_all.sparkSession
+    version = store.next_version(spark, table_path)
+    seen_views, seen_likes = f"{table_path}/seen_views", f"{table_path}/seen_likes"
     new_v, new_l = seen.unseen(v_all, seen_views, version), seen.unseen(l_all, seen_likes, version)
     bounds = new_v.select("ts").unionByName(new_l.select("ts")).agg(F.min("ts"), F.max("ts")).first()
     if bounds[0] is None:
-        return read_mean_scores(spark, table_path)
+        return
     band = timedelta(seconds=band_s)
     near = F.col("ts").between(F.lit(bounds[0] - band), F.lit(bounds[1] + band))
     old_v = seen.already_seen(v_all.where(near), seen_views, version)
@@ -208,7 +214,6 @@ def merge_mean_scores(
     seen.save(new_v, seen_views, version)
     seen.save(new_l, seen_likes, version)
     store.write_changes(merged, table_path, version)
-    return read_mean_scores(spark, table_path)
 
 
 def seed_mean_scores(

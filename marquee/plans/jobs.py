@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.ids import movie_id_from_text, parse_movie_id
 from marquee.functions.timeutil import to_utc
 from marquee.operators import leaderboards, ratings, reports, sketches, views, windows
-from marquee.operators.sql_common import CHECKED_TOPICS_CTE
+from marquee.operators.sql_common import CHECKED_TOPICS_CTE, FLAGGED_VIEWS_CTE, PAIRS_CTE
 from marquee.schemas import (
     BOARD_SIZE,
+    CATEGORIES,
     DEFAULT_AS_OF,
     HORIZONS,
     JOIN_BAND_S,
@@ -127,7 +128,7 @@ def quarantine_report(spark: SparkSession, landing_dir: str) -> DataFrame:
         per_reason(decode.decode_likes(landed.read_like_records(spark, landing_dir)), LIKES_TOPIC)
     )
     # ``both`` holds at most five rows per topic, so this window is tiny.
-    total = F.sum("n").over(_by_topic())
+    total = F.sum("n").over(Window.partitionBy("topic"))
     return (
         both.withColumn("total", total)
         .where(F.col("reason").isNotNull())
@@ -135,12 +136,6 @@ def quarantine_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _by_topic():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("topic")
-
-
 # --- view aggregates -------------------------------------------------------------
 
 
@@ -375,6 +370,46 @@ def approx_score_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ratings.score_quantiles(load_pairs(spark, landing_dir))
 
 
+def attribute_likes(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Each like with a pair, credited to the view nearest in time, so that it counts once.
+
+    Also stores ``credited_scores``: likes and mean score per movie over these rows."""
+    root = store.job_root(spark, landing_dir, store_root)
+    v = load_views(spark, landing_dir, columns=["seq", "key", "ts", "_id", "view_category"])
+    lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
+    credited = store.replace(ratings.credited_views(v, lk), f"{root}/credited_likes")
+    per_movie = credited.groupBy("_id").agg(F.count(F.lit(1)).alias("likes"), F.avg("score").alias("mean_score"))
+    store.replace(per_movie, f"{root}/credited_scores")
+    return credited
+
+
+def build_movie_history(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
+    """Views and paired scores per movie and UTC hour, with totals to date: what is
+    kept once topics and window stores have expired. Stored by date as ``movie_history``."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(3600)) * F.lit(3600))
+    v = load_views(spark, landing_dir).withColumn("hour_start", hour)
+    lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
+    counts = views.with_view_count(views.latest_title_and_counts(v, "_id", "hour_start"))
+    scores = ratings.near_scores(v, lk, by=("_id", "hour_start")).drop("mean_score")
+    hours = counts.join(scores, ["_id", "hour_start"], "left").fillna(0, ["pair_count", "score_sum"])
+    # One row per hour: a movie's whole history is a short partition.
+    so_far = Window.partitionBy("_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pairs = F.sum("pair_count").over(so_far)
+    history = hours.select(
+        "_id",
+        "hour_start",
+        "title",
+        "view_count",
+        *CATEGORIES,
+        "pair_count",
+        "score_sum",
+        F.sum("view_count").over(so_far).alias("views_to_date"),
+        F.when(pairs > 0, F.sum("score_sum").over(so_far) / pairs).alias("mean_to_date"),
+    )
+    path = f"{store.job_root(spark, landing_dir, store_root)}/movie_history"
+    return store.replace(history.withColumn("date", F.to_date("hour_start")), path, ["date"]).drop("date")
+
+
 # --- leaderboards ----------------------------------------------------------------------
 
 
@@ -464,3 +499,19 @@ FROM records r JOIN totals t USING (topic)
 WHERE r.reason IS NOT NULL
 GROUP BY r.topic, r.reason
 """
+
+BUILD_MOVIE_HISTORY_SQL = f"""
+WITH {CHECKED_TOPICS_CTE}, {FLAGGED_VIEWS_CTE}, {PAIRS_CTE},
+per_view AS (SELECT view_seq, COUNT(*) AS n, SUM(score) AS s FROM pairs GROUP BY view_seq),
+hours AS (
+    SELECT _id, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour_start, arg_max(title, seq) AS title,
+        SUM(f_start_only + f_half + f_full)::BIGINT AS view_count, SUM(f_start_only)::BIGINT AS start_only,
+        SUM(f_half)::BIGINT AS half, SUM(f_full)::BIGINT AS "full",
+        COALESCE(SUM(n), 0)::BIGINT AS pair_count, COALESCE(SUM(s), 0) AS score_sum
+    FROM flagged LEFT JOIN per_view ON view_seq = seq
+    GROUP BY ALL
+)
+SELECT *, (SUM(view_count) OVER so_far)::BIGINT AS views_to_date,
+    SUM(score_sum) OVER so_far / NULLIF(SUM(pair_count) OVER so_far, 0) AS mean_to_date
+FROM hours WINDOW so_far AS (PARTITION BY _id ORDER BY hour_start)
+"""

@@ -6,7 +6,8 @@ add up and the title of the highest ``seq`` wins. The window tables rest on a
 table of totals per movie and second, kept the same way: a batch recomputes just
 the windows that hold a second it changed. Along with each version a store saves
 which records it added (``plans.seen``), so a replay in a later batch never
-counts twice and a record that arrives late or out of order still counts.
+counts twice and a record that arrives late or out of order still counts. Rejected
+records are not saved: they count once they arrive repaired.
 """
 
 from __future__ import annotations
@@ -61,9 +62,10 @@ def upsert_view_totals(raw_batch: DataFrame, table_path: str, version: int) -> N
     if store.is_committed(spark, table_path, version):
         return
     raw = seen.unseen(raw_batch, f"{table_path}/seen", before=version)
-    delta = totals_delta(decode.valid_views(raw, columns=["seq", "_id", "title", "view_category"]))
+    views = decode.valid_views(raw, columns=["seq", "_id", "title", "view_category"])
+    delta = totals_delta(views)
     stored = store.read_current(spark, table_path, STORED_TOTALS_SCHEMA, ["_id"], before=version)
-    seen.save(raw, f"{table_path}/seen", version)
+    seen.save(views, f"{table_path}/seen", version)
     store.write_changes(_added(delta, stored, ["_id"], ["view_count", *CATEGORIES]), table_path, version)
 
 
@@ -135,7 +137,7 @@ def upsert_windows(
     stored = store.newest(store.read_rows(spark, seconds_path, SECONDS_SCHEMA, before=version), keys)
     delta = per_second(views).withColumn("sec_day", day_of(F.col("sec")))
     store.write_changes(_added(delta, stored, keys, list(CATEGORIES)), seconds_path, version, ["sec_day"])
-    seen.save(raw, f"{table_path}/seen", version)
+    seen.save(views, f"{table_path}/seen", version)
     windows = reduce(DataFrame.unionByName, [changed_windows(spark, seconds_path, version, size) for size in sizes])
     store.write_changes(windows, table_path, version, WINDOW_PARTITIONS)
 
