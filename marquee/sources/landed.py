@@ -25,7 +25,9 @@ def table_path(landing_dir: str, table: str) -> str:
 
 
 def read_landed(spark: SparkSession, landing_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(landing_dir, table))
+    # A landing folder split into part folders would add their names as a column.
+    names = [field.split()[0] for field in schema.split(",")]
+    return spark.read.schema(schema).parquet(table_path(landing_dir, table)).select(*names)
 
 
 def read_view_records(spark: SparkSession, landing_dir: str) -> DataFrame:

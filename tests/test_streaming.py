@@ -149,3 +149,39 @@ def test_late_views_amend_open_windows_only(spark):
     ]
     exp = spark.createDataFrame(expected, got.schema)
     assert_same_rows(got.toPandas(), exp.toPandas())
+
+
+def test_boards_follow_new_likes_without_a_restart(spark):
+    from test_stored_tables import land, like, view
+
+    folder = tempfile.mkdtemp(prefix="marquee-landing-")
+    root = f"{folder}/live"
+    land(spark, folder, "view_records", 0, [view(1), view(2, movie=2)])
+    land(spark, folder, "like_records", 0, [like(1, 0, "1", 3.0)])
+    running = stores.start_boards(spark, folder, root, every_s=1)
+    try:
+        for query in running[:-1]:
+            query.processAllAvailable()
+        land(spark, folder, "like_records", 1, [like(2, 0, "2", 5.0)])
+        for query in running[:-1]:
+            query.processAllAvailable()
+        best = _board_after(spark, root, rows=2)
+    finally:
+        for query in running:
+            query.stop()
+    assert best == [("m2", 5.0), ("m1", 3.0)]
+
+
+def _board_after(spark, root: str, rows: int, seconds: int = 60):
+    """The stored best-score board once the boards' own clock has filled ``rows`` ranks."""
+    import time
+
+    board = []
+    for _ in range(seconds):
+        schema = "target STRING, rank INT, name STRING, value DOUBLE"
+        stored = store.read_current(spark, f"{root}/leaderboards", schema, ["target", "rank"])
+        board = stored.where("target = 'leaderboardBestScore'").orderBy("rank").select("name", "value").collect()
+        if len(board) == rows:
+            break
+        time.sleep(1)
+    return [tuple(r) for r in board]
