@@ -138,25 +138,54 @@ def credited_views(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND
     return best.select("like_seq", F.col("c.seq").alias("view_seq"), "c._id", "c.view_category", "c.score", "c.gap_us")
 
 
-def multi_match_likes(pairs: DataFrame) -> DataFrame:
-    """Likes that pair with two or more views: pairs and distinct view movies."""
+def near_view_counts(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S) -> DataFrame:
+    """Per like and movie with a view near it: like_seq, score, _id and ``views``, the
+    number of pairs that ``join_views_likes`` gives for the two, without building them.
+
+    Along the timeline of one key and movie, each view counts from the beginning of
+    its band to the end, and a like reads the running sum. The timeline restarts in
+    every time bucket, so a popular key is spread over many tasks."""
+    band_us = int(round(band_s * 1_000_000))
+    at, bucket = F.unix_micros("ts"), lambda t: F.floor(t / F.lit(2 * band_us))
+    begin, end = F.col("t") - band_us, F.col("t") + band_us
+    same_views = views.where(F.col("key").isNotNull()).groupBy("key", at.alias("t"), "_id").agg(F.count(F.lit(1)).alias("copies"))
+    placed = same_views.select("*", F.explode(F.array_distinct(F.array(bucket(begin), bucket(end)))).alias("b"))
+    # At equal times: beginnings, then likes, then ends.
+    changes = F.array(
+        F.struct(begin.alias("at"), F.lit(0).alias("turn"), F.col("copies").alias("change")),
+        F.struct(end.alias("at"), F.lit(2).alias("turn"), (-F.col("copies")).alias("change")),
+    )
+    steps = placed.select("key", "b", "_id", F.explode(changes).alias("e")).select("key", "b", "_id", "e.*")
+    # Summing the copies lets this use share the aggregate of the views above.
+    movies = placed.groupBy("key", "b", "_id").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0).drop("copies")
+    given = likes.where(F.col("key").isNotNull()).select(
+        "key", bucket(at).alias("b"), at.alias("at"), F.lit(1).alias("turn"), F.struct("seq", "score").alias("like")
+    )
+    line = steps.unionByName(given.join(movies, ["key", "b"]), allowMissingColumns=True)
+    so_far = Window.partitionBy("key", "b", "_id").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = line.select("like", "_id", F.sum("change").over(so_far).alias("views"))
+    return counted.where(F.col("like").isNotNull() & (F.col("views") > 0)).select(
+        F.col("like.seq").alias("like_seq"), "like.score", "_id", "views"
+    )
+
+
+def multi_match_likes(near: DataFrame) -> DataFrame:
+    """Likes that pair with two or more views: pairs and distinct view movies, from
+    ``near_view_counts``."""
     return (
-        pairs.groupBy("like_seq")
-        .agg(
-            F.first("score").alias("score"),
-            F.count(F.lit(1)).alias("pairs"),
-            F.countDistinct("_id").alias("movies"),
-        )
+        near.groupBy("like_seq")
+        .agg(F.first("score").alias("score"), F.sum("views").alias("pairs"), F.count(F.lit(1)).alias("movies"))
         .where(F.col("pairs") >= 2)
     )
 
 
-def unmatched_likes(views: DataFrame, likes: DataFrame, pairs: DataFrame) -> DataFrame:
+def unmatched_likes(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S) -> DataFrame:
     """Valid likes with no pair, with why: null_key, no_key_match or out_of_band."""
-    paired = pairs.select("like_seq").distinct()
-    lonely = likes.join(paired, likes["seq"] == paired["like_seq"], "left_anti")
+    paired = near_view_counts(views, likes, band_s).select(F.col("like_seq").alias("seq"))
+    lonely = likes.join(paired, "seq", "left_anti")
     view_keys = views.where(F.col("key").isNotNull()).select(F.col("key").alias("_vk")).distinct()
-    tagged = lonely.join(view_keys, lonely["key"] == view_keys["_vk"], "left")
+    # Likes without key look up their own number, whatever it finds, so that they do not gather in one task.
+    tagged = lonely.join(view_keys, F.coalesce("key", F.col("seq").cast("string")) == F.col("_vk"), "left")
     reason = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
         .when(F.col("_vk").isNull(), F.lit("no_key_match"))
@@ -165,20 +194,18 @@ def unmatched_likes(views: DataFrame, likes: DataFrame, pairs: DataFrame) -> Dat
     return tagged.select("seq", "key", "ts", "_id", "score", reason.alias("reason"))
 
 
-def score_quantiles(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per view movie: exact pair_count and approximate p50 and p90 of pair scores.
+def score_quantiles(near: DataFrame) -> DataFrame:
+    """Per view movie: pair_count, and the median and 90th percentile of its pairs'
+    scores, from ``near_view_counts``.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per movie, so a
-    movie with many pairs is summarised partially on every partition; each
-    returned value is one of the movie's scores, with rank error at most
-    ``1 / accuracy`` of its pair count.
-    """
-    q = F.percentile_approx("score", [0.5, 0.9], accuracy)
-    return (
-        pairs.groupBy("_id")
-        .agg(F.count(F.lit(1)).alias("pair_count"), q.alias("_q"))
-        .select("_id", "pair_count", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
-    )
+    Pairs are counted per movie and score first; each quantile is the lowest score
+    that this share of the movie's pairs does not exceed."""
+    counts = near.groupBy("_id", "score").agg(F.sum("views").alias("n"))
+    movie = Window.partitionBy("_id")
+    up_to = movie.orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select("_id", "score", "n", F.sum("n").over(up_to).alias("up_to"), F.sum("n").over(movie).alias("all"))
+    quantile = lambda q: F.min(F.when(F.col("up_to") >= F.col("all") * F.lit(q), F.col("score")))
+    return ranked.groupBy("_id").agg(F.sum("n").alias("pair_count"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
 
 
 # --- reference SQL -----------------------------------------------------------

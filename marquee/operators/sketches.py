@@ -15,8 +15,6 @@ broadcast when estimates are looked up per movie.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,8 +71,3 @@ def approx_top_views(views: DataFrame, k: int = 10, depth: int = DEFAULT_DEPTH,
     top = est.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.cast("int").alias("rank"), "_id", F.col("view_count_estimate").alias("views_estimate"))
-
-
-def error_bound(total: int, width: int = DEFAULT_WIDTH) -> float:
-    """The additive error of one estimate that holds with high probability."""
-    return math.e / width * total

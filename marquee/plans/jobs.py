@@ -62,6 +62,13 @@ def load_pairs(spark: SparkSession, landing_dir: str, band_s: float = JOIN_BAND_
     return ratings.join_views_likes(v, lk, band_s)
 
 
+def load_near_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many views of each movie lie near each like."""
+    v = load_views(spark, landing_dir, columns=["seq", "key", "ts", "_id"])
+    lk = load_likes(spark, landing_dir, columns=["seq", "key", "ts", "score"])
+    return ratings.near_view_counts(v, lk)
+
+
 def load_window_views(spark: SparkSession, landing_dir: str, start_from: datetime, start_to: datetime, size_s: int) -> DataFrame:
     """The views that windows starting in [from, to] can hold; the scan skips all others."""
     first, end = to_utc(start_from), to_utc(start_to) + timedelta(seconds=size_s)
@@ -355,19 +362,18 @@ def mean_score_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def multi_match_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Likes that pair with more than one view and so weigh more than once."""
-    return ratings.multi_match_likes(load_pairs(spark, landing_dir))
+    return ratings.multi_match_likes(load_near_views(spark, landing_dir))
 
 
 def unmatched_likes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Valid likes that pair with no view."""
-    v = load_views(spark, landing_dir)
-    lk = load_likes(spark, landing_dir)
-    return ratings.unmatched_likes(v, lk, ratings.join_views_likes(v, lk))
+    v = load_views(spark, landing_dir, columns=["seq", "key", "ts", "_id"])
+    return ratings.unmatched_likes(v, load_likes(spark, landing_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of paired scores per movie."""
-    return ratings.score_quantiles(load_pairs(spark, landing_dir))
+    """Median and 90th percentile of paired scores per movie."""
+    return ratings.score_quantiles(load_near_views(spark, landing_dir))
 
 
 def attribute_likes(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:

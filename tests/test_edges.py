@@ -66,10 +66,22 @@ def test_pairs_bounds_and_weights(typed):
     assert sorted((r["view_seq"], r["like_seq"]) for r in pairs.collect()) == [(0, 0), (1, 0), (1, 1), (2, 3), (7, 4)]
     got = _rows(ratings.mean_score(pairs), ["_id"])
     assert got == [(1, 9.0, 3, 3.0), (2, 3.0, 1, 3.0), (3, 4.5, 1, 4.5)]
-    lonely = {r["seq"]: r["reason"] for r in ratings.unmatched_likes(v, lk, pairs).collect()}
+    lonely = {r["seq"]: r["reason"] for r in ratings.unmatched_likes(v, lk).collect()}
     assert lonely == {2: "out_of_band", 5: "null_key"}
 
 
+def test_views_near_a_like_are_counted_as_pairs(spark):
+    """Bands that touch, overlap, end on the like and begin on it; repeated and shared times."""
+    views_at = [("1", 1, 0), ("1", 1, 10_000), ("1", 1, 10_000), ("1", 2, 9_999), ("1", 1, 15_000), ("1", 1, 15_001), ("2", 1, 10_000), (None, 1, 10_000)]
+    likes_at = [("1", 5_000), ("1", 10_000), ("1", 20_001), ("1", 20_002), ("2", 4_999), ("2", 15_000), (None, 10_000), ("3", 10_000)]
+    v = spark.createDataFrame([(i, k, at(t), m, "t", "full") for i, (k, m, t) in enumerate(views_at)], "seq long, key string, ts timestamp, _id long, title string, view_category string")
+    lk = spark.createDataFrame([(i, k, at(t), 1, i / 2) for i, (k, t) in enumerate(likes_at)], "seq long, key string, ts timestamp, _id long, score double")
+    expected = ratings.join_views_likes(v, lk).groupBy("like_seq", "score", "_id").count()
+    near = ratings.near_view_counts(v, lk)
+    assert _rows(near, ["like_seq", "_id"]) == _rows(expected, ["like_seq", "_id"])
+    assert _rows(near, ["like_seq", "_id"])[:2] == [(0, 0.0, 1, 3), (0, 0.0, 2, 1)]
+
+
 def test_boards_order_and_ties(typed):
     v, lk = typed
     scores = ratings.mean_score(ratings.join_views_likes(v, lk))

@@ -32,7 +32,9 @@ def test_score_quantiles_rank_error(spark, sf001):
     by_movie = {}
     for r in pairs:
         by_movie.setdefault(r["_id"], []).append(r["score"])
-    for r in jobs.approx_score_quantiles(spark, sf001).collect():
+    found = jobs.approx_score_quantiles(spark, sf001).collect()
+    assert {r["_id"] for r in found} == set(by_movie)
+    for r in found:
         scores = by_movie[r["_id"]]
         n = len(scores)
         assert r["pair_count"] == n
