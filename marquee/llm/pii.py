@@ -2,9 +2,9 @@
 
 Patterns propose spans of four kinds: e-mail addresses, IP addresses, payment
 card numbers and phone numbers. A span that meets its kind's full rule is
-personal data in any case. The looser candidates around these rules (a card
-number with a wrong check digit, a phone number without country code) are
-judged by weak supervision: three labelers look at a candidate's form, at known
+personal data in any case. The looser candidates around these rules (a card or
+phone number that the rule merges with the number after it, a card number with a
+wrong check digit, a phone number without country code) are judged by weak supervision: three labelers look at a candidate's form, at known
 number ranges and domains, and at the words around it, and each votes yes, no
 or abstains. Expectation maximisation over the votes on all documents estimates
 how reliable each labeler is, without any labelled text, and a logistic span
@@ -14,6 +14,7 @@ classifier is trained on the resulting probabilities.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A card number as printed, for where the rule's match runs on into a neighbouring number.
+_PRINTED_CARD = re.compile(r"(?<![0-9.-])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{13,19})(?![0-9-])")
 # North American style numbers without country code.
 _LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile("[^0-9]")
@@ -46,6 +49,8 @@ _CALLING_CODES = ("1", "7", "20", "27", "30", "31", "32", "33", "34", "39", "4",
 _FOR = re.compile(r"\b(?:e-?mail|contact|write|call|phone|tel|mobile|fax|ip|address|host|card|visa|pay|account)\b", re.I)
 _AGAINST = re.compile(r"\b(?:version|release|order|invoice|isbn|issn|doi|serial|section|id|ref|no|token|hash)\b", re.I)
 _CONTEXT = 30
+# How likely a span must be that does not meet its kind's full rule.
+LEAST_PROBABILITY = 0.9
 
 
 def luhn(digits: str) -> bool:
@@ -65,18 +70,38 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, done
 
 
+def _cards(text: str) -> Iterator[tuple[int, int, bool]]:
+    for m in _CARD.finditer(text):
+        if m.end() - m.start() < 13:
+            continue
+        digits = _NOT_DIGIT.sub("", m[0])
+        fits = 13 <= len(digits) <= 19
+        if fits and luhn(digits):
+            yield *m.span(), True
+        elif inside := [c.span() for c in _PRINTED_CARD.finditer(text, *m.span()) if luhn(_NOT_DIGIT.sub("", c[0]))]:
+            yield from ((a, b, False) for a, b in inside)
+        elif fits:
+            yield *m.span(), False
+
+
+def _phones(text: str, others: list[int]) -> Iterator[tuple[int, int, bool]]:
+    """``others``: where spans of other kinds start, in order; a number that is too long ends there."""
+    for m in _PHONE.finditer(text):
+        base, end = 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15, m.end()
+        if not base and (next_one := bisect_right(others, m.start())) < len(others):
+            end = min(end, others[next_one])
+        yield m.start(), m.start() + len(text[m.start() : end].rstrip(" ().-")), base
+
+
 def candidates(text: str) -> Iterator[tuple[int, int, int, bool]]:
     """``kind, start, end, base`` by kind, then place. ``base``: the full rule holds."""
     if "@" in text:
         yield from ((0, a, b, True) for a, b in _emails(text))
-    for m in _IP.finditer(text):
-        yield 1, *m.span(), all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))
-    for m in _CARD.finditer(text):
-        if m.end() - m.start() >= 13 and 13 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 19:
-            yield 2, *m.span(), luhn(digits)
-    phones = []
-    if "+" in text:
-        phones = [(*m.span(), 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15) for m in _PHONE.finditer(text)]
+    ips = [(*m.span(), all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))) for m in _IP.finditer(text)]
+    yield from ((1, *s) for s in ips)
+    cards = list(_cards(text))
+    yield from ((2, *s) for s in cards)
+    phones = list(_phones(text, sorted(s[0] for s in (*ips, *cards)))) if "+" in text else []
     taken = iter([*phones, (len(text), len(text), False)])
     start, end, base = next(taken)
     for m in _LOCAL_PHONE.finditer(text):
@@ -94,8 +119,9 @@ def votes(text: str, kind: int, start: int, end: int, base: bool) -> tuple[int,
     """What the form, gazetteer and context labelers say: 1 yes, -1 no, 0 nothing."""
     span = text[start:end]
     alone = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
-    form = (1 if alone else 0) if base else (0 if kind == 3 and alone else -1)
     digits = _NOT_DIGIT.sub("", span)
+    sound = base or kind == 2 and luhn(digits) or kind == 3 and span[0] == "+" and 9 <= len(digits) <= 15
+    form = (1 if alone else 0) if sound else (0 if kind == 3 and alone else -1)
     if kind == 0:
         listed = span.rpartition(".")[2].lower() in _TOP_DOMAINS
     elif kind == 1:
@@ -182,13 +208,13 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     """``docs`` with ``pii``: spans by kind, then start, in code points, end exclusive.
 
     Every span that meets its kind's full rule is there (``base``); others where
-    the classifier finds them likelier than not. Null and empty texts have no
+    the classifier gives them at least LEAST_PROBABILITY. Null and empty texts have no
     spans. Other columns are kept; one named ``pii`` is replaced."""
     docs = docs.drop("pii")
     names = [f"c{i}" for i in range(len(docs.columns))]
     at = names[docs.columns.index(text)]
     said = np.array([(k, a, b, c) for k in range(len(KINDS)) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    likely = {tuple(s) for s, p in zip(said.tolist(), model.probability(said[:, 0], said[:, 1:])) if p > 0.5}
+    likely = {tuple(s) for s, p in zip(said.tolist(), model.probability(said[:, 0], said[:, 1:])) if p >= LEAST_PROBABILITY}
     kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,6 +48,23 @@ def test_base_spans_equal_the_plain_patterns(spark):
         assert [(s["kind"], s["start"], s["end"]) for s in rows[i]["pii"] if s["base"]] == plain_spans(text), text
 
 
+def test_numbers_beside_other_numbers_are_found(spark):
+    """The plain patterns run on from one number into the next and then fail."""
+    plain = ["tel +1 (555) 555-0100, card 4111111111111111, host 8.8.4.4"] * 20
+    beside = [
+        "x +1 (555) 555-0100 190.137.223.204 x",
+        "x 4111111111111111 27.65.93.188 x",
+        "x 71.129.171.132 4111 1111 1111 1111 x",
+        "x +1 (555) 555-0100 4111111111111111 x",
+        "x 4111111111111111 5500000000000004 x",
+        'token = "5d190bd7c06284de91015a36974748794293dd8a" 9807915762804490',
+    ]
+    docs = documents(spark, [*beside, *plain])
+    found = pii.find_personal_data(docs, pii.train(docs))
+    got = by_id(found.withColumn("text", pii.redacted(F.col("text"), F.col("pii"))))
+    assert [got[i].text for i in range(6)] == ["x [PHONE] [IP] x", "x [CARD] [IP] x", "x [IP] [CARD] x", "x [PHONE] [CARD] x", "x [CARD] [CARD] x", beside[5]]
+
+
 def test_unreliable_labeler_is_found_out():
     rng = random.Random(1)
     counts = {}
