@@ -2,7 +2,8 @@
 
 Markup is stripped to one line per block of text. Elements that never hold main
 text (menus, footers, forms, adverts, reader comments) leave empty lines, and so
-do the borders of an article. The text lengths of sliding windows of lines then
+do the borders of an article. A layout element that is merely named like one of
+these, but holds the article or most of the text, is read like any other. The text lengths of sliding windows of lines then
 form a curve: it surges where a stretch of text begins and dives to nothing
 where it ends. The stretches between surge and dive are kept, but for those of
 little text beside the largest one.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +40,27 @@ SIDE_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside widget related recommended share sharing social "
     "comment comments disqus replies complementary contentinfo search pagination copyright".split()
 )
+# An element with just this name is what the name says, however much text it has.
+OTHER_TEXT = frozenset("ad ads advert advertisement sponsored cookie cookies consent comment comments disqus replies".split())
+# has-sidebar and the like tell what stands beside or in an element, not what it is.
+LAYOUT_PREFIXES = frozenset("has with no without".split())
+# An article-header holds a headline, a site-header does not.
+TEXT_NAMES = frozenset("article entry post story content page".split())
+
+
+def _names(attributes: str) -> list[str]:
+    return [name for m in _NAMES.finditer(attributes) for name in "".join(m.groups("")).lower().split()]
+
+
+def _named_side(attributes: str, in_article: bool) -> bool:
+    for name in _names(attributes):
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if not words or words[0] in LAYOUT_PREFIXES:
+            continue
+        side = SIDE_NAMES.intersection(words)
+        if side - {"header"} or side and not in_article and TEXT_NAMES.isdisjoint(words):
+            return True
+    return False
 
 
 def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
@@ -45,7 +68,70 @@ def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ARTICLE or tag in ("body", "html") or not attributes:
         return False
-    return any(w in SIDE_NAMES for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(m.groups("")).lower()))
+    return _named_side(attributes, in_article)
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    tag: str = ""
+    at: int = -1
+    attributes: str = ""
+    article: _Element | None = None  # the innermost one around it
+    named: bool = False  # like a side element
+    size: int = 0  # text outside of menus, footers and the like
+    plain: int = 0  # text outside of elements named like side elements as well
+    largest: int = 0  # text of the largest article in it
+
+
+def _wrappers(page: str, tags: list[re.Match[str]]) -> set[int]:
+    """Where elements start that are named like side elements but hold main text:
+    an article that is not small beside the page's other text, or most of the text
+    of the article around them or, without an article, of the page."""
+    root = _Element()
+    stack, named, at = [root], [], 0
+
+    def close() -> None:
+        element, parent = stack.pop(), stack[-1]
+        if element.tag in SIDE or element.tag == "header" and not element.article:
+            return
+        parent.size += element.size
+        parent.plain += 0 if element.named else element.plain
+        own = element.size if element.tag in ARTICLE and not _named_side(element.attributes, True) else 0
+        parent.largest = max(parent.largest, element.largest, own)
+
+    for m in tags:
+        n = len(page[at : m.start()].strip())
+        stack[-1].size += n
+        stack[-1].plain += n
+        at = m.end()
+        tag = (m[2] or "").lower()
+        if tag in VOID or tag in ("", *INLINE) and tag not in ("span", "a", "small"):
+            continue
+        if m[1]:
+            if any(e.tag == tag for e in stack):
+                while stack[-1].tag != tag:
+                    close()
+                close()
+            continue
+        article = stack[-1] if stack[-1].tag in ARTICLE else stack[-1].article
+        is_named = tag not in SIDE and tag != "header" and _is_side(tag, m[3], article is not None)
+        if is_named or tag not in ("p", "li", "span", "a", "small"):
+            stack.append(_Element(tag, m.start(), m[3], article, is_named))
+            named += stack[-1:] * is_named
+    n = len(page[at:].strip())
+    stack[-1].size += n
+    stack[-1].plain += n
+    while len(stack) > 1:
+        close()
+
+    def holds_main_text(e: _Element) -> bool:
+        if e.largest and e.largest >= LEAST_SHARE * max(root.largest, root.plain):
+            return True
+        beside = 0 if e.article else root.largest
+        most = 2 * e.size > (e.article or root).size and beside < LEAST_SHARE * e.size
+        return most and OTHER_TEXT.isdisjoint(_names(e.attributes))
+
+    return {e.at for e in named if holds_main_text(e)}
 
 
 def text_lines(page: str) -> list[str]:
@@ -61,7 +147,13 @@ def text_lines(page: str) -> list[str]:
             lines.append(line)
 
     page = _SKIP.sub(" ", page)
-    for m in _TAG.finditer(page):
+    tags = list(_TAG.finditer(page))
+    wrappers = _wrappers(page, tags)
+
+    def is_side_here(m: re.Match[str], tag: str) -> bool:
+        return m.start() not in wrappers and _is_side(tag, m[3], articles > 0)
+
+    for m in tags:
         if not side:
             parts.append(page[at : m.start()])
         at = m.end()
@@ -71,14 +163,14 @@ def text_lines(page: str) -> list[str]:
                 parts.append(" ")
             if tag not in ("span", "a", "small"):
                 continue
-            if not m[1] and not _is_side(tag, m[3], True) or m[1] and not any(t == tag and s for t, s in stack):
+            if not m[1] and not is_side_here(m, tag) or m[1] and not any(t == tag and s for t, s in stack):
                 continue
         if not side:
             close_line()
-        if tag in VOID or tag in ("p", "li") and not _is_side(tag, m[3], True) and not side:
+        if tag in VOID or tag in ("p", "li") and not is_side_here(m, tag) and not side:
             continue
         if not m[1]:
-            is_side = _is_side(tag, m[3], articles > 0)
+            is_side = is_side_here(m, tag)
             stack.append((tag, is_side))
             side += is_side
             if tag in ARTICLE and not side:

@@ -30,6 +30,21 @@ def test_article_is_kept_whole_and_alone():
             assert got == want
 
 
+def test_elements_named_like_side_elements_keep_the_main_text_they_hold():
+    text = "\n".join(" ".join(prose(i, 60).split()) for i in range(4))
+    body = "".join(f"<p>{html.escape(t)}</p>" for t in text.split("\n"))
+    menu, comments = "<div class='sidebar'><p>More to read</p></div>", "<div id='comments'><article><p>First!</p></article></div>"
+    for name in ("content has-sidebar", "nav-layout", "header-fixed share", "comments-open"):
+        for inner in (body, f"<article>{body}</article>", f"<article><div class='share-area'>{body}</div></article>"):
+            assert main_text(f"<body><div class='{name}'>{inner}{menu}{comments}</div><footer>f</footer>") == text
+    headline = "<div class='article-header'><h1>Headline</h1></div>"
+    for page_ in (f"<article>{headline}{body}</article>", f"<div>{headline}{body}</div>", f"<main><div class=header><h1>Headline</h1></div>{body}</main>"):
+        assert main_text(page_) == f"Headline\n{text}"
+    # Long reader comments and teasers of other articles are still left out.
+    assert main_text(f"<article><p>Short</p></article><div class='comments'>{body}</div>") == "Short"
+    assert main_text(f"<article>{body}</article><div class='related'><article>Teaser</article></div>") == text
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<nav>a") == ""
     assert main_text("no markup &lt;b&gt;\xa0 here") == "no markup <b> here"
