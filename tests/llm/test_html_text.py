@@ -45,6 +45,11 @@ def test_elements_named_like_side_elements_keep_the_main_text_they_hold():
     assert main_text(f"<article>{body}</article><div class='related'><article>Teaser</article></div>") == text
 
 
+def test_a_head_may_stay_open():
+    for start in ("<head><title>T</title><body>", "<html><head><meta charset=utf-8><style>p{}</style><title>T</title>", "<head><script>a</script></head><body>"):
+        assert main_text(f"{start}<article><p>a b</p></article>") == "a b"
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<nav>a") == ""
     assert main_text("no markup &lt;b&gt;\xa0 here") == "no markup <b> here"
