@@ -5,8 +5,8 @@ text (menus, footers, forms, adverts, reader comments) leave empty lines, and so
 do the borders of an article. A layout element that is merely named like one of
 these, but holds the article or most of the text, is read like any other. The text lengths of sliding windows of lines then
 form a curve: it surges where a stretch of text begins and dives to nothing
-where it ends. The stretches between surge and dive are kept, but for those of
-little text beside the largest one.
+where it ends. The stretches between surge and dive are kept, but for those
+outside of articles that have little text beside the largest one.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from marquee.llm.common import with_fields
 
 WINDOW = 3
-# A stretch with less than this share of the largest stretch's text is not main text.
+# Outside of articles, a stretch with less than this share of the largest stretch's
+# text is not main text.
 LEAST_SHARE = 0.2
 
 _SKIP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|select|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -77,6 +78,7 @@ class _Element:
     at: int = -1
     attributes: str = ""
     article: _Element | None = None  # the innermost one around it
+    outer: _Element | None = None  # the innermost one around it that is named so, else the page
     named: bool = False  # like a side element
     size: int = 0  # text outside of menus, footers and the like
     plain: int = 0  # text outside of elements named like side elements as well
@@ -113,10 +115,12 @@ def _wrappers(page: str, tags: list[re.Match[str]]) -> set[int]:
                     close()
                 close()
             continue
-        article = stack[-1] if stack[-1].tag in ARTICLE else stack[-1].article
+        parent = stack[-1]
+        article = parent if parent.tag in ARTICLE else parent.article
+        outer = parent if parent.named or parent is root else parent.outer
         is_named = tag not in SIDE and tag != "header" and _is_side(tag, m[3], article is not None)
         if is_named or tag not in ("p", "li", "span", "a", "small"):
-            stack.append(_Element(tag, m.start(), m[3], article, is_named))
+            stack.append(_Element(tag, m.start(), m[3], article, outer, is_named))
             named += stack[-1:] * is_named
     n = len(page[at:].strip())
     stack[-1].size += n
@@ -124,8 +128,11 @@ def _wrappers(page: str, tags: list[re.Match[str]]) -> set[int]:
     while len(stack) > 1:
         close()
 
+    for e in named:  # from the outside in: the most such text around or in it
+        e.plain = max(e.plain, e.outer.plain)
+
     def holds_main_text(e: _Element) -> bool:
-        if e.largest and e.largest >= LEAST_SHARE * max(root.largest, root.plain):
+        if e.largest and e.largest >= LEAST_SHARE * max(root.largest, e.outer.plain):
             return True
         beside = 0 if e.article else root.largest
         most = 2 * e.size > (e.article or root).size and beside < LEAST_SHARE * e.size
@@ -134,8 +141,9 @@ def _wrappers(page: str, tags: list[re.Match[str]]) -> set[int]:
     return {e.at for e in named if holds_main_text(e)}
 
 
-def text_lines(page: str) -> list[str]:
-    """One line per block, empty ones where other things than main text stood."""
+def text_lines(page: str) -> list[tuple[str, bool]]:
+    """One line per block, empty ones where other things than main text stood, and
+    whether each is inside an article."""
     lines, parts = [], []
     stack: list[tuple[str, bool]] = []  # open containers, and whether each is a side element
     side = articles = at = 0
@@ -144,7 +152,7 @@ def text_lines(page: str) -> list[str]:
         line = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if line:
-            lines.append(line)
+            lines.append((line, articles > 0))
 
     page = _SKIP.sub(" ", page)
     tags = list(_TAG.finditer(page))
@@ -174,17 +182,17 @@ def text_lines(page: str) -> list[str]:
             stack.append((tag, is_side))
             side += is_side
             if tag in ARTICLE and not side:
-                lines += [""] * WINDOW * (not articles)
+                lines += [("", False)] * WINDOW * (not articles)
                 articles += 1
             elif is_side and side == 1:
-                lines.append("")
+                lines.append(("", articles > 0))
         elif any(t == tag for t, _ in stack):
             while True:
                 name, was_side = stack.pop()
                 side -= was_side
                 if name in ARTICLE and not side and not was_side:
                     articles = max(0, articles - 1)
-                    lines += [""] * WINDOW * (not articles)
+                    lines += [("", False)] * WINDOW * (not articles)
                 if name == tag:
                     break
     if not side:
@@ -196,7 +204,7 @@ def text_lines(page: str) -> list[str]:
 def main_text(page: str | None) -> str:
     """The kept blocks joined by line ends; empty for null or a page without text."""
     lines = text_lines(page or "")
-    sizes = [len(line) for line in lines]
+    sizes = [len(line) for line, _ in lines]
     stretches, start = [], None
     for i in range(len(lines) + 1):
         if start is None and i < len(lines) and sizes[i]:
@@ -205,8 +213,8 @@ def main_text(page: str | None) -> str:
             stretches.append((start, i))  # dive
             start = None
     totals = [sum(sizes[a:b]) for a, b in stretches]
-    kept = [s for s, total in zip(stretches, totals) if total >= LEAST_SHARE * max(totals)]
-    return "\n".join(line for a, b in kept for line in lines[a:b] if line)
+    kept = [(a, b) for (a, b), total in zip(stretches, totals) if lines[a][1] or total >= LEAST_SHARE * max(totals)]
+    return "\n".join(line for a, b in kept for line, _ in lines[a:b] if line)
 
 
 def extract_text(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -45,6 +45,13 @@ def test_elements_named_like_side_elements_keep_the_main_text_they_hold():
     assert main_text(f"<article>{body}</article><div class='related'><article>Teaser</article></div>") == text
 
 
+def test_short_parts_of_articles_are_kept():
+    text = " ".join(prose(1, 90).split())
+    boxes = "<div class='ad'>Buy</div><div class='share'>Share</div><form>Subscribe</form>"
+    assert main_text(f"<article><p>{text}</p>{boxes}<p>The end.</p></article>") == f"{text}\nThe end."
+    assert main_text(f"<article>{text}</article><p>Elsewhere</p><article>Brief news</article>") == f"{text}\nBrief news"
+
+
 def test_a_head_may_stay_open():
     for start in ("<head><title>T</title><body>", "<html><head><meta charset=utf-8><style>p{}</style><title>T</title>", "<head><script>a</script></head><body>"):
         assert main_text(f"{start}<article><p>a b</p></article>") == "a b"
