@@ -7,8 +7,8 @@ it matches best: the largest weighted dot product of the two vectors, or the
 smallest norm of what would be left.
 
 Each task packs what it reads, a window of pieces at a time, longest first.
-Sequences that are not full stay open for the next window, so a long partition
-loses nothing at its window borders, and token ids are never shuffled.
+All sequences that are not full stay open for the next windows, so a long partition
+loses no room at its window borders, and token ids are never shuffled.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from marquee.llm.common import with_fields
 
 MAX_TOKENS = 2048
 WINDOW_TOKENS = 16 << 20
-# Open sequences carried from one window to the next.
-CARRIED = 4096
 PIECES = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 # How the vocabulary's pre-tokenizer splits text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,47 +54,62 @@ def byte_level_encoding(vocabulary: bytes) -> tiktoken.Encoding:
 
 
 class Packer:
-    """Open sequences and their residual capacities."""
+    """Every sequence with room, under its residual capacities.
+
+    Sequences with the same residual capacities are equally good for any piece, so
+    only the different ones are compared."""
 
     def __init__(self, capacity: Capacity):
         self.capacity = capacity
-        self.full = np.array([capacity.tokens, capacity.documents, capacity.cost], float)
-        self.weights = np.array(capacity.weights)
-        self.residual, self.ids, self.next_id = np.zeros((0, 3)), np.zeros(0, np.int64), 0
+        self.full = (capacity.tokens, capacity.documents, capacity.cost)
+        self.open: dict[tuple[int, int, int], list[int]] = {}
+        self.next_id = 0
 
     def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset for each length. Pieces of equal length are placed in turn."""
+        """Sequence and offset for each length, the longest first."""
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        n = len(self.ids)
-        residual = np.concatenate([self.residual, np.tile(self.full, (len(lengths), 1))])
-        ids = np.concatenate([self.ids, np.zeros(len(lengths), np.int64)])
-        open_ = np.arange(n)
-        order = np.argsort(-lengths, kind="stable")
-        shortest = lengths.min(initial=0)
-        for i in order:
-            need = np.array([lengths[i], 1, lengths[i] ** 2], float)
-            left = residual[open_]
-            fits = np.flatnonzero((left >= need).all(axis=1)) if len(open_) else open_
+        if not len(lengths):
+            return sequence, offset
+        shortest = int(lengths.min())
+        full, weights = np.array(self.full, float)[:, None], np.array(self.capacity.weights)
+
+        def takes_some(left: tuple[int, int, int]) -> bool:
+            return left[0] >= shortest and left[1] >= 1 and left[2] >= shortest**2
+
+        # The residual capacities that have room for any of these pieces, one a column.
+        groups = [left for left in self.open if takes_some(left)]
+        table = np.zeros((3, len(groups) + len(lengths)))
+        if groups:
+            table[:, : len(groups)] = np.array(groups, float).T
+        for i in np.argsort(-lengths, kind="stable"):
+            n = int(lengths[i])
+            tokens, documents, cost = table[:, : len(groups)]
+            fits = np.flatnonzero((tokens >= n) & (documents >= 1) & (cost >= n * n))
             if len(fits):
-                share, want = left[fits] / self.full, need / self.full
+                share, want = table[:, fits] / full, np.array([[n], [1], [n * n]]) / full
                 if self.capacity.score == "dot":
-                    best = fits[np.argmax(share @ (self.weights * want))]
+                    best = int(fits[np.argmax((weights * want[:, 0]) @ share)])
                 else:
-                    best = fits[np.argmin(((share - want) ** 2) @ self.weights)]
-                at = open_[best]
+                    best = int(fits[np.argmin(weights @ (share - want) ** 2)])
+                left = groups[best]
+                at = self.open[left].pop()
+                if not self.open[left]:
+                    del self.open[left]
+                    table[:, best] = table[:, len(groups) - 1]
+                    groups[best] = groups[-1]
+                    groups.pop()
             else:
-                at, n = n, n + 1
-                ids[at], self.next_id = self.next_id, self.next_id + 1
-                open_ = np.append(open_, at)
-                best = len(open_) - 1
-            sequence[i], offset[i] = ids[at], self.full[0] - residual[at, 0]
-            residual[at] -= need
-            if residual[at, 0] < shortest or residual[at, 1] < 1:
-                open_ = np.delete(open_, best)
-        # Keep the emptiest ones for the next window.
-        rest = np.flatnonzero((residual[:n, 0] > 0) & (residual[:n, 1] >= 1))
-        rest = np.sort(rest[np.argsort(-residual[rest, 0], kind="stable")[:CARRIED]])
-        self.residual, self.ids = residual[rest], ids[rest]
+                left, at = self.full, self.next_id
+                self.next_id += 1
+            sequence[i], offset[i] = at, self.full[0] - left[0]
+            left = (left[0] - n, left[1] - 1, left[2] - n * n)
+            if min(left) > 0:
+                if left not in self.open:
+                    self.open[left] = []
+                    if takes_some(left):
+                        table[:, len(groups)] = left
+                        groups.append(left)
+                self.open[left].append(at)
         return sequence, offset
 
 

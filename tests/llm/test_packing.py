@@ -61,5 +61,18 @@ def test_every_capacity_binds(score):
     assert sum(map(len, placed.values())) == 900
 
 
+@pytest.mark.parametrize("score", ["norm", "dot"])
+def test_every_sequence_with_room_is_filled_later(score):
+    packer = packing.Packer(packing.Capacity(score=score))
+    rng = np.random.default_rng(2)
+    long = rng.integers(1_100, 1_900, 9_000)
+    for window in np.split(long, 3):  # too long to share a sequence
+        packer.place(window)
+    assert packer.next_id == len(long)
+    sequence, offset = packer.place(packing.MAX_TOKENS - long)
+    assert packer.next_id == len(long) and len(set(sequence.tolist())) == len(long)
+    assert sorted(offset) == sorted(long)
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], SCHEMA), read_vocabulary()).count() == 0
