@@ -26,6 +26,7 @@ from marquee.sources import decode
 _COUNTS = ", ".join(f"{c} BIGINT" for c in CATEGORIES)
 TOTALS_COLUMNS = ["_id", "title", "view_count", *CATEGORIES]
 STORED_TOTALS_SCHEMA = f"_id BIGINT, title STRING, last_seq BIGINT, view_count BIGINT, {_COUNTS}"
+UPDATES_SCHEMA = f"_id BIGINT, title STRING, view_count BIGINT, {_COUNTS}"
 SECONDS_SCHEMA = f"_id BIGINT, sec BIGINT, last_seq BIGINT, title STRING, max_ts TIMESTAMP, {_COUNTS}, sec_day BIGINT"
 WINDOW_SCHEMA = (
     "_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, title STRING, "

@@ -5,7 +5,8 @@ Queries read the landed topics as file streams (``sources.landed``) or Kafka
 
 * **All-time table** -- ``foreachBatch`` merges each micro-batch into the stored
   per-movie table (``plans.view_store.upsert_view_totals``), writing only the
-  movies it changed: these rows are also the update stream. The version is the
+  movies it changed. These rows also go to a table of updates, which keeps them
+  when the per-movie table is compacted. The version is the
   batch id, so a retried batch is skipped or written again, and replays are
   dropped by the stored positions. Late records always count.
 * **Window tables** -- Spark keeps per-movie, per-second totals as state
@@ -80,6 +81,18 @@ def _source(spark: SparkSession, landing_dir: str, table: str, files_per_batch:
 # --- views -------------------------------------------------------------------------
 
 
+def log_updates(spark: SparkSession, totals_path: str) -> str:
+    """Appends the changed rows of every batch that the table of updates lacks;
+    returns its path. It is never compacted."""
+    path = f"{totals_path}_updates"
+    logged = {c.version for c in store.commits(spark, path)}
+    for c in store.commits(spark, totals_path):
+        if c.kind == store.CHANGES and c.version not in logged:
+            changed = spark.read.schema(view_store.STORED_TOTALS_SCHEMA).parquet(c.folder)
+            store.write_changes(changed.select(*view_store.TOTALS_COLUMNS), path, c.version)
+    return path
+
+
 def run_view_totals(
     raw_views: DataFrame, root: str, name: str = "view_totals", trigger: dict | None = None
 ) -> StreamingQuery:
@@ -92,6 +105,7 @@ def run_view_totals(
         store.write_changes(rejects, f"{root}/quarantine", batch_id)
         upsert_view_totals(batch, totals_path, batch_id)
         batch.unpersist()
+        log_updates(batch.sparkSession, totals_path)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             view_store.compact_totals(batch.sparkSession, totals_path)
 
@@ -217,13 +231,11 @@ def stream_view_totals(spark: SparkSession, landing_dir: str, store_root: str |
 
 
 def stream_count_updates(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
-    """Every emitted update: batch_id and the movie's new all-time counts.
-
-    Updates older than the table's last compaction are no longer listed."""
+    """Every emitted update: batch_id and the movie's new all-time counts."""
     root = _live_root(spark, landing_dir, store_root)
     run_view_totals(_source(spark, landing_dir, VIEW_RECORDS, None), root)
-    rows = store.read_rows(spark, f"{root}/view_totals", view_store.STORED_TOTALS_SCHEMA)
-    return rows.where(F.col("batch_id").isNotNull()).select(*view_store.TOTALS_COLUMNS, "batch_id")
+    updates = log_updates(spark, f"{root}/view_totals")
+    return store.read_rows(spark, updates, view_store.UPDATES_SCHEMA)
 
 
 def stream_hopping_views_1m(

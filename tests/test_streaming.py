@@ -10,6 +10,7 @@ from conftest import assert_same_rows
 from marquee.plans import backfill, jobs, store
 from marquee.sources import landed
 from marquee.streaming import stores
+from test_stored_tables import land, view
 
 
 def _split_landing(spark, source: str, parts: int = 3) -> str:
@@ -47,6 +48,18 @@ def test_view_totals_stream_equals_batch_across_restarts(spark, sf0001):
     assert_same_rows(stores.read_totals(spark, f"{root}/view_totals").toPandas(), expected.toPandas())
 
 
+def test_count_updates_outlast_compaction(spark, monkeypatch):
+    monkeypatch.setattr(stores, "COMPACT_EVERY", 2)
+    landing = tempfile.mkdtemp(prefix="marquee-landing-")
+    expected = []
+    # Made-up views of two movies; the table is compacted after the second batch.
+    for batch, (movie, count) in enumerate([(1, 1), (1, 2), (2, 1)]):
+        land(spark, landing, "view_records", batch, [view(batch, movie=movie)])
+        updates = stores.stream_count_updates(spark, landing, f"{landing}/store")
+        expected.append((batch, movie, count))
+        assert sorted((r["batch_id"], r["_id"], r["view_count"]) for r in updates.collect()) == expected
+
+
 def test_window_and_pair_streams_equal_batch(spark, sf0001):
     landing = _split_landing(spark, sf0001)
     root = tempfile.mkdtemp(prefix="marquee-live-")
