@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from conftest import TABLES, assert_same_rows, duck_for
+from comparison import assert_same_rows, duck_for
 from marquee.operators import ratings, views, windows
 from marquee.plans import jobs
 from marquee.sources import decode
@@ -16,7 +16,7 @@ from marquee.sources import decode
 def split_landing(spark, sf001) -> tuple[str, str]:
     out = tempfile.mkdtemp(prefix="marquee-many-")
     parts = 2 * spark.sparkContext.defaultParallelism
-    for table in TABLES:
+    for table in ("view_records", "like_records"):
         df = spark.read.parquet(f"{sf001}/{table}.parquet")
         df.repartition(parts).write.parquet(f"{out}/{table}.parquet")
     return out, sf001

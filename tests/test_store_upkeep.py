@@ -7,7 +7,7 @@ import tempfile
 from datetime import timedelta
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from marquee.functions.timeutil import to_utc
 from marquee.plans import backfill, jobs, repairs, store, view_store
 from marquee.schemas import LIKES_TOPIC, RAW_TOPIC_SCHEMA, VIEWS_TOPIC

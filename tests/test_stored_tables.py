@@ -6,7 +6,7 @@ import json
 import tempfile
 from datetime import datetime, timedelta, timezone
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from marquee.functions.ids import movie_id_from_text
 from marquee.operators import ratings
 from marquee.plans import backfill, jobs, view_store

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from marquee.plans import backfill, jobs, store
 from marquee.sources import landed
 from marquee.streaming import stores
