@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, html_text, merkle, packing, pii, simhash, suffix_dedup, toxicity, url_rules, warc
+from marquee.llm import decontaminate, html_text, manifest, merkle, packing, pii, simhash, suffix_dedup, toxicity, url_rules, warc
 from marquee.llm.common import new_folder, read_table
 
 URL_RULES = [
@@ -133,3 +133,25 @@ def classify_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and the decision."""
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
     return toxicity_scores(docs, read_table(spark, corpus_dir, "labels")).drop("text")
+
+
+def prove_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's proof that it belongs to the dataset, and whether the proof still
+    holds for a copy in which some documents have a changed ``n_chars``."""
+    docs = read_table(spark, corpus_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    fields = lambda n_chars: [F.col(c) for c in ("doc_id", "source", "lang")] + [n_chars, F.col("text")]
+    copy = F.when(changed, manifest.row_digest(*fields(F.col("n_chars") + 1)))
+    proved = manifest.prove_rows(
+        docs,
+        manifest.row_digest(*fields(F.col("n_chars"))),
+        group=F.col("lang"),
+        key=F.col("doc_id"),
+        folder=new_folder(spark, "manifest"),
+        keep={"doc_id": F.col("doc_id"), "copy": copy},
+    )
+    siblings = F.transform("proof", lambda s: F.concat(s["before"], s["after"]))
+    folded = manifest.fold(F.coalesce("copy", "leaf"), F.col("proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
