@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, html_text, manifest, merkle, packing, pii, simhash, suffix_dedup, toxicity, url_rules, warc
+from marquee.llm import decontaminate, html_text, manifest, merkle, packing, pii, sentence_pieces, simhash, suffix_dedup, toxicity, url_rules, warc
 from marquee.llm.common import new_folder, read_table
 
 URL_RULES = [
@@ -22,6 +22,7 @@ URL_RULES = [
     url_rules.Rule("org", "/fr/", "allow"),
 ]
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def remove_repeated_strings(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -77,9 +78,9 @@ def archive_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-def read_vocabulary(folder: str | None = None) -> bytes:
-    """The tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
+def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
+    """A tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
@@ -155,3 +156,18 @@ def prove_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), folded.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def encode_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many SentencePiece ids each document has, and digests of the ids and of the
+    text they decode to."""
+    model = read_vocabulary(name=PIECE_MODEL)
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", sentence_pieces.encode(F.col("text"), model).alias("ids"))
+    decoded = docs.select("doc_id", "ids", sentence_pieces.decode(F.col("ids"), model).alias("decoded"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
