@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, html_text, manifest, merkle, packing, pii, sentence_pieces, simhash, suffix_dedup, toxicity, url_rules, warc
+from marquee.llm import decontaminate, html_text, manifest, merkle, packing, pii, sentence_pieces, simhash, suffix_dedup, toxicity, url_rules, warc, whitening
 from marquee.llm.common import new_folder, read_table
 
 URL_RULES = [
@@ -171,3 +171,22 @@ def encode_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whiten_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each embedding's whitened components, with the fit's share of variance and error."""
+    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding")).alias("x"))
+    vectors = vectors.where(F.col("x").isNotNull())
+    model, error = whitening.fit(vectors)
+    placed = vectors.select("vec_id", whitening.whiten(F.col("x"), model).alias("w"))
+    found = placed.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "value"))
+    explained = F.array(*[F.lit(e) for e in model.explained]).cast("array<double>")
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),  # null where it takes more than 64 bits
+        F.col("value").alias("whitened"),
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
