@@ -1,9 +1,8 @@
 """Jobs that publish stored tables: backfills, publications and merges.
 
 Every job takes the session, the landing folder, and optionally the store
-root (default: ``store.store_root``). Tables are published as new committed
-versions, so a reader never sees a half-written table and a rerun publishes
-an equal table.
+root (default: ``store.store_root``). Readers never see a half-written table, and
+a rerun publishes an equal one.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from marquee.operators import leaderboards, ratings, reports, windows
 from marquee.plans import jobs, seen, store, view_store
 from marquee.plans.view_store import read_totals, upsert_view_totals, upsert_windows
 from marquee.schemas import DEFAULT_AS_OF, JOIN_BAND_S, LONG_WINDOW_S, SHORT_WINDOW_S, VIEWS_TOPIC
-from marquee.sources import decode, landed
+from marquee.sources import decode, kafka, landed
 
 WINDOW_STORES = {"viewLastMinuteStore": SHORT_WINDOW_S, "viewLast5MinutesStore": LONG_WINDOW_S}
 
@@ -37,10 +36,9 @@ def backfill_view_stores(spark: SparkSession, landing_dir: str, store_root: str
     # three times. checkpoint() writes to the shared checkpoint folder, so a
     # lost executor does not send the plan back to the raw scan.
     v = v.checkpoint()
-    store.replace(view_store.window_rows(v), f"{root}/view_windows", view_store.WINDOW_PARTITIONS)
-    # Later merges leave out what this version holds.
-    seen.save(v, f"{root}/view_totals/seen", store.next_version(spark, f"{root}/view_totals"))
-    store.replace(view_store.totals_delta(v), f"{root}/view_totals")
+    windows = view_store.laid_out(view_store.window_rows(v), view_store.WINDOW_PARTITIONS)
+    store.replace(windows, f"{root}/view_windows", view_store.WINDOW_PARTITIONS)
+    view_store.replace_view_totals(v, f"{root}/view_totals")
     return read_totals(spark, f"{root}/view_totals")
 
 
@@ -79,18 +77,16 @@ def backfill_window_range(
     v = jobs.load_window_views(spark, landing_dir, start_from, last, size_s)
     fresh = view_store.tagged(windows.sliding_counts(v, size_s, 1, start_from, last), size_s)
     start = F.col("window_start")
-    in_range = (
-        (F.col("window_size_s") == F.lit(size_s))
-        & F.col("window_date").between(F.to_date(F.lit(start_from)), F.to_date(F.lit(last)))
-        & (start >= F.lit(start_from))
-        & (start < F.lit(start_to))
-    )
-    # Stored windows that no longer exist are overwritten by rows without counts.
-    gone = view_store.read_windows(spark, path).where(in_range).select(*view_store.WINDOW_KEYS)
-    gone = gone.join(fresh, view_store.WINDOW_KEYS, "left_anti")
-    changes = fresh.unionByName(gone, allowMissingColumns=True)
-    store.write_changes(changes, path, store.next_version(spark, path), view_store.WINDOW_PARTITIONS)
-    return view_store.read_windows(spark, path).where(in_range).select(*windows.WINDOW_COLUMNS)
+    in_range = (F.col("window_size_s") == F.lit(size_s)) & (start >= F.lit(start_from)) & (start < F.lit(start_to))
+    # The hours that the range touches are written again, with their other windows as they are.
+    hours = (F.col("window_size_s") == F.lit(size_s)) & F.col("window_date").between(F.to_date(F.lit(start_from)), F.to_date(F.lit(last)))
+    stored = view_store.read_windows(spark, path)
+    touched = stored.where(in_range).unionByName(fresh).select(*view_store.WINDOW_PARTITIONS).distinct()
+    others = stored.where(hours & ~in_range).join(touched, view_store.WINDOW_PARTITIONS, "left_semi")
+    rows = view_store.laid_out(others.unionByName(fresh), view_store.WINDOW_PARTITIONS)
+    emptied = [view_store.partition_name(r) for r in touched.toLocalIterator()]
+    store.commit(spark, path, {store.ROWS: store.Write(rows, view_store.WINDOW_PARTITIONS, expired=emptied)})
+    return view_store.read_windows(spark, path).where(hours & in_range).select(*windows.WINDOW_COLUMNS)
 
 
 # --- publications -------------------------------------------------------------------------
@@ -143,34 +139,32 @@ def publish_leaderboards(spark: SparkSession, landing_dir: str, store_root: str
 def merge_view_totals(spark: SparkSession, landing_dir: str, table_path: str) -> DataFrame:
     """Merge the landed records that the stored all-time table has not counted yet;
     returns the merged table. Merging again changes nothing."""
-    version = store.next_version(spark, table_path)
-    upsert_view_totals(landed.read_view_records(spark, landing_dir), table_path, version)
+    upsert_view_totals(landed.read_view_records(spark, landing_dir), table_path)
     return read_totals(spark, table_path)
 
 
 def seed_view_totals(spark: SparkSession, landing_dir: str, table_path: str, through_seq: int) -> DataFrame:
     """Publish the all-time table over records with seq up to ``through_seq``."""
     raw = landed.read_view_records(spark, landing_dir).where(F.col("seq") <= F.lit(through_seq))
-    version = store.next_version(spark, table_path)
-    upsert_view_totals(raw, table_path, version)
+    upsert_view_totals(raw, table_path)
     return read_totals(spark, table_path)
 
 
-SCORE_SCHEMA = "_id BIGINT, score_sum DOUBLE, pair_count BIGINT, mean_score DOUBLE"
+SCORE_COLUMNS = ["_id", "score_sum", "pair_count", "mean_score"]
+SCORE_SCHEMA = "_id BIGINT, score_sum DOUBLE, pair_count BIGINT, mean_score DOUBLE, bucket BIGINT"
 
 
 def _added_scores(scores: list[DataFrame]) -> DataFrame:
     """Score tables added up per movie."""
-    rows = scores[0]
-    for more in scores[1:]:
-        rows = rows.unionByName(more)
+    rows = reduce(DataFrame.unionByName, [s.select("_id", "score_sum", "pair_count") for s in scores])
     sums = rows.groupBy("_id").agg(F.sum("score_sum").alias("score_sum"), F.sum("pair_count").alias("pair_count"))
-    return sums.withColumn("mean_score", F.col("score_sum") / F.col("pair_count"))
+    mean = (F.col("score_sum") / F.col("pair_count")).alias("mean_score")
+    return sums.select("*", mean, view_store.bucket_of(F.col("_id")).alias("bucket"))
 
 
 def read_mean_scores(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored score table: _id, score_sum, pair_count, mean_score."""
-    return store.read_current(spark, table_path, SCORE_SCHEMA, ["_id"])
+    return store.read(spark, table_path, SCORE_SCHEMA).select(*SCORE_COLUMNS)
 
 
 def merge_mean_scores(
@@ -195,25 +189,27 @@ def merge_mean_scores(
 
 
 def upsert_mean_scores(v_all: DataFrame, l_all: DataFrame, table_path: str, band_s: float = JOIN_BAND_S) -> None:
-    """Add the uncounted pairs of valid views and likes; writes only movies that have some."""
+    """Add the uncounted pairs of valid views and likes; writes only buckets of movies that have some."""
     spark = v_all.sparkSession
-    version = store.next_version(spark, table_path)
-    seen_views, seen_likes = f"{table_path}/seen_views", f"{table_path}/seen_likes"
-    new_v, new_l = seen.unseen(v_all, seen_views, version), seen.unseen(l_all, seen_likes, version)
+    new_v, new_l = seen.unseen(v_all, table_path, "seen_views").persist(), seen.unseen(l_all, table_path, "seen_likes").persist()
     bounds = new_v.select("ts").unionByName(new_l.select("ts")).agg(F.min("ts"), F.max("ts")).first()
     if bounds[0] is None:
         return
     band = timedelta(seconds=band_s)
     near = F.col("ts").between(F.lit(bounds[0] - band), F.lit(bounds[1] + band))
-    old_v = seen.already_seen(v_all.where(near), seen_views, version)
+    old_v = seen.already_seen(v_all.where(near), table_path, "seen_views")
     new = _added_scores(
         [ratings.near_scores(new_v, l_all.where(near), band_s), ratings.near_scores(old_v, new_l, band_s)]
     )
-    stored = store.read_current(spark, table_path, SCORE_SCHEMA, ["_id"], before=version)
-    merged = _added_scores([new, stored.join(new.select("_id"), "_id", "left_semi")])
-    seen.save(new_v, seen_views, version)
-    seen.save(new_l, seen_likes, version)
-    store.write_changes(merged, table_path, version)
+    touched = store.read(spark, table_path, SCORE_SCHEMA).join(new.select("bucket").distinct(), "bucket", "left_semi")
+    writes = {
+        store.ROWS: store.Write(view_store.laid_out(_added_scores([new, touched]), ["bucket"]), ["bucket"]),
+        "seen_views": seen.also(new_v, table_path, "seen_views"),
+        "seen_likes": seen.also(new_l, table_path, "seen_likes"),
+    }
+    store.commit(spark, table_path, writes)
+    new_v.unpersist()
+    new_l.unpersist()
 
 
 def seed_mean_scores(
@@ -224,14 +220,6 @@ def seed_mean_scores(
     return merge_mean_scores(spark, landing_dir, table_path, arrived=through)
 
 
-def compact_mean_scores(spark: SparkSession, table_path: str) -> None:
-    """One stored row per movie, and one set of counted positions per topic."""
-    done = store.next_version(spark, table_path)
-    store.compact(spark, table_path, SCORE_SCHEMA, ["_id"], before=done)
-    for topic in ("seen_views", "seen_likes"):
-        seen.compact(spark, f"{table_path}/{topic}", before=done)
-
-
 # --- arrival batches ------------------------------------------------------------------------
 
 
@@ -252,10 +240,8 @@ def materialize_keyed(
     root = store.job_root(spark, landing_dir, store_root)
     path = f"{root}/materialized_view_totals"
     raw = landed.read_view_records(spark, landing_dir)
-    start = store.next_version(spark, path)
-    for i, (lo, hi) in enumerate(seq_batches(raw, batches)):
-        upsert_view_totals(raw.where(F.col("seq").between(lo, hi)), path, start + i)
-    view_store.compact_totals(spark, path)
+    for lo, hi in seq_batches(raw, batches):
+        upsert_view_totals(raw.where(F.col("seq").between(lo, hi)), path)
     return read_totals(spark, path)
 
 
@@ -269,10 +255,9 @@ def materialize_windowed(
     root = store.job_root(spark, landing_dir, store_root)
     path = f"{root}/materialized_view_windows"
     raw = landed.read_view_records(spark, landing_dir)
-    start = store.next_version(spark, path)
-    for i, (lo, hi) in enumerate(seq_batches(raw, batches)):
-        upsert_windows(raw.where(F.col("seq").between(lo, hi)), path, start + i)
-    return view_store.read_windows(spark, path).drop("window_date")
+    for lo, hi in seq_batches(raw, batches):
+        upsert_windows(raw.where(F.col("seq").between(lo, hi)), path)
+    return view_store.read_windows(spark, path).select(*view_store.WINDOW_STORE_COLUMNS)
 
 
 # --- the four stores together -----------------------------------------------------------------
@@ -284,33 +269,24 @@ def merge_stores(spark: SparkSession, landing_dir: str, store_root: str | None =
     merge_view_totals(spark, landing_dir, f"{root}/storeMovieName")
     raw = landed.read_view_records(spark, landing_dir)
     for name, size in WINDOW_STORES.items():
-        upsert_windows(raw, f"{root}/{name}", store.next_version(spark, f"{root}/{name}"), (size,))
+        upsert_windows(raw, f"{root}/{name}", (size,))
     merge_mean_scores(spark, landing_dir, f"{root}/movieMeanScoreStore")
 
 
 def compact_stores(spark: SparkSession, landing_dir: str, store_root: str | None = None) -> DataFrame:
-    """Leave one stored row per key in the stores that ``merge_stores`` keeps.
+    """Delete what the merges of this session have replaced in the stores that
+    ``merge_stores`` keeps, and report what they hold.
 
-    Readers see the same rows throughout, and later merges carry on. Superseded
-    folders are deleted where this session wrote them; ``store.retire`` names the
-    others, for a retention job. Returns, per store, the rows it now holds and
-    the views (or pairs) they count."""
+    Every merge leaves one row per key, so nothing is rewritten. Returns, per store, its
+    rows and the views (or pairs) they count."""
     root = f"{store.job_root(spark, landing_dir, store_root)}/merged"
-    view_store.compact_totals(spark, f"{root}/storeMovieName")
-    compact_mean_scores(spark, f"{root}/movieMeanScoreStore")
-    held = {
-        "storeMovieName": (view_store.STORED_TOTALS_SCHEMA, "view_count"),
-        "movieMeanScoreStore": (SCORE_SCHEMA, "pair_count"),
-    }
-    for name in WINDOW_STORES:
-        view_store.compact_windows(spark, f"{root}/{name}")
-        held[name] = (view_store.WINDOW_SCHEMA, "view_count")
+    held = {"storeMovieName": (view_store.TOTALS_SCHEMA, "view_count"), "movieMeanScoreStore": (SCORE_SCHEMA, "pair_count")}
+    held |= dict.fromkeys(WINDOW_STORES, (view_store.WINDOW_SCHEMA, "view_count"))
     parts = []
     for name, (schema, count) in held.items():
-        for part in ("", "/seen", "/seen_views", "/seen_likes", "/seconds"):
-            store.retire(spark, f"{root}/{name}{part}")
-        rows = store.read_rows(spark, f"{root}/{name}", schema)
+        store.clean_up(spark, f"{root}/{name}")
         counted = F.coalesce(F.sum(count), F.lit(0)).alias("counted")
+        rows = store.read(spark, f"{root}/{name}", schema)
         parts.append(rows.agg(F.count(F.lit(1)).alias("current_rows"), counted).select(F.lit(name).alias("store"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -318,27 +294,33 @@ def compact_stores(spark: SparkSession, landing_dir: str, store_root: str | None
 # --- positions --------------------------------------------------------------------------------
 
 
+POSITION_SCHEMA = "topic_partition BIGINT, through_seq BIGINT"
+
+
 def ingest_from_offset(
     spark: SparkSession, landing_dir: str, position_path: str, store_root: str | None = None
 ) -> DataFrame:
-    """Views after the saved position; on first start, none (the backlog is skipped).
+    """Views after the saved positions. A topic partition without one starts at its end, so
+    on the first start the backlog is skipped.
 
-    The new position (the highest seq seen) is saved only after the typed rows
-    are written, so a failed run is simply repeated."""
+    ``seq`` holds the topic partition in its high bits (``sources.kafka``), and each
+    partition has a position of its own, the highest seq seen. They are saved only after
+    the typed rows are written, so a failed run is simply repeated."""
     root = store.job_root(spark, landing_dir, store_root)
+    part = F.shiftright("seq", kafka.OFFSET_BITS).alias("topic_partition")
     raw = landed.read_view_records(spark, landing_dir)
-    through = store.read_rows(spark, position_path, "through_seq BIGINT").agg(F.max("through_seq")).first()[0]
-    if through is None:
-        out = decode.valid_views(raw.where(F.lit(False)))
-    else:
-        out = decode.valid_views(raw.where(F.col("seq") > F.lit(through)))
-    written = store.replace(out, f"{root}/ingested_views")
-    top = raw.agg(F.max("seq")).first()[0]
-    if top is not None:
-        position = top if through is None else max(top, through)
-        store.replace(spark.createDataFrame([(position,)], "through_seq BIGINT"), position_path)
+    saved = store.read(spark, position_path, POSITION_SCHEMA)
+    # A topic has few partitions, so their positions fit into the filter of the scan.
+    positions = {r["topic_partition"]: r["through_seq"] for r in saved.collect()}
+    after = [(part == F.lit(p)) & (F.col("seq") > F.lit(through)) for p, through in positions.items()]
+    written = store.replace(decode.valid_views(raw.where(reduce(Column.__or__, after, F.lit(False)))), f"{root}/ingested_views")
+    ends = raw.groupBy(part).agg(F.max("seq").alias("through_seq"))
+    highest = ends.unionByName(saved).groupBy("topic_partition").agg(F.max("through_seq").alias("through_seq"))
+    store.replace(highest, position_path)
     return written
 
 
 def save_position(spark: SparkSession, position_path: str, through_seq: int) -> None:
-    store.replace(spark.createDataFrame([(through_seq,)], "through_seq BIGINT"), position_path)
+    """Saves the position of the topic partition that ``through_seq`` belongs to."""
+    row = [(through_seq >> kafka.OFFSET_BITS, through_seq)]
+    store.replace(spark.createDataFrame(row, POSITION_SCHEMA), position_path)

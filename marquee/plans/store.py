@@ -1,15 +1,11 @@
-"""Stored tables on plain Parquet: write only what changed, retry without harm.
+"""Stored tables: plain Parquet folders, and a small marker that says which are current.
 
-A table is a folder of committed writes, each under the number of the batch that
-made it. A write holds either the whole table (``replace``) or only the rows that
-the batch changed (``write_changes``). Readers take, per key, the newest row of
-the last whole write and the changes after it. ``compact`` writes that down as a
-new whole write, so that a reader never has many changes to go through.
-
-Data goes to a folder of its own and counts only once its marker in ``_commits``
-exists: readers see all of a write or nothing, a failed attempt is never read,
-and no write touches the files of another. ``retire`` deletes superseded folders
-that this session wrote itself and names the others, for a retention job.
+A store is a folder with one or more tables. A write puts its rows into new folders,
+one per partition; then a new marker names them in place of those they replace, for all
+tables at once. Readers follow the newest marker, so they see all of a write or nothing,
+a failed write leaves no trace, and reading takes as long after a million writes as
+after one. Folders that this session wrote and has since replaced are deleted after
+``KEPT_WRITES`` more writes, when no reader goes through them any more.
 
 The store root is a folder shared by the cluster. ``store_root`` takes it from
 ``marquee.store.root``, else from Spark's checkpoint folder.
@@ -18,17 +14,21 @@ The store root is a folder shared by the cluster. ``store_root`` takes it from
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_ROOT_CONF = "marquee.store.root"
-WHOLE, CHANGES = "whole", "changes"
+ROWS = "rows"
+KEPT_WRITES = 16
 
-# Folders written by this session, the only ones that ``retire`` deletes.
+# What this session wrote and replaced, oldest first, by store: the only files ever deleted.
 _written_here: set[str] = set()
+_replaced: dict[str, list[list[str]]] = defaultdict(list)
 
 
 def store_root(spark: SparkSession) -> str:
@@ -62,133 +62,120 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-class Commit(NamedTuple):
-    version: int
-    kind: str
-    folder: str
-
-
-def _all_commits(spark: SparkSession, table: str) -> list[Commit]:
-    fs, markers = file_system(spark, f"{table}/_commits")
-    if not fs.exists(markers):
-        return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(markers))
-    return [Commit(int(n.split("-")[0]), n.split("-")[1], f"{table}/write={n}") for n in names if n[0].isdigit()]
-
-
-def commits(spark: SparkSession, table: str, before: int | None = None) -> list[Commit]:
-    """The table's committed writes (below version ``before``, when given), oldest
-    first. Of a batch that was written again, the last attempt counts."""
-    last = {(c.version, c.kind): c for c in _all_commits(spark, table)}
-    return [c for c in last.values() if before is None or c.version < before]
-
-
-def _live(found: list[Commit]) -> list[Commit]:
-    """The last whole write and the changes after it."""
-    whole = [c for c in found if c.kind == WHOLE]
-    if not whole:
-        return found
-    return [whole[-1], *[c for c in found if c.kind == CHANGES and c.version > whole[-1].version]]
-
+@dataclass(frozen=True)
+class Write:
+    """Rows for one table. They replace the partitions they have rows for, or with ``whole``
+    the table; ``expired`` names partitions to drop besides."""
 
-def current_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Highest committed version (below ``before`` when given), or None."""
-    return max((c.version for c in commits(spark, table, before)), default=None)
+    rows: DataFrame
+    partition_by: Sequence[str] = ()
+    whole: bool = False
+    expired: Sequence[str] = ()
+    form: str = "parquet"
 
 
-def next_version(spark: SparkSession, table: str) -> int:
-    version = current_version(spark, table)
-    return 0 if version is None else version + 1
-
-
-def is_committed(spark: SparkSession, table: str, version: int) -> bool:
-    return any(c.version == version for c in commits(spark, table))
-
-
-def _write(df: DataFrame, table: str, version: int, kind: str, partition_by: list[str] | None, text: bool = False) -> str:
-    spark = df.sparkSession
-    attempt = sum((c.version, c.kind) == (version, kind) for c in _all_commits(spark, table))
-    name = f"{version:020d}-{kind}-{attempt:06d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.format("text" if text else "parquet").save(f"{table}/write={name}")
-    fs, marker = file_system(spark, f"{table}/_commits/{name}")
-    fs.create(marker, False).close()
-    _written_here.add(f"{table}/write={name}")
-    return f"{table}/write={name}"
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, dict[str, str]]]:
+    """Number of the newest marker, and per table the folder of each partition."""
+    fs, markers = file_system(spark, f"{path}/_commits")
+    if not fs.exists(markers):
+        return 0, {}
+    numbers = [s.getPath().getName() for s in fs.listStatus(markers)]
+    newest = max((n for n in numbers if n.isdigit()), default=None)
+    if newest is None:
+        return 0, {}
+    stream = fs.open(file_system(spark, f"{path}/_commits/{newest}")[1])
+    try:
+        return int(newest), json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _mark(spark: SparkSession, path: str, number: int, tables: dict[str, dict[str, str]]) -> None:
+    marker = f"{path}/_commits/{number:012d}"
+    fs, draft = file_system(spark, f"{path}/_commits/_{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(json.dumps(tables).encode())
+    out.close()
+    target = file_system(spark, marker)[1]
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another run wrote to {path} at the same time")
+    _written_here.add(marker)
+
+
+def _partitions(fs, folder, name: str = "") -> list[str]:
+    """The partition folders below ``folder``, such as ``date=2024-01-01/hour=3``."""
+    below = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()]
+    if not below:
+        return [name]
+    return [p for d in below for p in _partitions(fs, d, f"{name}/{d.getName()}".lstrip("/"))]
+
+
+def commit(spark: SparkSession, path: str, writes: dict[str, Write]) -> None:
+    """Writes to several tables of a store at once."""
+    number, tables = _current(spark, path)
+    replaced = [f"{path}/_commits/{number:012d}"] if number else []
+    for name, write in writes.items():
+        run = f"{name}/run=r{uuid.uuid4().hex[:16]}"
+        writer = write.rows.write.partitionBy(*write.partition_by) if write.partition_by else write.rows.write
+        writer.format(write.form).save(f"{path}/{run}")
+        found = _partitions(*file_system(spark, f"{path}/{run}"))
+        new = {p: f"{run}/{p}".rstrip("/") for p in found if p or not write.partition_by}
+        old = tables.get(name, {})
+        kept = {p: f for p, f in old.items() if not (write.whole or p in new or p in write.expired)}
+        replaced += [f"{path}/{f}" for p, f in old.items() if p not in kept]
+        tables[name] = kept | new
+        _written_here.update(f"{path}/{f}" for f in new.values())
+    _mark(spark, path, number + 1, tables)
+    _replaced[path].append(replaced)
+    clean_up(spark, path, KEPT_WRITES)
+
+
+def clean_up(spark: SparkSession, path: str, keep: int = 0) -> None:
+    """Deletes what this session wrote and has replaced, but for the last ``keep`` writes.
+
+    What earlier sessions left behind is named by no marker; a retention job may delete it."""
+    writes = _replaced[path]
+    while len(writes) > keep:
+        for old in writes.pop(0):
+            if old in _written_here:
+                fs, hpath = file_system(spark, old)
+                fs.delete(hpath, True)
+                _written_here.discard(old)
+
+
+def partitions(spark: SparkSession, path: str, table: str = ROWS) -> list[str]:
+    """Names of the table's current partitions."""
+    return list(_current(spark, path)[1].get(table, {}))
+
+
+def read(spark: SparkSession, path: str, schema, table: str = ROWS) -> DataFrame:
+    """The table's current rows; none before the first write."""
+    folders = _current(spark, path)[1].get(table, {})
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("basePath", f"{path}/{table}")
+    return reader.parquet(*[f"{path}/{f}" for f in folders.values()]).drop("run")
 
 
-def write_changes(df: DataFrame, table: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Commits the rows that batch ``version`` changed, in place of an earlier attempt at it."""
-    _write(df.withColumn("batch_id", F.lit(version).cast("bigint")), table, version, CHANGES, partition_by)
+def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publishes ``df`` as the whole table and returns it read back."""
+    commit(df.sparkSession, path, {ROWS: Write(df, partition_by, whole=True)})
+    return read(df.sparkSession, path, df.schema).select(*df.columns)
 
 
-def replace(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Publishes ``df`` as the whole table and returns it read back."""
-    spark = df.sparkSession
-    folder = _write(df, table, next_version(spark, table), WHOLE, partition_by)
-    return spark.read.schema(df.schema).parquet(folder)
+def replace_documents(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> list[str]:
+    """Publishes the one text column of ``df`` as lines of text files, one document a
+    line; returns the folders that hold them."""
+    commit(df.sparkSession, path, {ROWS: Write(df, partition_by, whole=True, form="text")})
+    return [f"{path}/{f}" for f in _current(df.sparkSession, path)[1][ROWS].values()]
 
 
-def replace_documents(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Publishes the one text column of ``df`` as lines of text files, one document
-    a line; returns the folder that holds them."""
-    return _write(df, path, next_version(df.sparkSession, path), WHOLE, partition_by, text=True)
+def append(df: DataFrame, path: str) -> None:
+    """Adds rows to a log. A retried batch adds its rows again, so readers drop repeated ones."""
+    df.write.mode("append").parquet(path)
 
 
-def read_rows(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """Every stored row that may be current, with the ``batch_id`` that wrote it
-    (null in a whole write); no rows for a table without a write."""
-    live = _live(commits(spark, table, before))
-    schema = f"{schema}, batch_id BIGINT"
-    if not live:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*[c.folder for c in live]).drop("write")
-
-
-def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the highest batch_id."""
-    order = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc_nulls_last())
-    return rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r", "batch_id")
-
-
-def read_current(spark: SparkSession, table: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
-    """The table's current row per key (as of the last batch below ``before``)."""
-    rows = read_rows(spark, table, schema, before)
-    live = _live(commits(spark, table, before))
-    # A whole write has one row per key already.
-    return rows.drop("batch_id") if [c.kind for c in live] == [WHOLE] else newest(rows, keys)
-
-
-def compact(
-    spark: SparkSession,
-    table: str,
-    schema: str,
-    keys: list[str],
-    partition_by: list[str] | None = None,
-    before: int | None = None,
-) -> None:
-    """Rewrites the table (as of the last batch below ``before``) with one row per key.
-
-    The new write takes the number of the last batch it holds, so later batches
-    go on as if nothing had happened. A compacted table stays as it is."""
-    live = _live(commits(spark, table, before))
-    if live and [c.kind for c in live] != [WHOLE]:
-        _write(read_current(spark, table, schema, keys, before), table, live[-1].version, WHOLE, partition_by)
-
-
-def retire(spark: SparkSession, table: str) -> list[str]:
-    """Deletes superseded folders that this session wrote; returns the others.
-
-    Call it once no reader is still going through the table as it was before."""
-    kept = set(_live(commits(spark, table)))
-    others = []
-    for old in [c for c in _all_commits(spark, table) if c not in kept]:
-        if old.folder not in _written_here:
-            others.append(old.folder)
-            continue
-        name = old.folder.rsplit("/write=", 1)[1]
-        for path in (f"{table}/_commits/{name}", old.folder):  # a folder without marker is not read
-            fs, hpath = file_system(spark, path)
-            fs.delete(hpath, True)
-        _written_here.discard(old.folder)
-    return others
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The distinct rows of a log; none before the first batch."""
+    fs, folder = file_system(spark, path)
+    return spark.read.schema(schema).parquet(path).distinct() if fs.exists(folder) else spark.createDataFrame([], schema)

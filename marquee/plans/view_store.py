@@ -1,20 +1,20 @@
 """The view stores: the all-time table per movie and the windowed tables.
 
-Both take batches of raw records in any order and write only the rows that a
-batch changes. The all-time table keeps each movie's ``last_seq``, so that counts
-add up and the title of the highest ``seq`` wins. The window tables rest on a
-table of totals per movie and second, kept the same way: a batch recomputes just
-the windows that hold a second it changed. Along with each version a store saves
-which records it added (``plans.seen``), so a replay in a later batch never
-counts twice and a record that arrives late or out of order still counts. Rejected
-records are not saved: they count once they arrive repaired.
+Both take batches of raw records in any order, with replays, and write only the
+partitions that a batch changes. The all-time table keeps each movie's ``last_seq``, so
+that counts add up and the title of the highest ``seq`` wins. The window tables rest on a
+table of totals per movie and second: a batch recomputes just the windows that hold a
+second it changed. Which records a store holds is kept beside it (``plans.seen``) and
+committed with it, so a retried batch adds nothing. Rejected records are not marked:
+they count once they arrive repaired.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.views import latest_title_and_counts, with_view_count
@@ -25,133 +25,175 @@ from marquee.sources import decode
 
 _COUNTS = ", ".join(f"{c} BIGINT" for c in CATEGORIES)
 TOTALS_COLUMNS = ["_id", "title", "view_count", *CATEGORIES]
-STORED_TOTALS_SCHEMA = f"_id BIGINT, title STRING, last_seq BIGINT, view_count BIGINT, {_COUNTS}"
-UPDATES_SCHEMA = f"_id BIGINT, title STRING, view_count BIGINT, {_COUNTS}"
-SECONDS_SCHEMA = f"_id BIGINT, sec BIGINT, last_seq BIGINT, title STRING, max_ts TIMESTAMP, {_COUNTS}, sec_day BIGINT"
+TOTALS_SCHEMA = f"_id BIGINT, title STRING, last_seq BIGINT, view_count BIGINT, {_COUNTS}, bucket BIGINT"
+UPDATES_SCHEMA = f"_id BIGINT, title STRING, view_count BIGINT, {_COUNTS}, batch_id BIGINT"
+SECONDS_SCHEMA = f"_id BIGINT, sec BIGINT, last_seq BIGINT, title STRING, {_COUNTS}, sec_hour BIGINT"
 WINDOW_SCHEMA = (
     "_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, title STRING, "
-    f"view_count BIGINT, {_COUNTS}, window_size_s INT, window_date DATE"
+    f"view_count BIGINT, {_COUNTS}, window_size_s INT, window_date DATE, window_hour INT"
 )
-WINDOW_KEYS = ["window_size_s", "window_date", "_id", "window_start"]
-WINDOW_PARTITIONS = ["window_size_s", "window_date"]
+WINDOW_KEYS = ["_id", "window_start"]
+WINDOW_PARTITIONS = ["window_size_s", "window_date", "window_hour"]
 WINDOW_STORE_COLUMNS = ["window_size_s", "_id", "window_start", "window_end", "title", "view_count", *CATEGORIES]
+BUCKETS = 16
+
+
+def bucket_of(movie_id: Column) -> Column:
+    return F.pmod(F.xxhash64(movie_id), F.lit(BUCKETS))
+
+
+def laid_out(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows gathered by partition in files of a good size, sorted by movie, so that reading
+    one movie skips the others."""
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, "_id")
 
 
 def totals_delta(views: DataFrame) -> DataFrame:
-    """Per movie: last_seq, its title and the counts of these views."""
+    """Per movie: title, last_seq and the counts of these views, and the movie's bucket."""
     counted = with_view_count(latest_title_and_counts(views, "_id"))
-    return counted.select("_id", "title", "last_seq", "view_count", *CATEGORIES)
+    return counted.select("_id", "title", "last_seq", "view_count", *CATEGORIES, bucket_of(F.col("_id")).alias("bucket"))
+
+
+def _added_up(stored: DataFrame, delta: DataFrame, partition: str, keys: list[str], counts: list[str]) -> DataFrame:
+    """All rows of the partitions that ``delta`` touches, with ``delta`` added."""
+    old = stored.join(delta.select(partition).distinct(), partition, "left_semi")
+    latest = [F.max_by("title", "last_seq").alias("title"), F.max("last_seq").alias("last_seq")]
+    return old.unionByName(delta).groupBy(partition, *keys).agg(*latest, *[F.sum(c).alias(c) for c in counts])
 
 
-def _added(delta: DataFrame, stored: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
-    """The rows of ``delta`` after adding what is stored under their keys."""
-    old = stored.select(*keys, *[F.col(c).alias(f"_{c}") for c in ["title", "last_seq", *counts]])
-    both = delta.join(old, keys, "left")
-    title = F.when(F.col("_last_seq") > F.col("last_seq"), F.col("_title")).otherwise(F.col("title"))
-    sums = [(F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c) for c in counts]
-    return both.select(*keys, title.alias("title"), F.greatest("last_seq", "_last_seq").alias("last_seq"), *sums)
+def replace_view_totals(views: DataFrame, path: str) -> None:
+    """Publish the totals of ``views`` as the whole all-time table."""
+    totals = store.Write(laid_out(totals_delta(views), ["bucket"]), ["bucket"], whole=True)
+    store.commit(views.sparkSession, path, {store.ROWS: totals, "seen": seen.only(views)})
 
 
-def upsert_view_totals(raw_batch: DataFrame, table_path: str, version: int) -> None:
+def upsert_view_totals(raw_batch: DataFrame, path: str, updates: str | None = None, batch_id: int = 0) -> None:
     """Merge one batch of raw view records into the stored all-time table.
 
-    ``version`` must increase from batch to batch (a stream's batch id). A
-    batch already committed is skipped; one that failed half-way is recomputed
-    from the versions before it.
-    """
+    With ``updates``, the new rows of changed movies are first added to that log under
+    ``batch_id``, so that a batch that fails in between only repeats them."""
     spark = raw_batch.sparkSession
-    if store.is_committed(spark, table_path, version):
-        return
-    raw = seen.unseen(raw_batch, f"{table_path}/seen", before=version)
-    views = decode.valid_views(raw, columns=["seq", "_id", "title", "view_category"])
+    views = decode.valid_views(seen.unseen(raw_batch, path), columns=["seq", "_id", "title", "view_category"]).persist()
+    stored = store.read(spark, path, TOTALS_SCHEMA)
     delta = totals_delta(views)
-    stored = store.read_current(spark, table_path, STORED_TOTALS_SCHEMA, ["_id"], before=version)
-    seen.save(views, f"{table_path}/seen", version)
-    store.write_changes(_added(delta, stored, ["_id"], ["view_count", *CATEGORIES]), table_path, version)
+    merged = _added_up(stored, delta, "bucket", ["_id"], ["view_count", *CATEGORIES])
+    if updates:
+        changed = merged.join(delta.select("_id"), "_id", "left_semi").select(*TOTALS_COLUMNS)
+        store.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), updates)
+    store.commit(spark, path, {store.ROWS: store.Write(laid_out(merged, ["bucket"]), ["bucket"]), "seen": seen.also(views, path)})
+    views.unpersist()
 
 
-def read_totals(spark: SparkSession, table_path: str) -> DataFrame:
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """The stored all-time table; no rows before the first batch."""
-    return store.read_current(spark, table_path, STORED_TOTALS_SCHEMA, ["_id"]).select(*TOTALS_COLUMNS)
+    return store.read(spark, path, TOTALS_SCHEMA).select(*TOTALS_COLUMNS)
 
 
-def compact_totals(spark: SparkSession, table_path: str) -> None:
-    """One stored row per movie, and one set of counted positions."""
-    done = store.next_version(spark, table_path)
-    store.compact(spark, table_path, STORED_TOTALS_SCHEMA, ["_id"], before=done)
-    seen.compact(spark, f"{table_path}/seen", before=done)
+def read_movie(spark: SparkSession, path: str, movie_id: int) -> DataFrame:
+    """One movie's row of the all-time table: reads one bucket, and there only its id."""
+    wanted = F.lit(movie_id).cast("bigint")
+    stored = store.read(spark, path, TOTALS_SCHEMA)
+    return stored.where((F.col("bucket") == bucket_of(wanted)) & (F.col("_id") == wanted)).select(*TOTALS_COLUMNS)
 
 
 # --- windowed tables ----------------------------------------------------------------
 
 
 def window_rows(views: DataFrame, sizes: tuple[int, ...] = (SHORT_WINDOW_S, LONG_WINDOW_S)) -> DataFrame:
-    """Hopping-window rows of every size, tagged with window_size_s and window_date."""
+    """Hopping-window rows of every size with the partition they are stored in."""
     return reduce(DataFrame.unionByName, [tagged(sliding_counts(views, size, 1), size) for size in sizes])
 
 
 def tagged(windows: DataFrame, size_s: int) -> DataFrame:
-    return windows.withColumns({"window_size_s": F.lit(size_s), "window_date": F.to_date("window_start")})
+    start = F.col("window_start")
+    return windows.withColumns({"window_size_s": F.lit(size_s), "window_date": F.to_date(start), "window_hour": F.hour(start)})
 
 
-def day_of(second: Column) -> Column:
-    """UTC day number, the same under any session time zone."""
-    return F.floor(second / F.lit(86_400)).cast("bigint")
+def partition_name(row: Row) -> str:
+    """The folder that a row with these window partition values is stored in."""
+    return "/".join(f"{c}={row[c]}" for c in WINDOW_PARTITIONS)
 
 
-def changed_windows(
-    spark: SparkSession, seconds_path: str, version: int, size_s: int, lo: int | None = None
-) -> DataFrame:
-    """The ``size_s`` windows, starting at ``lo`` or later, that hold a second which
-    ``version`` changed, with the newest totals of all seconds they hold.
+def hour_of(second: Column) -> Column:
+    """Hours since the Unix epoch."""
+    return F.floor(second / F.lit(3600)).cast("bigint")
 
-    Only stored seconds near a changed one are read, however far apart the
-    changed seconds of a movie lie."""
-    stored = store.read_rows(spark, seconds_path, SECONDS_SCHEMA, before=version + 1)
-    mine = stored.where(F.col("batch_id") == F.lit(version))
-    ends = F.array(day_of(F.col("sec") - size_s), day_of(F.col("sec") + size_s))
-    days = [r[0] for r in mine.select(F.explode(ends)).distinct().collect()]  # a few dates at most
+
+def changed_windows(seconds: DataFrame, changed: DataFrame, size_s: int, lo: int | None = None) -> DataFrame:
+    """The ``size_s`` windows, starting at ``lo`` or later, that hold a second of ``changed
+    (_id, sec)``, from ``seconds``, the current totals around them."""
     block = F.floor(F.col("sec") / F.lit(size_s))
-    near = mine.select("_id", F.explode(F.array(block - 1, block, block + 1)).alias("_block")).distinct()
-    seconds = stored.where(F.col("sec_day").isin(days)).withColumn("_block", block).join(near, ["_id", "_block"], "left_semi")
-    touched = mine.select("_id", "sec", F.lit(1).alias("_touched"))
-    marked = store.newest(seconds, ["_id", "sec"]).join(touched, ["_id", "sec"], "left").fillna(0, ["_touched"])
+    near = changed.select("_id", F.explode(F.array(block - 1, block, block + 1)).alias("_block")).distinct()
+    rows = seconds.withColumn("_block", block).join(near, ["_id", "_block"], "left_semi")
+    touched = changed.select("_id", "sec", F.lit(1).alias("_touched"))
+    marked = rows.join(touched, ["_id", "sec"], "left").fillna(0, ["_touched"])
     return tagged(sweep_seconds(marked, size_s, 1, lo=lo, touched="_touched"), size_s)
 
 
-def upsert_windows(
-    raw_batch: DataFrame,
-    table_path: str,
-    version: int,
-    sizes: tuple[int, ...] = (SHORT_WINDOW_S, LONG_WINDOW_S),
-) -> None:
-    """Merge one batch of raw view records into the stored windows.
+def _around(stored: DataFrame, changed: DataFrame, reach_s: int) -> DataFrame:
+    """Stored seconds of every hour within ``reach_s`` of a changed one."""
+    ends = F.array(hour_of(F.col("sec") - reach_s), hour_of(F.col("sec") + reach_s))
+    return stored.join(changed.select(F.explode(ends).alias("sec_hour")).distinct(), "sec_hour", "left_semi")
 
-    Late views count in all their windows. Batches are numbered, skipped and
-    retried as in the all-time table."""
-    spark = raw_batch.sparkSession
-    if store.is_committed(spark, table_path, version):
-        return
-    raw = seen.unseen(raw_batch, f"{table_path}/seen", before=version)
-    views = decode.valid_views(raw, columns=["seq", "_id", "title", "view_category", "ts"])
-    keys, seconds_path = ["sec_day", "_id", "sec"], f"{table_path}/seconds"
-    stored = store.newest(store.read_rows(spark, seconds_path, SECONDS_SCHEMA, before=version), keys)
-    delta = per_second(views).withColumn("sec_day", day_of(F.col("sec")))
-    store.write_changes(_added(delta, stored, keys, list(CATEGORIES)), seconds_path, version, ["sec_day"])
-    seen.save(views, f"{table_path}/seen", version)
-    windows = reduce(DataFrame.unionByName, [changed_windows(spark, seconds_path, version, size) for size in sizes])
-    store.write_changes(windows, table_path, version, WINDOW_PARTITIONS)
-
-
-def read_windows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored windows; a row without counts marks a window that no longer exists."""
-    current = store.read_current(spark, table_path, WINDOW_SCHEMA, WINDOW_KEYS)
-    return current.where(F.col("view_count").isNotNull()).select(*WINDOW_STORE_COLUMNS, "window_date")
-
-
-def compact_windows(spark: SparkSession, table_path: str) -> None:
-    """One stored row per window and per second, and one set of counted positions."""
-    done = store.next_version(spark, table_path)
-    store.compact(spark, table_path, WINDOW_SCHEMA, WINDOW_KEYS, WINDOW_PARTITIONS, before=done)
-    store.compact(spark, f"{table_path}/seconds", SECONDS_SCHEMA, ["sec_day", "_id", "sec"], ["sec_day"], before=done)
-    seen.compact(spark, f"{table_path}/seen", before=done)
+
+def _commit_windows(
+    path: str,
+    seconds: DataFrame,
+    changed: DataFrame,
+    sizes: tuple[int, ...],
+    beside: dict[str, store.Write],
+    lo: int | None = None,
+    expired: Sequence[str] = (),
+) -> None:
+    """Writes the hours of ``seconds`` with a ``changed`` second, the hours of windows that hold
+    one, and what else belongs to the batch."""
+    spark = seconds.sparkSession
+    own_hours = changed.select(hour_of(F.col("sec")).alias("sec_hour")).distinct()
+    own_seconds = laid_out(seconds.join(own_hours, "sec_hour", "left_semi"), ["sec_hour"])
+    windows = reduce(DataFrame.unionByName, [changed_windows(seconds, changed, size, lo) for size in sizes]).persist()
+    touched = windows.select(*WINDOW_PARTITIONS).distinct()
+    stored = store.read(spark, path, WINDOW_SCHEMA).join(touched, WINDOW_PARTITIONS, "left_semi")
+    keys = [*WINDOW_PARTITIONS, *WINDOW_KEYS]
+    rows = stored.join(windows.select(*keys), keys, "left_anti").unionByName(windows)
+    writes = {
+        store.ROWS: store.Write(laid_out(rows, WINDOW_PARTITIONS), WINDOW_PARTITIONS),
+        "seconds": store.Write(own_seconds, ["sec_hour"], expired=expired),
+    }
+    store.commit(spark, path, writes | beside)
+    windows.unpersist()
+
+
+def upsert_windows(raw_batch: DataFrame, path: str, sizes: tuple[int, ...] = (SHORT_WINDOW_S, LONG_WINDOW_S)) -> None:
+    """Merge one batch of raw view records into the stored windows; late views count in all
+    their windows."""
+    views = decode.valid_views(seen.unseen(raw_batch, path), columns=["seq", "_id", "title", "view_category", "ts"]).persist()
+    delta = per_second(views).withColumn("sec_hour", hour_of(F.col("sec")))
+    stored = _around(store.read(raw_batch.sparkSession, path, SECONDS_SCHEMA, "seconds"), delta, max(sizes))
+    latest = [F.max_by("title", "last_seq").alias("title"), F.max("last_seq").alias("last_seq")]
+    counts = [F.sum(c).alias(c) for c in CATEGORIES]
+    seconds = stored.unionByName(delta).groupBy("sec_hour", "_id", "sec").agg(*latest, *counts).persist()
+    _commit_windows(path, seconds, delta.select("_id", "sec"), sizes, {"seen": seen.also(views, path)})
+    seconds.unpersist()
+    views.unpersist()
+
+
+def replace_seconds(
+    fresh: DataFrame, path: str, size_s: int, beside: dict[str, store.Write], lo: int | None = None
+) -> None:
+    """Put new totals per movie and second in place of the stored ones, and recompute the
+    windows they lie in, but none that starts before ``lo``.
+
+    Stored hours that no window from ``lo`` on reaches are dropped."""
+    spark = fresh.sparkSession
+    fresh = fresh.withColumn("sec_hour", hour_of(F.col("sec"))).drop("max_ts")
+    names = store.partitions(spark, path, "seconds") if lo is not None else []
+    expired = [n for n in names if int(n.split("=")[1]) < lo // 3600]
+    stored = _around(store.read(spark, path, SECONDS_SCHEMA, "seconds"), fresh, size_s)
+    seconds = stored.join(fresh, ["sec_hour", "_id", "sec"], "left_anti").unionByName(fresh).persist()
+    _commit_windows(path, seconds, fresh.select("_id", "sec"), (size_s,), beside, lo, expired)
+    seconds.unpersist()
+
+
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The stored windows, with the date and hour they are stored under."""
+    return store.read(spark, path, WINDOW_SCHEMA).select(*WINDOW_STORE_COLUMNS, "window_date", "window_hour")

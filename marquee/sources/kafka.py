@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+OFFSET_BITS = 40
+
+
 def envelope(df: DataFrame, seq_from_partition: bool = False) -> DataFrame:
     """Kafka source rows (key, value, partition, offset, timestamp) as the raw
     envelope (seq, key, ts, value) that the decoders read."""
     seq = F.col("offset")
     if seq_from_partition:
-        seq = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")
+        seq = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
     return df.select(
         seq.alias("seq"),
         F.col("key").cast("string").alias("key"),

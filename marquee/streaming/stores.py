@@ -4,16 +4,15 @@ Queries read the landed topics as file streams (``sources.landed``) or Kafka
 (``sources.kafka``); the transformations are the batch operators.
 
 * **All-time table** -- ``foreachBatch`` merges each micro-batch into the stored
-  per-movie table (``plans.view_store.upsert_view_totals``), writing only the
-  movies it changed. These rows also go to a table of updates, which keeps them
-  when the per-movie table is compacted. The version is the
-  batch id, so a retried batch is skipped or written again, and replays are
-  dropped by the stored positions. Late records always count.
+  per-movie table (``plans.view_store.upsert_view_totals``) and adds the changed
+  rows to a log of updates. Replays and retried batches are dropped by the
+  stored record bitmaps. Late records always count.
 * **Window tables** -- Spark keeps per-movie, per-second totals as state
   (a one-second ``window()``, so no view is expanded into its many hopping
-  windows), in update mode. Each batch stores its changed seconds, then
-  recomputes just the windows holding them (``view_store.changed_windows``).
-  Windows whose end is at or before the watermark that Spark applies to late
+  windows), in update mode. Each batch recomputes just the windows holding a
+  changed second (``view_store.replace_seconds``) and drops the stored seconds that
+  no open window reaches, so a batch reads as much after a year as on the first
+  day. Windows whose end is at or before the watermark that Spark applies to late
   rows are closed: late views amend open windows only. Replays are collapsed
   with ``dropDuplicatesWithinWatermark``.
 * **Pairs** -- a stream-stream inner join with watermarks on both sides and
@@ -36,8 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.categories import category_flags
 from marquee.operators import leaderboards, ratings
-from marquee.plans import store, view_store
-from marquee.plans.view_store import SECONDS_SCHEMA, WINDOW_PARTITIONS, read_totals, upsert_view_totals
+from marquee.plans import backfill, store, view_store
+from marquee.plans.view_store import read_totals, upsert_view_totals
 from marquee.schemas import (
     CATEGORIES,
     JOIN_BAND_S,
@@ -52,11 +51,8 @@ from marquee.schemas import (
 )
 from marquee.sources import decode, landed
 
-QUARANTINE_KEYS = ["topic", "seq"]
 QUARANTINE_SCHEMA = "topic STRING, seq BIGINT, value STRING, reason STRING"
-# A store is compacted after this many batches, so that readers have few changes to merge.
-COMPACT_EVERY = 256
-SCORE_SCHEMA = "_id BIGINT, score_sum DOUBLE, pair_count BIGINT, mean_score DOUBLE"
+CLOCK_SCHEMA = "batch_id BIGINT, max_us BIGINT"
 # The dashboard polls its boards this often.
 REFRESH_S = 5
 
@@ -81,33 +77,15 @@ def _source(spark: SparkSession, landing_dir: str, table: str, files_per_batch:
 # --- views -------------------------------------------------------------------------
 
 
-def log_updates(spark: SparkSession, totals_path: str) -> str:
-    """Appends the changed rows of every batch that the table of updates lacks;
-    returns its path. It is never compacted."""
-    path = f"{totals_path}_updates"
-    logged = {c.version for c in store.commits(spark, path)}
-    for c in store.commits(spark, totals_path):
-        if c.kind == store.CHANGES and c.version not in logged:
-            changed = spark.read.schema(view_store.STORED_TOTALS_SCHEMA).parquet(c.folder)
-            store.write_changes(changed.select(*view_store.TOTALS_COLUMNS), path, c.version)
-    return path
-
-
 def run_view_totals(
     raw_views: DataFrame, root: str, name: str = "view_totals", trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the all-time table and the views quarantine."""
-    totals_path = f"{root}/{name}"
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rejects = decode.rejected(decode.decode_views(batch), VIEWS_TOPIC)
-        store.write_changes(rejects, f"{root}/quarantine", batch_id)
-        upsert_view_totals(batch, totals_path, batch_id)
+        store.append(decode.rejected(decode.decode_views(batch), VIEWS_TOPIC), f"{root}/quarantine")
+        upsert_view_totals(batch, f"{root}/{name}", f"{root}/{name}_updates", batch_id)
         batch.unpersist()
-        log_updates(batch.sparkSession, totals_path)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            view_store.compact_totals(batch.sparkSession, totals_path)
 
     writer = raw_views.writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", f"{root}/_checkpoints/{name}"
@@ -136,11 +114,6 @@ def second_counts(valid: DataFrame, size_s: int, lateness_s: int) -> DataFrame:
     return agg.select("_id", F.unix_seconds(F.col("w.start")).alias("sec"), "last_seq", "title", "max_ts", *CATEGORIES)
 
 
-def _clock_before(spark: SparkSession, clock_path: str, batch_id: int) -> int | None:
-    """Latest event time, in microseconds, seen by the batches before ``batch_id``."""
-    return store.read_rows(spark, clock_path, "max_us BIGINT", before=batch_id).agg(F.max("max_us")).first()[0]
-
-
 def first_open_start(clock_us: int, size_s: int, lateness_s: int) -> int:
     """Earliest window start whose window is still open at the watermark
     ``clock - lateness`` (milliseconds, as Spark keeps it): a window is
@@ -152,24 +125,21 @@ def first_open_start(clock_us: int, size_s: int, lateness_s: int) -> int:
 def update_windows(batch: DataFrame, batch_id: int, path: str, size_s: int, lateness_s: int) -> None:
     """Merge one micro-batch of changed per-second totals into the window table.
 
-    The changed seconds are stored first and read back, so the rest of the
-    batch works from a written table. As in Spark's own stateful operators, a
-    window is closed to late rows once its end is at or before the watermark of
-    the previous batch: the latest event time of the batches before that one,
-    minus the lateness.
-    """
+    As in Spark's own stateful operators, a window is closed to late rows once its end is
+    at or before the watermark of the previous batch: the latest event time of the batches
+    before that one, minus the lateness. The store keeps that clock for its last batches."""
     spark = batch.sparkSession
-    seconds_path, clock_path = f"{path}/seconds", f"{path}/clock"
-    store.write_changes(batch.withColumn("sec_day", view_store.day_of(F.col("sec"))), seconds_path, batch_id, ["sec_day"])
-    stored = store.read_rows(spark, seconds_path, SECONDS_SCHEMA, before=batch_id + 1)
-    newest = stored.where(F.col("batch_id") == F.lit(batch_id)).agg(F.max(F.unix_micros("max_ts")).alias("max_us"))
-    store.write_changes(newest, clock_path, batch_id)
-    # Spark drops late rows by the watermark the previous batch ran with,
-    # which it took from the clock of the batches before that one.
-    late_clock = _clock_before(spark, clock_path, batch_id - 1)
+    batch = batch.persist()
+    earlier = [r for r in store.read(spark, path, CLOCK_SCHEMA, "clock").collect() if r["batch_id"] < batch_id]
+    late_clock = max((r["max_us"] for r in earlier if r["batch_id"] < batch_id - 1), default=None)
     lo = None if late_clock is None else first_open_start(late_clock, size_s, lateness_s)
-    windows = view_store.changed_windows(spark, seconds_path, batch_id, size_s, lo)
-    store.write_changes(windows, path, batch_id, WINDOW_PARTITIONS)
+    newest = batch.agg(F.max(F.unix_micros("max_ts"))).first()[0]
+    if newest is not None:
+        now = max([newest, *[r["max_us"] for r in earlier]])
+        kept = sorted(earlier, key=lambda r: r["batch_id"])[-2:]
+        clock = spark.createDataFrame([*map(tuple, kept), (batch_id, now)], CLOCK_SCHEMA)
+        view_store.replace_seconds(batch, path, size_s, {"clock": store.Write(clock)}, lo)
+    batch.unpersist()
 
 
 def run_view_windows(
@@ -199,12 +169,12 @@ def run_view_windows(
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """The stored row per movie and window start; no rows before the first batch."""
-    return view_store.read_windows(spark, path).drop("window_size_s", "window_date")
+    return view_store.read_windows(spark, path).drop("window_size_s", "window_date", "window_hour")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """One row per rejected (topic, seq) of a stored quarantine."""
-    return store.read_current(spark, path, QUARANTINE_SCHEMA, QUARANTINE_KEYS)
+    return store.read_log(spark, path, QUARANTINE_SCHEMA)
 
 
 def stream_view_stores(
@@ -234,8 +204,12 @@ def stream_count_updates(spark: SparkSession, landing_dir: str, store_root: str
     """Every emitted update: batch_id and the movie's new all-time counts."""
     root = _live_root(spark, landing_dir, store_root)
     run_view_totals(_source(spark, landing_dir, VIEW_RECORDS, None), root)
-    updates = log_updates(spark, f"{root}/view_totals")
-    return store.read_rows(spark, updates, view_store.UPDATES_SCHEMA)
+    return read_updates(spark, f"{root}/view_totals_updates")
+
+
+def read_updates(spark: SparkSession, path: str) -> DataFrame:
+    """The log of updates, each once also where a batch was retried."""
+    return store.read_log(spark, path, view_store.UPDATES_SCHEMA)
 
 
 def stream_hopping_views_1m(
@@ -278,11 +252,11 @@ def run_validation(
     if strict:
         decoded = decode.strict(decoded, topic)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, _batch_id: int) -> None:
         rejects = batch.where(F.col("reason").isNotNull()).select(
             F.lit(topic).alias("topic"), "seq", "value", "reason"
-        ).dropDuplicates(["seq"])
-        store.write_changes(rejects, f"{root}/quarantine_{topic}", batch_id)
+        )
+        store.append(rejects.distinct(), f"{root}/quarantine_{topic}")
 
     quarantine = _run(
         decoded.writeStream.foreachBatch(per_batch).option(
@@ -384,10 +358,14 @@ def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> S
     sums = pairs.groupBy("_id").agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("pair_count"))
     scores = sums.withColumn("mean_score", F.col("score_sum") / F.col("pair_count"))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_changes(batch, path, batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            store.compact(spark, path, SCORE_SCHEMA, ["_id"])
+    def per_batch(batch: DataFrame, _batch_id: int) -> None:
+        # The batch holds the whole new sums of changed movies.
+        batch = batch.withColumn("bucket", view_store.bucket_of(F.col("_id"))).persist()
+        stored = store.read(spark, path, backfill.SCORE_SCHEMA)
+        others = stored.join(batch.select("bucket").distinct(), "bucket", "left_semi").join(batch.select("_id"), "_id", "left_anti")
+        rows = view_store.laid_out(others.unionByName(batch), ["bucket"])
+        store.commit(spark, path, {store.ROWS: store.Write(rows, ["bucket"])})
+        batch.unpersist()
 
     return _run(
         scores.writeStream.outputMode("update")
@@ -399,7 +377,7 @@ def run_scores(spark: SparkSession, root: str, trigger: dict | None = None) -> S
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
     """The stored score sums per movie, with the mean."""
-    return store.read_current(spark, f"{root}/pair_scores", SCORE_SCHEMA, ["_id"])
+    return backfill.read_mean_scores(spark, f"{root}/pair_scores")
 
 
 def read_pairs(spark: SparkSession, root: str) -> DataFrame:

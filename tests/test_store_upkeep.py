@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 from datetime import timedelta
 
@@ -23,21 +24,47 @@ def landing(spark):
     return folder
 
 
-def test_a_batch_writes_only_the_movies_it_changes(spark):
+def test_a_batch_writes_only_the_buckets_it_changes(spark):
     path = tempfile.mkdtemp(prefix="marquee-store-") + "/totals"
-    for version, rows in enumerate([[view(1), view(2, movie=2)], [view(3, movie=2)]]):
-        view_store.upsert_view_totals(spark.createDataFrame(rows, RAW_TOPIC_SCHEMA), path, version)
-    last = store.read_rows(spark, path, view_store.STORED_TOTALS_SCHEMA).where("batch_id = 1")
-    assert [(r["_id"], r["view_count"]) for r in last.collect()] == [(2, 2)]
+    merge = lambda *rows: view_store.upsert_view_totals(spark.createDataFrame(list(rows), RAW_TOPIC_SCHEMA), path)
+    merge(view(1), view(2, movie=2))
+    before = store._current(spark, path)[1]["rows"]
+    merge(view(3, movie=2))
+    after = store._current(spark, path)[1]["rows"]
+    assert len(before) == 2 and len(set(before.values()) & set(after.values())) == 1
+    assert [(r["_id"], r["view_count"]) for r in view_store.read_movie(spark, path, 2).collect()] == [(2, 2)]
+
+
+def test_a_failed_write_leaves_no_trace(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="marquee-store-") + "/totals"
+    first, second = (spark.createDataFrame([view(s)], RAW_TOPIC_SCHEMA) for s in (1, 2))
+    view_store.upsert_view_totals(first, path)
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_mark", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            view_store.upsert_view_totals(second, path)
+    assert view_store.read_totals(spark, path).first()["view_count"] == 1
+    for _ in range(2):  # the retried batch counts once
+        view_store.upsert_view_totals(second, path)
+        assert view_store.read_totals(spark, path).first()["view_count"] == 2
+
+
+def test_a_batch_costs_the_same_after_many_others(spark):
+    path = tempfile.mkdtemp(prefix="marquee-store-") + "/t"
+    for i in range(40):
+        store.commit(spark, path, {store.ROWS: store.Write(spark.range(1), expired=[str(i)])})
+    files = lambda folder: [f for f in os.listdir(folder) if not f.startswith(".")]
+    assert len(files(f"{path}/_commits")) <= store.KEPT_WRITES + 1
+    assert len(files(f"{path}/rows")) <= store.KEPT_WRITES + 1
 
 
 def test_a_late_batch_keeps_the_title_of_the_highest_position(spark):
     path = tempfile.mkdtemp(prefix="marquee-store-")
     old, new = ((s, "1", START, json.dumps({"_id": 1, "title": t, "view_category": "full"})) for s, t in ((1, "old"), (2, "new")))
-    for version, row in enumerate([new, old]):
+    for row in [new, old]:
         raw = spark.createDataFrame([row], RAW_TOPIC_SCHEMA)
-        view_store.upsert_view_totals(raw, f"{path}/totals", version)
-        view_store.upsert_windows(raw, f"{path}/windows", version, (60,))
+        view_store.upsert_view_totals(raw, f"{path}/totals")
+        view_store.upsert_windows(raw, f"{path}/windows", (60,))
     assert [(r["title"], r["view_count"]) for r in view_store.read_totals(spark, f"{path}/totals").collect()] == [("new", 2)]
     windows = view_store.read_windows(spark, f"{path}/windows").select("title", "view_count")
     assert windows.count() == 60 and windows.distinct().collect() == [("new", 2)]
@@ -61,14 +88,14 @@ def test_compaction_changes_no_row_and_merges_carry_on(spark, landing):
     assert_same_rows(scores.toPandas(), jobs.mean_score(spark, landing).toPandas())
 
 
-def test_retiring_leaves_folders_of_other_sessions(spark, monkeypatch):
+def test_folders_of_other_sessions_stay(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="marquee-store-") + "/t"
     store.replace(spark.range(1), path)
-    old = store.commits(spark, path)[0].folder
+    old = store._current(spark, path)[1]["rows"][""]
     monkeypatch.setattr(store, "_written_here", set())
     store.replace(spark.range(2), path)
-    assert store.retire(spark, path) == [old]
-    assert spark.read.parquet(old).count() == 1
+    store.clean_up(spark, path)
+    assert spark.read.parquet(f"{path}/{old}").count() == 1
 
 
 def test_range_backfill_replaces_only_its_windows(spark, landing):

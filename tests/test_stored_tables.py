@@ -35,8 +35,8 @@ def test_two_topic_partitions_over_two_batches(spark):
     high = 1 << 48  # the topic partition is in the high bits of seq
     batches = [[view(1), view(high + 1)], [view(2), view(high + 2), view(3), view(1)]]
     path = tempfile.mkdtemp(prefix="marquee-seen-") + "/totals"
-    for version in (0, 1, 1):
-        view_store.upsert_view_totals(spark.createDataFrame(batches[version], RAW_TOPIC_SCHEMA), path, version)
+    for batch in (0, 1, 1):
+        view_store.upsert_view_totals(spark.createDataFrame(batches[batch], RAW_TOPIC_SCHEMA), path)
     assert view_store.read_totals(spark, path).first()["view_count"] == 5
 
 

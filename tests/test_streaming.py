@@ -41,18 +41,16 @@ def test_view_totals_stream_equals_batch_across_restarts(spark, sf0001):
     expected = jobs.view_totals(spark, sf0001)
     assert_same_rows(got.toPandas(), expected.toPandas())
     # Replaying a batch that is already committed changes nothing.
-    version = store.current_version(spark, f"{root}/view_totals")
     from marquee.plans.view_store import upsert_view_totals
 
-    upsert_view_totals(landed.read_view_records(spark, sf0001), f"{root}/view_totals", version)
+    upsert_view_totals(landed.read_view_records(spark, sf0001), f"{root}/view_totals")
     assert_same_rows(stores.read_totals(spark, f"{root}/view_totals").toPandas(), expected.toPandas())
 
 
-def test_count_updates_outlast_compaction(spark, monkeypatch):
-    monkeypatch.setattr(stores, "COMPACT_EVERY", 2)
+def test_every_update_stays_listed(spark):
     landing = tempfile.mkdtemp(prefix="marquee-landing-")
     expected = []
-    # Made-up views of two movies; the table is compacted after the second batch.
+    # Made-up views of two movies.
     for batch, (movie, count) in enumerate([(1, 1), (1, 2), (2, 1)]):
         land(spark, landing, "view_records", batch, [view(batch, movie=movie)])
         updates = stores.stream_count_updates(spark, landing, f"{landing}/store")
@@ -94,7 +92,7 @@ def test_merges_equal_full_recompute(spark, sf001):
         assert_same_rows(merged_scores.toPandas(), jobs.mean_score(spark, sf001).toPandas(), rel=1e-9)
 
 
-def test_late_views_amend_open_windows_only(spark):
+def test_late_views_amend_open_windows_only(spark, monkeypatch):
     # Made-up views in six arrival batches: a replay of an earlier record,
     # late views whose windows are all open, partly closed or all closed,
     # and a view behind the watermark after the clock jumps ahead.
@@ -125,6 +123,9 @@ def test_late_views_amend_open_windows_only(spark):
 
     root = tempfile.mkdtemp(prefix="marquee-live-")
     src = landed.stream_landed(spark, landing, "view_records", max_files_per_trigger=1)
+    ids = []
+    update = stores.update_windows
+    monkeypatch.setattr(stores, "update_windows", lambda batch, i, *args: (ids.append(i) if batch.count() else None, update(batch, i, *args)))
     stores.run_view_windows(src, root, size, lateness)
     path = f"{root}/window_store_{size}s"
     got = stores.read_windows(spark, path).select(*jobs.windows.WINDOW_COLUMNS)
@@ -133,8 +134,6 @@ def test_late_views_amend_open_windows_only(spark):
     # whose end is after the watermark Spark applies to late rows in its
     # batch, the clock of the batches before the previous one minus the
     # lateness (milliseconds).
-    clock = store.read_rows(spark, f"{path}/clock", "max_us BIGINT").where("max_us IS NOT NULL")
-    ids = sorted(r["batch_id"] for r in clock.collect())
     assert len(ids) == len(batches)
     cats = ("start_only", "half", "full")
     cells, seen = {}, set()
@@ -192,7 +191,7 @@ def _board_after(spark, root: str, rows: int, seconds: int = 60):
     board = []
     for _ in range(seconds):
         schema = "target STRING, rank INT, name STRING, value DOUBLE"
-        stored = store.read_current(spark, f"{root}/leaderboards", schema, ["target", "rank"])
+        stored = store.read(spark, f"{root}/leaderboards", schema)
         board = stored.where("target = 'leaderboardBestScore'").orderBy("rank").select("name", "value").collect()
         if len(board) == rows:
             break
