@@ -14,7 +14,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.ids import movie_id_from_text, parse_movie_id
 from marquee.functions.timeutil import to_utc
 from marquee.operators import leaderboards, ratings, reports, sketches, views, windows
 from marquee.operators.sql_common import CHECKED_TOPICS_CTE, FLAGGED_VIEWS_CTE, PAIRS_CTE
@@ -193,22 +192,6 @@ def key_mismatch_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return views.key_mismatch_audit(load_views(spark, landing_dir, columns=["seq", "_id", "key"]))
 
 
-def lookup_movie(spark: SparkSession, landing_dir: str, id_text: str | None = None) -> DataFrame:
-    """The all-time row of one movie given its id as typed in a request path.
-
-    Without ``id_text`` it answers the first logged movie request."""
-    if id_text is None:
-        requests = landed.read_movie_requests(spark, landing_dir)
-        usable = requests.where(movie_id_from_text("movie_ref").isNotNull())
-        first = usable.orderBy("request_id").select("movie_ref").first()
-        id_text = first["movie_ref"] if first else "0"
-    movie_id = parse_movie_id(id_text)
-    # The id filter runs before replays are collapsed, so only this movie's
-    # records reach the shuffle.
-    v = load_views(spark, landing_dir, predicate=F.col("_id") == F.lit(movie_id), columns=COUNTED_VIEW_COLUMNS)
-    return views.view_totals(v)
-
-
 # --- windows and horizons ------------------------------------------------------------
 
 
@@ -261,27 +244,6 @@ def late_view_audit(spark: SparkSession, landing_dir: str, lateness_s: int = LAT
     return windows.late_views(load_views(spark, landing_dir, columns=["seq", "_id", "ts"]), lateness_s)
 
 
-def fetch_windows(
-    spark: SparkSession,
-    landing_dir: str,
-    movie_id: int | None = None,
-    start_from: datetime | None = None,
-    start_to: datetime | None = None,
-    size_s: int = SHORT_WINDOW_S,
-) -> DataFrame:
-    """Stored windows of one movie whose start lies in [from, to].
-
-    Defaults: the most viewed movie and the five minutes before the report
-    instant."""
-    start_to = start_to or DEFAULT_AS_OF
-    start_from = start_from or (start_to - timedelta(minutes=5))
-    if movie_id is None:
-        top = category_counts(spark, landing_dir).orderBy(F.col("view_count").desc(), "_id").select("_id").first()
-        movie_id = top["_id"] if top else 0
-    v = load_window_views(spark, landing_dir, start_from, start_to, size_s).where(F.col("_id") == F.lit(movie_id))
-    return windows.sliding_counts(v, size_s, 1, start_from, start_to)
-
-
 def first_window_or_empty(
     spark: SparkSession,
     landing_dir: str,

@@ -12,13 +12,14 @@ they count once they arrive repaired.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.views import latest_title_and_counts, with_view_count
-from marquee.operators.windows import per_second, sliding_counts, sweep_seconds
+from marquee.operators.windows import WINDOW_COLUMNS, per_second, sliding_counts, sweep_seconds
 from marquee.plans import seen, store
 from marquee.schemas import CATEGORIES, LONG_WINDOW_S, SHORT_WINDOW_S
 from marquee.sources import decode
@@ -197,3 +198,14 @@ def replace_seconds(
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """The stored windows, with the date and hour they are stored under."""
     return store.read(spark, path, WINDOW_SCHEMA).select(*WINDOW_STORE_COLUMNS, "window_date", "window_hour")
+
+
+def read_movie_windows(
+    spark: SparkSession, path: str, movie_id: int, start_from: datetime, start_to: datetime, size_s: int
+) -> DataFrame:
+    """One movie's windows with a start in [from, to]: reads the dates asked for, and there
+    only its id."""
+    first, last = F.lit(start_from), F.lit(start_to)
+    dates = (F.col("window_size_s") == F.lit(size_s)) & F.col("window_date").between(F.to_date(first), F.to_date(last))
+    wanted = (F.col("_id") == F.lit(movie_id)) & F.col("window_start").between(first, last)
+    return store.read(spark, path, WINDOW_SCHEMA).where(dates & wanted).select(*WINDOW_COLUMNS)

@@ -8,6 +8,7 @@ reach the parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.schemas import (
     BOARD_REQUEST_SCHEMA,
@@ -48,6 +49,15 @@ def read_board_requests(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_landed(spark, landing_dir, BOARD_REQUESTS, BOARD_REQUEST_SCHEMA)
 
 
+def files_landed(spark: SparkSession, landing_dir: str, table: str) -> int:
+    """A number that changes whenever a file of the table is added, changed or removed.
+
+    Only lists the files; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(landing_dir, table))
+    each = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return int(files.agg(F.coalesce(F.sum(each), F.lit(0))).first()[0])
+
+
 def stream_landed(
     spark: SparkSession,
     landing_dir: str,

@@ -116,7 +116,8 @@ def test_range_backfill_replaces_only_its_windows(spark, landing):
 
 
 def test_range_reads_filter_the_scan(spark, landing):
-    plan = jobs.fetch_windows(spark, landing, 1, START, START + timedelta(seconds=5))._jdf.queryExecution().executedPlan().toString()
+    v = jobs.load_window_views(spark, landing, START, START + timedelta(seconds=5), 60)
+    plan = v._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
 
 
