@@ -55,7 +55,7 @@ def totals_delta(views: DataFrame) -> DataFrame:
     return counted.select("_id", "title", "last_seq", "view_count", *CATEGORIES, bucket_of(F.col("_id")).alias("bucket"))
 
 
-def _added_up(stored: DataFrame, delta: DataFrame, partition: str, keys: list[str], counts: list[str]) -> DataFrame:
+def added_up(stored: DataFrame, delta: DataFrame, partition: str, keys: list[str], counts: list[str]) -> DataFrame:
     """All rows of the partitions that ``delta`` touches, with ``delta`` added."""
     old = stored.join(delta.select(partition).distinct(), partition, "left_semi")
     latest = [F.max_by("title", "last_seq").alias("title"), F.max("last_seq").alias("last_seq")]
@@ -77,7 +77,7 @@ def upsert_view_totals(raw_batch: DataFrame, path: str, updates: str | None = No
     views = decode.valid_views(seen.unseen(raw_batch, path), columns=["seq", "_id", "title", "view_category"]).persist()
     stored = store.read(spark, path, TOTALS_SCHEMA)
     delta = totals_delta(views)
-    merged = _added_up(stored, delta, "bucket", ["_id"], ["view_count", *CATEGORIES])
+    merged = added_up(stored, delta, "bucket", ["_id"], ["view_count", *CATEGORIES])
     if updates:
         changed = merged.join(delta.select("_id"), "_id", "left_semi").select(*TOTALS_COLUMNS)
         store.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), updates)

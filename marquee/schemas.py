@@ -10,6 +10,8 @@ RAW_TOPIC_SCHEMA = "seq BIGINT, key STRING, ts TIMESTAMP, value STRING"
 
 MOVIE_REQUEST_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP, movie_ref STRING"
 BOARD_REQUEST_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP, page_id BIGINT, target STRING"
+PARTITION_RECORD_SCHEMA = "partition BIGINT, offset BIGINT, key STRING, ts TIMESTAMP, value STRING"
+PARTITION_COMMIT_SCHEMA = "commit_id BIGINT, committed_at TIMESTAMP, partition BIGINT, position BIGINT"
 
 # Typed rows after decoding.
 VIEW_SCHEMA = "seq BIGINT, key STRING, ts TIMESTAMP, _id BIGINT, title STRING, view_category STRING"
@@ -24,6 +26,8 @@ VIEW_RECORDS = "view_records"
 LIKE_RECORDS = "like_records"
 MOVIE_REQUESTS = "movie_requests"
 BOARD_REQUESTS = "board_requests"
+PARTITION_RECORDS = "partition_records"
+PARTITION_COMMITS = "partition_commits"
 
 # The viewing categories that are counted, in report order. Any other text is
 # kept on the record but counts nowhere.

@@ -16,6 +16,10 @@ from marquee.schemas import (
     LIKE_RECORDS,
     MOVIE_REQUEST_SCHEMA,
     MOVIE_REQUESTS,
+    PARTITION_COMMIT_SCHEMA,
+    PARTITION_COMMITS,
+    PARTITION_RECORD_SCHEMA,
+    PARTITION_RECORDS,
     RAW_TOPIC_SCHEMA,
     VIEW_RECORDS,
 )
@@ -49,6 +53,16 @@ def read_board_requests(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_landed(spark, landing_dir, BOARD_REQUESTS, BOARD_REQUEST_SCHEMA)
 
 
+def read_partition_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The views topic of an installation with several topic partitions."""
+    return read_landed(spark, landing_dir, PARTITION_RECORDS, PARTITION_RECORD_SCHEMA)
+
+
+def read_partition_commits(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The positions that the reader of the partitioned topic saved."""
+    return read_landed(spark, landing_dir, PARTITION_COMMITS, PARTITION_COMMIT_SCHEMA)
+
+
 def files_landed(spark: SparkSession, landing_dir: str, table: str) -> int:
     """A number that changes whenever a file of the table is added, changed or removed.
 
