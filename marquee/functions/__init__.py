@@ -2,7 +2,7 @@
 
 from marquee.functions.categories import category_flags, counted_flag
 from marquee.functions.ids import movie_id_from_text, parse_movie_id
-from marquee.functions.jsonchecks import json_object, json_type
+from marquee.functions.jsonchecks import enclosed, json_type
 from marquee.functions.timeutil import ceil_to_second, epoch_seconds, to_utc
 
 __all__ = [
@@ -10,7 +10,7 @@ __all__ = [
     "counted_flag",
     "movie_id_from_text",
     "parse_movie_id",
-    "json_object",
+    "enclosed",
     "json_type",
     "ceil_to_second",
     "epoch_seconds",

@@ -2,7 +2,7 @@
 
 ``try_parse_json`` rejects single quotes, cut-off text, leading zeros, NaN,
 raw control characters and duplicate keys, but it stops reading after the
-first complete value, so ``{"a":1} junk`` would pass. ``json_object`` therefore
+first complete value, so ``{"a":1} junk`` would pass. ``enclosed`` therefore
 parses the payload inside an array, before a number known beforehand: only if
 that number comes right after it was the payload one whole value.
 """
@@ -12,41 +12,52 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space, then an opening brace.
-_OBJECT_START = r"^[ \t\r\n]*\{"
 
+def enclosed(value: str | Column) -> Column:
+    """The payload parsed inside an array, before a number known beforehand; null when it
+    is not strict JSON. The other functions take this as ``parsed``."""
+    text = F.col(value) if isinstance(value, str) else value
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
-def json_object(value: str | Column) -> Column:
-    """Variant of the payload when it is one strict JSON object, else null.
 
-    The text is parsed once; ``transform`` names the result for both uses."""
+def is_object(parsed: Column, value: str | Column) -> Column:
+    """Whether the payload is one JSON object and nothing else."""
     text = F.col(value) if isinstance(value, str) else value
-    end = F.xxhash64(text)
-    parsed = F.when(text.rlike(_OBJECT_START), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]"))))
-    whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == end, F.variant_get(p, "$[0]", "variant"))
-    return F.element_at(F.transform(F.array(parsed), whole), 1)
+    is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return is_whole & F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant")).startswith("OBJECT")
+
+
+def has_fields(parsed: Column, value: str, well_typed: Column) -> Column:
+    """Whether the payload is one JSON object whose fields pass ``well_typed``. Only objects
+    have fields, so this need not look at its type."""
+    return (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(value)) & well_typed
 
 
-def field(obj: Column, name: str) -> Column:
+def field(parsed: Column, name: str) -> Column:
     """The field as a variant; SQL null when absent, variant null for JSON null."""
-    return F.variant_get(obj, f"$.{name}", "variant")
+    return F.variant_get(parsed, f"$[0].{name}", "variant")
+
+
+def field_as(parsed: Column, name: str, kind: str) -> Column:
+    """The field's value as a Spark type, null where it has none."""
+    return F.try_variant_get(parsed, f"$[0].{name}", kind)
 
 
-def json_type(obj: Column, name: str) -> Column:
+def json_type(parsed: Column, name: str) -> Column:
     """Spark's type name for a field value: BIGINT, DECIMAL(p,s), DOUBLE,
     STRING, BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>."""
-    return F.schema_of_variant(field(obj, name))
+    return F.schema_of_variant(field(parsed, name))
 
 
-def is_json_integer(obj: Column, name: str) -> Column:
+def is_json_integer(parsed: Column, name: str) -> Column:
     """An integer literal without fraction or exponent that fits 64 bits."""
-    return json_type(obj, name) == F.lit("BIGINT")
+    return json_type(parsed, name) == F.lit("BIGINT")
 
 
-def is_json_string(obj: Column, name: str) -> Column:
-    return json_type(obj, name) == F.lit("STRING")
+def is_json_string(parsed: Column, name: str) -> Column:
+    return json_type(parsed, name) == F.lit("STRING")
 
 
-def is_json_number(obj: Column, name: str) -> Column:
-    t = json_type(obj, name)
+def is_json_number(parsed: Column, name: str) -> Column:
+    t = json_type(parsed, name)
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")

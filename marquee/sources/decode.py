@@ -24,86 +24,84 @@ columns of copies are equal too, and a hash aggregate avoids the sort that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.jsonchecks import (
+    enclosed,
     field,
+    field_as,
+    has_fields,
     is_json_integer,
     is_json_number,
     is_json_string,
-    json_object,
+    is_object,
 )
 from marquee.operators.sql_common import CHECKED_TOPICS_CTE
 from marquee.schemas import LIKES_TOPIC, MISSING_FIELD, NO_PAYLOAD, NOT_JSON, VIEWS_TOPIC, WRONG_TYPE
 
-VIEW_FIELDS = ("_id", "title", "view_category")
-LIKE_FIELDS = ("_id", "score")
+VIEW_FIELDS = {"_id": "bigint", "title": "string", "view_category": "string"}
+LIKE_FIELDS = {"_id": "bigint", "score": "double"}
 
 
-def _reason(value: Column, obj: Column, fields: tuple[str, ...], well_typed: Column) -> Column:
-    missing = F.lit(False)
-    for name in fields:
-        missing = missing | field(obj, name).isNull()
-    return (
-        F.when(value.isNull(), F.lit(NO_PAYLOAD))
-        .when(obj.isNull(), F.lit(NOT_JSON))
-        .when(missing, F.lit(MISSING_FIELD))
-        .when(~well_typed, F.lit(WRONG_TYPE))
-    )
+def _parse(raw: DataFrame) -> DataFrame:
+    """Adds ``_parsed``, the payload as ``jsonchecks`` reads it."""
+    return raw.select("*", F.explode(F.array(enclosed("value"))).alias("_parsed"))
 
 
-def _with_object(raw: DataFrame) -> DataFrame:
-    """Adds ``_obj``: the payload as a variant when it is one strict JSON object."""
-    return raw.select("*", F.explode(F.array(json_object("value"))).alias("_obj"))
+def _view_types(parsed: Column) -> Column:
+    return is_json_integer(parsed, "_id") & is_json_string(parsed, "title") & is_json_string(parsed, "view_category")
+
+
+def _like_types(parsed: Column) -> Column:
+    return is_json_integer(parsed, "_id") & is_json_number(parsed, "score")
+
+
+def _decode(raw: DataFrame, fields: dict[str, str], types: Callable[[Column], Column]) -> DataFrame:
+    parsed = F.col("_parsed")
+    missing = reduce(Column.__or__, [field(parsed, name).isNull() for name in fields])
+    reason = (
+        F.when(has_fields(parsed, "value", types(parsed)), F.lit(None).cast("string"))
+        .when(F.col("value").isNull(), F.lit(NO_PAYLOAD))
+        .when(~F.coalesce(is_object(parsed, "value"), F.lit(False)), F.lit(NOT_JSON))
+        .when(missing, F.lit(MISSING_FIELD))
+        .otherwise(F.lit(WRONG_TYPE))
+    )
+    reasoned = _parse(raw).select("seq", "key", "ts", "value", reason.alias("reason"), "_parsed")
+    typed = [F.when(F.col("reason").isNull(), field_as(parsed, n, kind)).alias(n) for n, kind in fields.items()]
+    return reasoned.select("seq", "key", "ts", "value", "reason", *typed)
 
 
 def decode_views(raw: DataFrame) -> DataFrame:
     """Raw view records plus ``reason`` (null when valid) and the typed fields
     (null when invalid). One row per landed row; replays are not collapsed."""
-    parsed = _with_object(raw)
-    obj = F.col("_obj")
-    well_typed = is_json_integer(obj, "_id") & is_json_string(obj, "title") & is_json_string(obj, "view_category")
-    reason = _reason(F.col("value"), obj, VIEW_FIELDS, well_typed)
-    return parsed.select(
-        "seq",
-        "key",
-        "ts",
-        "value",
-        reason.alias("reason"),
-        F.try_variant_get(obj, "$._id", "bigint").alias("_id"),
-        F.try_variant_get(obj, "$.title", "string").alias("title"),
-        F.try_variant_get(obj, "$.view_category", "string").alias("view_category"),
-    ).withColumns(
-        {
-            name: F.when(F.col("reason").isNull(), F.col(name))
-            for name in ("_id", "title", "view_category")
-        }
-    )
+    return _decode(raw, VIEW_FIELDS, _view_types)
 
 
 def decode_likes(raw: DataFrame) -> DataFrame:
     """Raw like records plus ``reason`` and the typed ``_id`` and ``score``."""
-    parsed = _with_object(raw)
-    obj = F.col("_obj")
-    well_typed = is_json_integer(obj, "_id") & is_json_number(obj, "score")
-    reason = _reason(F.col("value"), obj, LIKE_FIELDS, well_typed)
-    return parsed.select(
-        "seq",
-        "key",
-        "ts",
-        "value",
-        reason.alias("reason"),
-        F.try_variant_get(obj, "$._id", "bigint").alias("_id"),
-        F.try_variant_get(obj, "$.score", "double").alias("score"),
-    ).withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in ("_id", "score")})
-
-
-def _valid(decoded: DataFrame, columns: list[str], predicate: Column | None, dedupe: bool) -> DataFrame:
-    rows = decoded.where(F.col("reason").isNull())
+    return _decode(raw, LIKE_FIELDS, _like_types)
+
+
+def _valid(
+    raw: DataFrame,
+    fields: dict[str, str],
+    types: Callable[[Column], Column],
+    predicate: Column | None,
+    columns: list[str] | None,
+    dedupe: bool,
+) -> DataFrame:
+    """Valid records only: these need no reason, which saves most of the checks."""
+    parsed = F.col("_parsed")
+    rows = _parse(raw).where(has_fields(parsed, "value", types(parsed)))
+    rows = rows.select(*raw.columns, *[field_as(parsed, n, kind).alias(n) for n, kind in fields.items()])
     if predicate is not None:
         rows = rows.where(predicate)
-    rows = rows.select(*columns)
+    columns = columns or ["seq", "key", "ts", *fields]
+    rows = rows.select(*columns) if "seq" in columns else rows.select("seq", *columns)
     return rows.distinct() if dedupe else rows
 
 
@@ -119,10 +117,7 @@ def valid_views(
     time or movie filter shrinks the shuffle; ``columns`` prunes what the
     shuffle carries (``seq`` is always kept).
     """
-    cols = columns or ["seq", "key", "ts", "_id", "title", "view_category"]
-    if "seq" not in cols:
-        cols = ["seq", *cols]
-    return _valid(decode_views(raw), cols, predicate, dedupe)
+    return _valid(raw, VIEW_FIELDS, _view_types, predicate, columns, dedupe)
 
 
 def valid_likes(
@@ -132,10 +127,7 @@ def valid_likes(
     dedupe: bool = True,
 ) -> DataFrame:
     """Typed likes, one row per valid record: seq, key, ts, _id, score."""
-    cols = columns or ["seq", "key", "ts", "_id", "score"]
-    if "seq" not in cols:
-        cols = ["seq", *cols]
-    return _valid(decode_likes(raw), cols, predicate, dedupe)
+    return _valid(raw, LIKE_FIELDS, _like_types, predicate, columns, dedupe)
 
 
 def rejected(decoded: DataFrame, topic: str) -> DataFrame:
