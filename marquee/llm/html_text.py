@@ -1,12 +1,15 @@
 """The main text of web pages, by the distribution of their line blocks.
 
-Markup is stripped to one line per block of text. Elements that never hold main
-text (menus, footers, forms, adverts, reader comments) leave empty lines, and so
-do the borders of an article. A layout element that is merely named like one of
-these, but holds the article or most of the text, is read like any other. The text lengths of sliding windows of lines then
-form a curve: it surges where a stretch of text begins and dives to nothing
-where it ends. The stretches between surge and dive are kept, but for those
-outside of articles that have little text beside the largest one.
+Markup is stripped to one line per block of text, and the lengths of sliding windows
+of lines form a curve, in which the text of links does not count: it surges where the
+main text begins and dives where it ends. A line is main text if the windows on both
+sides of it are full, as between long paragraphs, or if it is a paragraph or headline
+itself. So menus and footers go whatever their elements are called.
+
+Markup helps where it says more. An article is kept whole, and stretches of text beside
+it only if they are not small. Elements that never hold main text (menus, footers,
+forms, adverts, reader comments) leave empty lines. An element that is merely named
+like one of these, but holds the article or most of the text, is read like any other.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,14 +28,17 @@ from pyspark.sql import functions as F
 from marquee.llm.common import with_fields
 
 WINDOW = 3
-# Outside of articles, a stretch with less than this share of the largest stretch's
-# text is not main text.
+# A window with this many characters is full.
+SURGE = 80
+# Beside an article, a stretch with less than this share of the largest stretch's text is
+# not main text.
 LEAST_SHARE = 0.2
 
 _SKIP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|select|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>|<[!?][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
+PROSE = frozenset("p blockquote pre h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = frozenset("article main".split())
@@ -141,18 +149,31 @@ def _wrappers(page: str, tags: list[re.Match[str]]) -> set[int]:
     return {e.at for e in named if holds_main_text(e)}
 
 
-def text_lines(page: str) -> list[tuple[str, bool]]:
-    """One line per block, empty ones where other things than main text stood, and
-    whether each is inside an article."""
+class Line(NamedTuple):
+    text: str = ""
+    in_article: bool = False
+    element: str = ""  # that it is the text of
+    linked: int = 0  # length of its links
+
+    @property
+    def unlinked(self) -> int:
+        return max(0, len(self.text) - self.linked)
+
+
+def text_lines(page: str) -> list[Line]:
+    """One line per block, and empty ones where other things than main text stood."""
     lines, parts = [], []
+    element, in_link, linked = "", False, 0
     stack: list[tuple[str, bool]] = []  # open containers, and whether each is a side element
     side = articles = at = 0
 
     def close_line() -> None:
+        nonlocal linked
         line = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if line:
-            lines.append((line, articles > 0))
+            lines.append(Line(line, articles > 0, element, linked))
+        linked = 0
 
     page = _SKIP.sub(" ", page)
     tags = list(_TAG.finditer(page))
@@ -164,8 +185,11 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
     for m in tags:
         if not side:
             parts.append(page[at : m.start()])
+            linked += len(parts[-1]) * in_link
         at = m.end()
         tag = (m[2] or "").lower()
+        if tag == "a":
+            in_link = not m[1]
         if tag in ("", *INLINE):
             if tag == "br":
                 parts.append(" ")
@@ -175,6 +199,8 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
                 continue
         if not side:
             close_line()
+        if tag not in ("", *INLINE, *VOID):
+            element = "" if m[1] else tag
         if tag in VOID or tag in ("p", "li") and not is_side_here(m, tag) and not side:
             continue
         if not m[1]:
@@ -182,17 +208,17 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             stack.append((tag, is_side))
             side += is_side
             if tag in ARTICLE and not side:
-                lines += [("", False)] * WINDOW * (not articles)
+                lines += [Line()] * WINDOW * (not articles)
                 articles += 1
             elif is_side and side == 1:
-                lines.append(("", articles > 0))
+                lines.append(Line(in_article=articles > 0))
         elif any(t == tag for t, _ in stack):
             while True:
                 name, was_side = stack.pop()
                 side -= was_side
                 if name in ARTICLE and not side and not was_side:
                     articles = max(0, articles - 1)
-                    lines += [("", False)] * WINDOW * (not articles)
+                    lines += [Line()] * WINDOW * (not articles)
                 if name == tag:
                     break
     if not side:
@@ -201,20 +227,42 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
     return lines
 
 
+def _is_text(lines: list[Line]) -> list[bool]:
+    """Which lines the curve, or their own element, tells to be main text."""
+    sizes = [len(line.text) if line.in_article else line.unlinked for line in lines]
+    sums = [0, *accumulate(sizes)]
+    window = lambda a, b: sums[min(b, len(sizes))] - sums[max(a, 0)] >= SURGE
+    return [
+        bool(line.text)
+        and (
+            line.in_article
+            or window(i - WINDOW + 1, i + 1) and window(i, i + WINDOW)
+            or line.element in PROSE and 2 * line.unlinked > len(line.text)
+        )
+        for i, line in enumerate(lines)
+    ]
+
+
 def main_text(page: str | None) -> str:
-    """The kept blocks joined by line ends; empty for null or a page without text."""
+    """The kept blocks joined by line ends; empty for null or a page without text.
+
+    A page without any text that stands out is kept as it is."""
     lines = text_lines(page or "")
-    sizes = [len(line) for line, _ in lines]
+    is_text = _is_text(lines)
+    if not any(is_text):
+        is_text = [bool(line.text) for line in lines]
     stretches, start = [], None
     for i in range(len(lines) + 1):
-        if start is None and i < len(lines) and sizes[i]:
-            start = i  # surge
-        elif start is not None and not sum(sizes[i : i + WINDOW]):
-            stretches.append((start, i))  # dive
+        if start is None and i < len(lines) and is_text[i]:
+            start = i
+        elif start is not None and not any(is_text[i : i + WINDOW]):
+            stretches.append([line for line, kept in zip(lines[start:i], is_text[start:i]) if kept])
             start = None
-    totals = [sum(sizes[a:b]) for a, b in stretches]
-    kept = [(a, b) for (a, b), total in zip(stretches, totals) if lines[a][1] or total >= LEAST_SHARE * max(totals)]
-    return "\n".join(line for a, b in kept for line, _ in lines[a:b] if line)
+    if any(line.in_article for line in lines):
+        totals = [sum(len(line.text) for line in s) for s in stretches]
+        belongs = lambda s: s[0].in_article or any(line.element == "h1" for line in s)
+        stretches = [s for s, total in zip(stretches, totals) if belongs(s) or total >= LEAST_SHARE * max(totals)]
+    return "\n".join(line.text for s in stretches for line in s)
 
 
 def extract_text(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -52,6 +52,24 @@ def test_short_parts_of_articles_are_kept():
     assert main_text(f"<article>{text}</article><p>Elsewhere</p><article>Brief news</article>") == f"{text}\nBrief news"
 
 
+def test_the_curve_finds_text_in_pages_without_telling_names():
+    blocks = [" ".join(prose(i, 60).split()) for i in range(4)]
+    menu, foot = "<div>Home</div><div>About</div><div>Login</div>", "<div>Imprint</div><div>Terms</div>"
+    linked = "<div><a href=/a>A list of many other articles that one may want to read next</a></div>" * 4
+    for element in ("p", "div"):
+        body = "".join(f"<{element}>{html.escape(b)}</{element}>" for b in [*blocks[:2], "A short one", *blocks[2:]])
+        text = "\n".join([*blocks[:2], "A short one", *blocks[2:]])
+        assert main_text(f"<body>{menu}<div>{body}</div>{foot}</body>") == text
+        assert main_text(f"<body>{linked}<div>{body}</div>{linked}</body>") == text
+        advert = "<div class=ad>Buy</div>" * 3
+        assert main_text(f"<div><h1>Headline</h1>{advert}{body}</div>{foot}") == f"Headline\n{text}"
+
+
+def test_quotes_in_attributes():
+    assert main_text("<p x=it's>a</p><p y='>' z=\">\">b</p><p title=\"it's\">c</p>") == "a\nb\nc"
+    assert main_text("<p " + 'x="1" ' * 5_000) == " ".join(("<p " + 'x="1" ' * 5_000).split())
+
+
 def test_a_head_may_stay_open():
     for start in ("<head><title>T</title><body>", "<html><head><meta charset=utf-8><style>p{}</style><title>T</title>", "<head><script>a</script></head><body>"):
         assert main_text(f"{start}<article><p>a b</p></article>") == "a b"
