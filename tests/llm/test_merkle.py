@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from helpers import SCHEMA, documents, prose
 from pyspark.sql import functions as F
 
@@ -28,6 +29,35 @@ def test_equal_texts_and_edits(spark):
     assert compare(spark, "x" * 100_000, "x" * 100_000 + "\n" * 500)[0] < 1
 
 
+def test_an_inserted_word_changes_only_its_piece(spark):
+    words = [w for w in prose(3, 1200).split()]
+    for line in (" ".join(words), "\n".join(" ".join(words[i : i + 9]) for i in range(0, 1200, 9))):
+        for at in (0, len(line) // 2):
+            near, one, two = compare(spark, line, f"{line[:at]}inserted {line[at:]}")
+            assert 0.95 < near < 1 and one != two
+
+
+def test_edits_are_located(spark):
+    text = prose(4, 600)
+    df = spark.createDataFrame([(text, text.replace(text[2000:2010], "changed it", 1))], "a string, b string")
+    trees = df.select(merkle.hash_tree(F.col("a")).alias("a"), merkle.hash_tree(F.col("b")).alias("b"))
+    only = trees.select(F.array_except(merkle.edited_leaves(F.col("a"), F.col("b")), merkle.edited_leaves(F.col("b"), F.col("a"))), F.size("a.sections"))
+    leaves, sections = only.first()
+    assert 1 <= len(leaves) <= 3 and sections > 3
+
+
+@pytest.mark.parametrize("spread", ["hashed", "outlier", "dense"])
+def test_blocks_stay_small_however_ids_are_spread(spark, spread):
+    n = 20_000
+    ids = {"hashed": F.xxhash64("id"), "outlier": F.when(F.col("id") == 7, F.lit(1 << 62)).otherwise(F.col("id")), "dense": F.col("id")}
+    rows = spark.range(n).select(ids[spread].alias("id"))
+    blocks = rows.withColumn("block", merkle._block_of(rows))
+    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] <= 4 * merkle.BLOCK_DOCUMENTS
+    assert merkle._with_lower(blocks.select("block").distinct()).where("lower >= block").isEmpty()
+    falls = blocks.orderBy("id").select("block").toPandas()["block"].diff().min()
+    assert falls >= 0
+
+
 def test_next_document_by_descending_id(spark):
     ids = [5, 3, 900, 901, 10_000_000, 2, -7, 70_000, 255, 256, None]
     rows = merkle.with_next(documents(spark, [(i, f"text {i}") for i in ids]).repartition(4)).collect()
