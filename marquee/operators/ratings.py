@@ -53,7 +53,13 @@ def join_views_likes(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BA
     return joined.select("view_seq", "like_seq", F.col("_k").alias(on), "_id", "title", "view_category", "score")
 
 
-def near_scores(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S, by: tuple[str, ...] = ("_id",)) -> DataFrame:
+def near_scores(
+    views: DataFrame,
+    likes: DataFrame,
+    band_s: float = JOIN_BAND_S,
+    by: tuple[str, ...] = ("_id",),
+    reach_us: tuple[int, int] | None = None,
+) -> DataFrame:
     """What ``mean_score`` gives over the pairs of ``views`` and ``likes``, without
     building them: pairs grow much faster than the records of a busy evening.
 
@@ -61,16 +67,19 @@ def near_scores(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S,
     its beginning. Both come from running sums over one key's likes in time order.
     The sums restart in every time bucket, so a popular key is spread over many
     tasks and the sums stay small enough to subtract exactly. Views equal in key,
-    time and ``by`` are looked up once. ``by`` names the columns to group by."""
+    time and ``by`` are looked up once. ``by`` names the columns to group by.
+    ``reach_us`` narrows the band to likes that follow the view by between its two
+    numbers of microseconds, both inclusive."""
     band_us = int(round(band_s * 1_000_000))
+    low_us, high_us = reach_us or (-band_us, band_us)
     width = 2 * band_us
     at, bucket = F.unix_micros("ts"), lambda t: F.floor(t / F.lit(width))
     same_views = views.where(F.col("key").isNotNull()).groupBy("key", at.alias("t"), *by).agg(F.count(F.lit(1)).alias("copies"))
     none = F.lit(None).cast("double")
     # At equal times: the lower end of a band, then likes, then the upper end.
     ends = F.array(
-        F.struct((F.col("t") - band_us).alias("at"), F.lit(0).alias("turn"), (-F.col("copies")).alias("weight")),
-        F.struct((F.col("t") + band_us).alias("at"), F.lit(2).alias("turn"), F.col("copies").alias("weight")),
+        F.struct((F.col("t") + low_us).alias("at"), F.lit(0).alias("turn"), (-F.col("copies")).alias("weight")),
+        F.struct((F.col("t") + high_us).alias("at"), F.lit(2).alias("turn"), F.col("copies").alias("weight")),
     )
     asked = same_views.select("key", bucket(F.col("t")).alias("b"), F.explode(ends).alias("e"), *by).select(
         "key", "b", "e.at", "e.turn", "e.weight", none.alias("score"), *by
@@ -138,16 +147,20 @@ def credited_views(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND
     return best.select("like_seq", F.col("c.seq").alias("view_seq"), "c._id", "c.view_category", "c.score", "c.gap_us")
 
 
-def near_view_counts(views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S) -> DataFrame:
+def near_view_counts(
+    views: DataFrame, likes: DataFrame, band_s: float = JOIN_BAND_S, reach_us: tuple[int, int] | None = None
+) -> DataFrame:
     """Per like and movie with a view near it: like_seq, score, _id and ``views``, the
     number of pairs that ``join_views_likes`` gives for the two, without building them.
 
     Along the timeline of one key and movie, each view counts from the beginning of
     its band to the end, and a like reads the running sum. The timeline restarts in
-    every time bucket, so a popular key is spread over many tasks."""
+    every time bucket, so a popular key is spread over many tasks. ``reach_us`` is as
+    in ``near_scores``."""
     band_us = int(round(band_s * 1_000_000))
+    low_us, high_us = reach_us or (-band_us, band_us)
     at, bucket = F.unix_micros("ts"), lambda t: F.floor(t / F.lit(2 * band_us))
-    begin, end = F.col("t") - band_us, F.col("t") + band_us
+    begin, end = F.col("t") + low_us, F.col("t") + high_us
     same_views = views.where(F.col("key").isNotNull()).groupBy("key", at.alias("t"), "_id").agg(F.count(F.lit(1)).alias("copies"))
     placed = same_views.select("*", F.explode(F.array_distinct(F.array(bucket(begin), bucket(end)))).alias("b"))
     # At equal times: beginnings, then likes, then ends.
