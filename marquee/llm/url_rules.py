@@ -47,21 +47,52 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.array_join(taken, "/")).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """The url without scheme, fragment and tracking parameters; null where it has
-    no host."""
+    """The url without scheme, fragment, dot steps and tracking parameters; null where
+    it has no host."""
     query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
     kept = F.regexp_replace(F.regexp_replace(query, TRACKING, ""), r"[?&]$", "")
-    return F.when(url_host(url) != "", F.concat(url_host(url), url_path(url), kept))
+    return F.when(url_host(url) != "", F.concat(url_host(url), _without_dots(url_path(url)), kept))
+
+
+def followed(target: Column, url: Column) -> Column:
+    """The absolute url that a link to ``target`` leads to from the page ``url``."""
+    site, path = F.concat(F.lit("http://"), url_host(url)), url_path(url)
+    folder = F.concat(F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("/"))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when((target == "") | target.startswith("#"), url)
+        .otherwise(F.concat(site, folder, target))
+    )
 
 
 def declared_targets(html: Column, url: Column) -> Column:
-    """Addresses that the page's canonical links and refresh redirects name."""
-    tags = F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
-    links = F.filter(tags, lambda t: t.rlike(r"""(?i)\brel\s*=\s*["']?canonical\b|\bhttp-equiv\s*=\s*["']?refresh\b"""))
-    target = lambda t: F.regexp_extract(t, r"""(?i)\b(?:href\s*=\s*["']?|url\s*=\s*'?)([^"'\s>]+)""", 1)
-    absolute = lambda u: F.when(u.startswith("/") & ~u.startswith("//"), F.concat(F.lit("http://"), url_host(url), u)).otherwise(u)
-    return F.transform(links, lambda t: address(absolute(target(t))))
+    """Addresses that the page's canonical links and refresh redirects name. Tags within
+    comments and scripts are none."""
+    shown = F.regexp_replace(html, r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|textarea)\b.*?(?:</\1|\z)", " ")
+    tags = F.regexp_extract_all(shown, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
+    canonical = r"""(?i)\brel\s*=\s*(?:["'][^"'>]*)?\bcanonical(?![\w-])"""
+    links = F.filter(tags, lambda t: t.rlike(canonical) | t.rlike(r"""(?i)\bhttp-equiv\s*=\s*["']?refresh\b"""))
+    href = r"""(?i)(?<![\w-])href\s*=\s*(?:"([^"]*)|'([^']*)|([^"'\s>]+))"""
+    moved = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
+    target = lambda t: F.when(t.rlike(canonical), F.concat(*[F.regexp_extract(t, href, i) for i in (1, 2, 3)])).otherwise(F.regexp_extract(t, moved, 1))
+    decoded = lambda t: F.trim(F.regexp_replace(target(t), "&(?:amp|#38|#x26);", "&"))
+    return F.transform(links, lambda t: address(followed(decoded(t), url)))
 
 
 def longest_rule(host: Column, path: Column, rules: list[Rule], field: str) -> Column:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from helpers import PAGES, by_id
+from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.url_rules import Rule, judge_urls
+from marquee.llm.url_rules import Rule, declared_targets, judge_urls
 
 RULES = [Rule("bad.net", "/", "block"), Rule("bad.net", "/ok/", "allow"), Rule("net", "/x", "block")]
 
@@ -35,6 +36,24 @@ def test_rules_and_aliases(spark):
     assert judge_urls(spark.createDataFrame([], PAGES), RULES).count() == 0
 
 
+def test_links_lead_where_a_browser_goes(spark):
+    page = "https://a.net/docs/one/page.html?x=1"
+    links = {
+        '<link rel="canonical" href="//b.net/x">': "b.net/x",
+        "<LINK href='next.html' REL='alternate canonical'>": "a.net/docs/one/next.html",
+        '<link rel=canonical href="../two/./three">': "a.net/docs/two/three",
+        '<link rel=canonical href="/../..">': "a.net/",
+        '<link rel=canonical href="?a=1&amp;b=2">': "a.net/docs/one/page.html?a=1&b=2",
+        '<link rel=canonical href="#top">': "a.net/docs/one/page.html?x=1",
+        "<link rel=canonical href=mailto:me@b.net>": None,
+        '<meta http-equiv="refresh" content="0; url=../moved">': "a.net/docs/moved",
+    }
+    hidden = ["<!-- <link rel=canonical href=//b.net> -->", "<script>'<link rel=canonical href=//b.net>'</script>", "<link rel=icon href=canonical>", "<!-- <link rel=canonical href=//b.net>", ""]
+    rows = spark.createDataFrame([(i, page, h) for i, h in enumerate([*links, *hidden])], PAGES)
+    got = rows.select("page_id", declared_targets(F.col("html"), F.col("url")).alias("to")).orderBy("page_id").collect()
+    assert [r.to for r in got] == [[t] for t in links.values()] + [[]] * len(hidden)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     path = [(i, i + 1) for i in range(40)]
     edges = [*path, *((100, i) for i in range(101, 160)), (200, 200), (300, None), (7, 3), (3, 7), (301, 300)]
