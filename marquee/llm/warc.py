@@ -5,18 +5,19 @@ continuation records of at most that size, as the WARC standard provides for.
 Of pages with equal payloads one is stored, and the others are revisit records
 that refer to it.
 
-Reading: each archive is decompressed as a stream and gives one row per record
-identifier and chunk number. A row carries the digest and size of the payload up
-to and including its chunk, so neither side ever holds a whole large payload
-beyond the table's own row, and a record's last chunk has its full digest.
+Reading: Spark decompresses each archive as a stream of pieces between blank lines,
+and the pieces give one row per record identifier and chunk number. A row carries
+the digest and size of the payload up to and including its chunk, so a record's last
+chunk has its full digest. Neither side holds an archive, or a second copy of a
+payload, in memory: a payload is whole only in the table's own row.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,12 +47,13 @@ def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", ur
     stored = pages.select(F.col(record_id).alias("id"), F.sha1(body).alias("digest")).groupBy("digest").agg(F.max("id").alias("stored"))
     size = F.octet_length("body")
     refers = F.when((size >= revisit_bytes) & ~F.col("id").eqNullSafe(F.col("stored")), F.col("stored"))
-    starts = F.sequence(F.lit(0), F.greatest(F.ceil(size / chunk_bytes).cast("int") - 1, F.lit(0)))
-    chunks = F.when(F.col("refers").isNull(), F.transform(starts, lambda i: F.substring(F.col("body"), i * chunk_bytes + 1, F.lit(chunk_bytes)))).otherwise(F.array(F.lit("").cast("binary")))
+    n_chunks = F.when(F.col("refers").isNull(), F.greatest(F.ceil(size / chunk_bytes).cast("int"), F.lit(1))).otherwise(1)
+    chunk = F.when(F.col("refers").isNull(), F.substring(F.col("body"), F.col("k") * chunk_bytes + 1, F.lit(chunk_bytes))).otherwise(F.lit("").cast("binary"))
     cut = (
         rows.join(stored, "digest")
         .withColumn("refers", refers)
-        .select("id", "url", "refers", _base32(F.col("digest")).alias("digest"), size.alias("size"), F.size(chunks).alias("n"), F.posexplode(chunks).alias("k", "chunk"))
+        .select("*", n_chunks.alias("n"), F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("k"))
+        .select("id", "url", "refers", _base32(F.col("digest")).alias("digest"), size.alias("size"), "n", "k", chunk.alias("chunk"))
     )
     name = lambda i: F.concat(F.lit("<urn:page:"), F.coalesce(i.cast("string"), F.lit("")), F.lit(">"))
     part = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit("#"), F.col("k") + 1, F.lit(">"))
@@ -79,32 +81,20 @@ def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", ur
 
 
 class _Stream:
-    """Bytes of a gzip file, decompressed as they are asked for."""
+    """The bytes of archives, put together again from the pieces between blank lines."""
 
-    def __init__(self, data: bytes, step: int = 1 << 16):
-        self.data, self.at, self.step, self.buffer = memoryview(data), 0, step, bytearray()
-        self.inflate = zlib.decompressobj(31)
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces, self.buffer = pieces, bytearray()
 
     def _more(self) -> bool:
-        while self.at < len(self.data) or self.inflate.unconsumed_tail:
-            given = self.inflate.unconsumed_tail
-            if not given:
-                given = self.data[self.at : self.at + self.step]
-                self.at += len(given)
-            out = self.inflate.decompress(given, self.step)
-            if self.inflate.eof:  # the next member begins
-                self.at -= len(self.inflate.unused_data)
-                self.inflate = zlib.decompressobj(31)
-            if out:
-                self.buffer += out
-                return True
-        return False
+        piece = next(self.pieces, None)
+        if piece is not None:
+            self.buffer += piece + _END.encode()
+        return piece is not None
 
     def until(self, end: bytes) -> bytes | None:
-        """The bytes before ``end``, which is passed over; None at the end of the file."""
-        seen = 0
-        while (at := self.buffer.find(end, seen)) < 0:
-            seen = max(0, len(self.buffer) - len(end))
+        """The bytes before ``end``, which is passed over; None at the end."""
+        while (at := self.buffer.find(end)) < 0:
             if not self._more():
                 return None
         found = bytes(self.buffer[:at])
@@ -120,18 +110,22 @@ class _Stream:
         return found
 
 
-def read_records(archive: bytes, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
-    """The chunk rows of one archive, in its order."""
-    stream, row, sha = _Stream(archive), {}, hashlib.sha1()
+def _name(identifier: str | None) -> str | None:
+    """What a record identifier names: the page's id, or in other archives the whole of it."""
+    return identifier and (identifier.strip("<>").removeprefix("urn:page:") or None)
+
+
+def read_records(pieces: Iterator[bytes], chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
+    """The chunk rows of archives, in their order; ``pieces`` are the bytes between blank lines."""
+    stream, row, sha = _Stream(pieces), {}, hashlib.sha1()
     while (head := stream.until(_END.encode())) is not None:
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        name = lambda key: fields[key][len("<urn:page:") : -1] or None if key in fields else None
-        left, kind = int(fields["Content-Length"]), fields["WARC-Type"]
+        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])}
+        left, kind = int(fields["content-length"]), fields["warc-type"]
         if kind != "continuation":
             sha = hashlib.sha1()
-            row = {"record_id": name("WARC-Record-ID"), "record_type": kind, "refers_to": name("WARC-Refers-To"), "chunk": -1, "payload_bytes": 0}
-        total = int(fields["WARC-Segment-Total-Length"]) if "WARC-Segment-Total-Length" in fields else None
-        whole = "WARC-Segment-Number" not in fields
+            row = {"record_id": _name(fields["warc-record-id"]), "record_type": kind, "refers_to": _name(fields.get("warc-refers-to")), "chunk": -1, "payload_bytes": 0}
+        total = int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None
+        whole = "warc-segment-number" not in fields
         while True:
             data = stream.take(min(left, chunk_bytes))
             left -= len(data)
@@ -139,8 +133,8 @@ def read_records(archive: bytes, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dic
             row = row | {"chunk": row["chunk"] + 1, "data": data, "payload_bytes": row["payload_bytes"] + len(data)}
             row["payload_digest"] = base64.b32encode(sha.digest()).decode()
             row["last"] = not left and (whole or row["payload_bytes"] == total)
-            if kind == "revisit":  # its payload is the one it refers to
-                row |= {"payload_bytes": int(fields["WARC-Payload-Length"]), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")}
+            if kind == "revisit" and "warc-payload-length" in fields:  # its payload is the one it refers to
+                row |= {"payload_bytes": int(fields["warc-payload-length"]), "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:")}
             yield row
             if not left:
                 break
@@ -155,15 +149,11 @@ def read_archives(spark: SparkSession, folder: str, with_data: bool = True, chun
     kinds = pa.schema([("record_id", pa.string()), ("chunk", pa.int32()), ("record_type", pa.string()), ("refers_to", pa.string()), ("data", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("last", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive in batch.column(0):
-                rows: list[dict] = []
-                for row in read_records(archive.as_py(), chunk_bytes):
-                    rows.append(row if with_data else row | {"data": None})
-                    if len(rows) == 500:
-                        yield pa.RecordBatch.from_pylist(rows, kinds)
-                        rows = []
-                yield pa.RecordBatch.from_pylist(rows, kinds)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
-    return files.mapInArrow(run, CHUNKS).select(*columns)
+        pieces = (piece.as_py() for batch in batches for piece in batch.column(0))
+        records = read_records(pieces, chunk_bytes)
+        while rows := list(islice(records, 500)):
+            yield pa.RecordBatch.from_pylist(rows if with_data else [r | {"data": None} for r in rows], kinds)
+
+    # A gzip file is never split, so a task sees the pieces of whole archives in order.
+    pieces = spark.read.option("pathGlobFilter", "*.gz").option("lineSep", _END).text(folder)
+    return pieces.select(F.col("value").cast("binary")).mapInArrow(run, CHUNKS).select(*columns)

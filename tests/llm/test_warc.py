@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -34,6 +35,17 @@ def test_round_trip(spark, chunk_bytes):
             assert max(len(d) for _, d in chunks) <= chunk_bytes
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up records: one gzip member each, other header case, types and identifiers."""
+    record = lambda kind, name, body: gzip.compress(f"WARC/1.1\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n")
+    bodies = [b"software: x\r\n", b"\r\n\r\n\r\n", bytes(range(256)) * 600 + b"\r\n\r", b""]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(record("resource", i, b) for i, b in enumerate(bodies)))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    for i, body in enumerate(bodies):
+        mine = sorted((r.chunk, bytes(r.data), r.last, r.payload_bytes) for r in rows if r.record_id == f"urn:uuid:{i}")
+        assert b"".join(r[1] for r in mine) == body and mine[-1][2:] == (True, len(body))
+
+
 def test_small_payloads_and_repeated_rows(spark):
     folder = new_folder(spark, "warc-test")
     pages = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "large enough"), (4, "u", "large enough"), (4, "u", "large enough")]
