@@ -18,16 +18,20 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import with_fields
+from marquee.llm.common import cut_lineage, with_fields
 from marquee.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 13
-# Text that one index covers, and benchmark text that one pass over the documents searches.
+# Text that one index covers.
 SHARD_BYTES = 32 << 20
+# Benchmark text that one pass over the documents searches, and that a task turns into
+# phrases at a time.
 PASS_BYTES = 64 << 20
+PART_BYTES = 4 << 20
 FOUND = "_found struct<n_words: bigint, hit_spans: array<struct<start: int, end: int>>, items: array<string>>"
 
 # Bytes that separate words become spaces: all ASCII but digits and letters; A-Z are lower-cased.
@@ -39,21 +43,31 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Phrases:
-    """The distinct phrases of some benchmark items, as word numbers from 2 up."""
+    """The distinct phrases of some benchmark items, as word numbers from 2 up.
+
+    ``groups`` holds, for each phrase length, the phrases and the items of each: those of
+    phrase k are ``items[ends[k]:ends[k + 1]]``."""
 
     def __init__(self, items: list[tuple], window_words: int):
         self.numbers: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item_id, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 2) for w in words_of(text)]
-            for i in range(max(1, len(words) - window_words + 1) if words else 0):
-                owners.setdefault(tuple(words[i : i + window_words]), set()).update([] if item_id is None else [str(item_id)])
-        by_length: dict[int, list[tuple[int, ...]]] = {}
-        for phrase in owners:
-            by_length.setdefault(len(phrase), []).append(phrase)
-        self.groups = [(np.array(phrases), [owners[p] for p in phrases]) for phrases in by_length.values()]
+        self.names = [None if item_id is None else str(item_id) for item_id, _ in items]
+        by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, (_, text) in enumerate(items):
+            words = np.array([self.numbers.setdefault(w, len(self.numbers) + 2) for w in words_of(text)], np.int32)
+            if len(words):
+                by_length.setdefault(min(len(words), window_words), []).append((item, words))
+        self.groups = [self._distinct(length, texts) for length, texts in by_length.items()]
         self.shortest = min(by_length, default=0)
 
+    @staticmethod
+    def _distinct(length: int, texts: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        windows = np.concatenate([sliding_window_view(words, length) for _, words in texts])
+        owners = np.repeat([item for item, _ in texts], [len(words) - length + 1 for _, words in texts])
+        # Rows are compared as plain bytes: only equality matters.
+        _, first, phrase = np.unique(windows.view(np.dtype((np.void, windows.itemsize * length))).ravel(), return_index=True, return_inverse=True)
+        ends = np.r_[0, np.cumsum(np.bincount(phrase))]
+        return windows[first], owners[np.argsort(phrase, kind="stable")], ends
+
 
 def _runs(numbers: np.ndarray, shortest: int) -> np.ndarray:
     """Places of the benchmark words in runs of at least ``shortest``."""
@@ -83,21 +97,28 @@ def search_shard(texts: list[str | None], phrases: Phrases) -> list[tuple[int, l
     if symbols:
         index, place, owner = FMIndex(np.concatenate(symbols)), np.concatenate(places), np.concatenate(owners)
         ends = np.zeros(len(place), np.int64)  # the longest phrase that begins at each place
-        for patterns, names in phrases.groups:
+        for patterns, found_in, bounds in phrases.groups:
             low, high = index.search(patterns)
             count = high - low
             pattern = np.repeat(np.arange(len(patterns)), count)
             at = index.locate(np.arange(len(pattern)) - np.repeat(np.cumsum(count) - count - low, count))
             ends[at] = np.maximum(ends[at], patterns.shape[1])
             for doc, k in np.unique(np.stack([owner[at], pattern], axis=1), axis=0).tolist():
-                items[doc] |= names[k]
+                items[doc].update(phrases.names[i] for i in found_in[bounds[k] : bounds[k + 1]])
         for at in np.flatnonzero(ends).tolist():
-            start, end, merged = int(place[at]), int(place[at] + ends[at]), spans[owner[at]]
-            if merged and start <= merged[-1][1]:
-                merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-            else:
-                merged.append((start, end))
-    return list(zip(n_words, spans, items))
+            spans[owner[at]].append((int(place[at]), int(place[at] + ends[at])))
+    return [(n, merge_spans(s), i - {None}) for n, s, i in zip(n_words, spans, items)]
+
+
+def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that overlap or touch as one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
 
 
 def _shards(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
@@ -109,16 +130,34 @@ def _shards(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordB
             yield batch.slice(a, b - a)
 
 
+def _parts(items: list[tuple], part_bytes: int) -> list[list[tuple]]:
+    """``items`` in parts of about ``part_bytes`` of text; at least one part."""
+    parts, size = [[]], 0
+    for item in items:
+        if size >= part_bytes:
+            parts, size = [*parts, []], 0
+        parts[-1].append(item)
+        size += len(item[1] or "")
+    return parts
+
+
 def _search_pass(docs: DataFrame, text: str, items: list[tuple], window_words: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(_parts(items, PART_BYTES))
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     kind = pa.struct([("n_words", pa.int64()), ("hit_spans", spans), ("items", pa.list_(pa.string()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = Phrases(shared.value, window_words)
+        # The phrases of one part are in memory at a time.
+        parts, phrases, held = shared.value, None, None
         for shard in _shards(batches, text):
-            found = search_shard(shard.column(text).to_pylist(), phrases)
-            rows = [{"n_words": n, "hit_spans": [{"start": a, "end": b} for a, b in s], "items": sorted(i)} for n, s, i in found]
+            texts = shard.column(text).to_pylist()
+            found: list[tuple[int, list, set]] = [(0, [], set()) for _ in texts]
+            for k, part in enumerate(parts):
+                if held != k:
+                    phrases = None
+                    phrases, held = Phrases(part, window_words), k
+                found = [(n, [*s, *t], i | j) for (_, s, i), (n, t, j) in zip(found, search_shard(texts, phrases))]
+            rows = [{"n_words": n, "hit_spans": [{"start": a, "end": b} for a, b in merge_spans(s)], "items": sorted(i)} for n, s, i in found]
             yield pa.RecordBatch.from_arrays([*shard.columns, pa.array(rows, kind)], [*shard.schema.names, "_found"])
 
     return docs.mapInArrow(run, with_fields(docs.schema, FOUND))
@@ -130,8 +169,8 @@ def find_benchmark_text(
     """``docs`` with ``found``: its number of words, the merged spans of words that
     lie in an occurrence of a phrase (end exclusive), and the items found, sorted.
 
-    Benchmark items are searched in passes of PASS_BYTES of their text, so what a
-    task holds of them is bounded. An item without id counts, but is not listed. Null texts have no words and match nothing; so
+    Benchmark items are searched in passes of PASS_BYTES of their text, one after the
+    other, so what the driver and a task hold of them is bounded. An item without id counts, but is not listed. Null texts have no words and match nothing; so
     do items without words. Any other columns of ``docs`` are kept, but for one
     named ``found``, which is replaced."""
     docs = docs.drop("found")
@@ -143,6 +182,8 @@ def find_benchmark_text(
     n_passes = int(size // PASS_BYTES) + 1
     found = None
     for k in range(n_passes):
+        if k:  # the pass before is finished, and its phrases are gone, when this one runs
+            rows = cut_lineage(rows)
         part = [tuple(r) for r in items.where(F.pmod(F.xxhash64("i", "t"), F.lit(n_passes)) == k).collect()]
         rows = _search_pass(rows, at, part, window_words).withColumnRenamed("_found", f"f{k}")
         found = F.col("f0") if found is None else _merged(found, F.col(f"f{k}"))

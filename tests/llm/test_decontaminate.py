@@ -37,8 +37,9 @@ def test_hits_equal_brute_force(spark, monkeypatch):
     docs = documents(spark, texts).withColumn("found", F.lit("clash"))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     want = [brute_force(t, items) for t in texts]
-    for pass_bytes in (decontaminate.PASS_BYTES, 300):
+    for pass_bytes, part_bytes in ((decontaminate.PASS_BYTES, decontaminate.PART_BYTES), (decontaminate.PASS_BYTES, 100), (300, 100)):
         monkeypatch.setattr(decontaminate, "PASS_BYTES", pass_bytes)
+        monkeypatch.setattr(decontaminate, "PART_BYTES", part_bytes)
         rows = by_id(decontaminate.find_benchmark_text(docs, benchmark))
         for i, (n, hit, found) in enumerate(want):
             got = rows[i]["found"]
