@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators.past_boards import boards_at, changes
 from marquee.plans import jobs
+from marquee.sources import decode, landed
 
 
 def joins(df):
@@ -16,3 +18,12 @@ def joins(df):
 def test_likes_are_not_broadcast(spark, sf0001, name):
     merged, broadcast = joins(getattr(jobs, name)(spark, sf0001))
     assert merged >= 1 and broadcast == 0
+
+
+def test_polls_and_boards_are_not_broadcast(spark, sf0001):
+    views = decode.valid_views(landed.read_view_records(spark, sf0001))
+    likes = decode.valid_likes(landed.read_like_records(spark, sf0001))
+    polls = landed.read_board_requests(spark, sf0001).selectExpr("unix_micros(requested_at) AS at", "target")
+    # Only the table with a row per minute may be broadcast: to number the instants, and to place the changes.
+    merged, broadcast = joins(boards_at(changes(views, likes), polls))
+    assert merged >= 3 and broadcast <= 2
