@@ -6,8 +6,8 @@ its time, and empty windows have no row.
 
 A one-second hop puts each view into ``size`` windows. Rather than expanding
 every view (``window()`` plans one wide ``Expand``), views are first reduced to
-one row per movie and second -- counts plus the latest (seq, title) -- and a
-sweep over those rows finds each run of window starts with equal contents;
+one row per movie and second -- counts plus the latest (seq, title) -- and
+running totals over those rows give each run of window starts with equal contents;
 runs are expanded to windows only after the last shuffle. Both shuffles are
 on (movie, time), so a popular movie spreads over many partitions.
 """
@@ -33,19 +33,7 @@ def per_second(views: DataFrame) -> DataFrame:
     return latest_title_and_counts(views.withColumn("sec", epoch_seconds("ts")), "_id", "sec")
 
 
-def _finish(agg: DataFrame, size_s: int) -> DataFrame:
-    agg = with_view_count(agg)
-    return agg.select(
-        "_id",
-        F.timestamp_seconds("w").alias("window_start"),
-        F.timestamp_seconds(F.col("w") + F.lit(size_s)).alias("window_end"),
-        "title",
-        "view_count",
-        *CATEGORIES,
-    )
-
-
-# Chunk of the per-movie timeline handled by one window task, in seconds.
+# Chunk of a movie's timeline handled by one task of the peak search, in seconds.
 TIMELINE_CHUNK_S = 3600
 
 
@@ -55,102 +43,78 @@ def sliding_counts(
     slide_s: int = 1,
     start_from: datetime | None = None,
     start_to: datetime | None = None,
-    chunk_s: int = TIMELINE_CHUNK_S,
+    chunk_s: int | None = None,
 ) -> DataFrame:
     """Per movie and window: window_start, window_end, title (latest by seq)
     and counts. ``start_from``/``start_to`` (inclusive) limit which window
-    starts are produced, so a range costs only its own windows."""
+    starts are produced, so a range costs only its own windows. ``chunk_s`` has no
+    effect any more: the timeline is cut into blocks of ``size_s``."""
     lo = None if start_from is None else int(ceil_to_second(start_from).timestamp())
     hi = None if start_to is None else int(to_utc(start_to).timestamp() // 1)
-    return sweep_seconds(per_second(views), size_s, slide_s, lo, hi, chunk_s)
-
-
-def sweep_seconds(
-    secs: DataFrame,
-    size_s: int,
-    slide_s: int = 1,
-    lo: int | Column | None = None,
-    hi: int | Column | None = None,
-    chunk_s: int = TIMELINE_CHUNK_S,
-    touched: str | None = None,
-) -> DataFrame:
-    """Windows from per-second rows (``_id, sec, last_seq, title`` and the
-    category counts), with starts clipped to [lo, hi] epoch seconds.
-
-    A sweep over each movie's seconds. Which seconds a window [w, w + size)
-    holds changes only at w = s - size + 1 (second s enters) and w = s + 1
-    (s leaves), so between two consecutive change points every window has
-    the same contents. A range frame sums the contents once per change point,
-    and each such segment is expanded to its grid starts after the last
-    shuffle: the exchanges carry per-second rows, never one row per window.
-
-    The timeline is cut into ``chunk_s`` chunks, each a window partition; a
-    chunk also receives the first ``size`` seconds of the next one, so a
-    popular movie spreads over many tasks and each task's rows are bounded.
-
-    With ``touched`` (a 0/1 column of ``secs``), only windows holding a
-    touched second are produced: the windows a batch of new seconds changed.
-    """
-    chunk = max(int(chunk_s), size_s + 1)
-    counted = [*CATEGORIES, "_n", *(["_t"] if touched else [])]
-    base = secs.withColumn("_n", F.lit(1).cast("bigint"))
-    if touched:
-        base = base.withColumn("_t", F.col(touched).cast("bigint"))
-    # Each second gives its own data row and its two change points.
-    points = F.array(
-        F.struct(F.col("sec").alias("pos"), F.lit(False).alias("marker")),
-        F.struct((F.col("sec") - F.lit(size_s - 1)).alias("pos"), F.lit(True).alias("marker")),
-        F.struct((F.col("sec") + F.lit(1)).alias("pos"), F.lit(True).alias("marker")),
-    )
-    rows = base.select(
-        "_id", "last_seq", "title", *counted, F.explode(points).alias("_p")
+    return expanded(window_runs(per_second(views), size_s, lo, hi), size_s, slide_s)
+
+
+def window_runs(secs: DataFrame, size_s: int, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Runs of starts, ``first`` to ``last``, whose windows hold the same seconds, with their
+    title and counts, from per-second rows (``_id, sec, last_seq, title`` and the
+    category counts). Starts are clipped to [lo, hi] epoch seconds.
+
+    Second s enters the window that starts at s - size + 1 and has left the one that
+    starts at s + 1. The starts are cut into blocks of ``size``, so a second enters in one
+    block and leaves at the same place of the next. A window then holds what has entered
+    in its block so far and what has yet to leave in it: two running totals, one from
+    either end of the block. They cost the same for a busy movie as for any other row,
+    and a busy movie spreads over as many tasks as it has blocks."""
+    values = ["latest", *CATEGORIES]
+    ends = F.array(
+        F.struct((F.col("sec") - F.lit(size_s - 1)).alias("pos"), F.lit(True).alias("enters")),
+        F.struct((F.col("sec") + F.lit(1)).alias("pos"), F.lit(False).alias("enters")),
     )
-    is_data = ~F.col("_p.marker")
-    rows = rows.select(
-        "_id",
-        F.col("_p.pos").alias("pos"),
-        F.col("_p.marker").alias("_marker"),
-        *[F.when(is_data, F.col(c)).alias(c) for c in ["last_seq", "title", *counted]],
-    )
-    own = F.floor(F.col("pos") / F.lit(chunk)).cast("bigint")
-    # Data up to size - 2 and markers up to size seconds into a chunk are also
-    # needed by the chunk before it (its last frame and its last segment end).
-    reach = F.when(F.col("_marker"), F.lit(size_s)).otherwise(F.lit(size_s - 2))
-    chunks = F.when(
-        F.col("pos") - own * F.lit(chunk) <= reach, F.array(own, own - F.lit(1))
-    ).otherwise(F.array(own))
-    timeline = rows.select("*", F.explode(chunks).alias("_chunk")).withColumn("_owned", F.col("_chunk") == own)
-    along = Window.partitionBy("_id", "_chunk").orderBy("pos")
-    inside = along.rangeBetween(0, size_s - 1)
-    ahead = along.rangeBetween(1, size_s)
-    same_point = Window.partitionBy("_id", "_chunk", "pos", "_marker").orderBy("_owned")
-    swept = timeline.select(
+    latest = F.struct("last_seq", "title").alias("latest")
+    rows = secs.select("_id", latest, *CATEGORIES, F.explode(ends).alias("_p")).select("_id", "_p.*", *values)
+    rows = rows.withColumn("block", F.floor(F.col("pos") / F.lit(size_s)).cast("bigint"))
+    entering, leaving = ({c: F.when(F.col("enters") == F.lit(e), F.col(c)) for c in values} for e in (True, False))
+    block = Window.partitionBy("_id", "block")
+    onward, back = block.orderBy("pos"), block.orderBy(F.col("pos").desc())
+
+    def held(frame: Window, side: dict[str, Column]) -> Column:
+        sums = [F.coalesce(F.sum(side[c]).over(frame), F.lit(0)).alias(c) for c in CATEGORIES]
+        return F.struct(F.max(side["latest"]).over(frame).alias("latest"), *sums)
+
+    begin, end = F.col("block") * F.lit(size_s), (F.col("block") + F.lit(1)) * F.lit(size_s)
+    swept = rows.select(
         "_id",
         "pos",
-        "_marker",
-        "_owned",
-        F.max_by("title", "last_seq").over(inside).alias("title"),
-        *[F.sum(c).over(inside).alias(c) for c in counted],
-        F.min(F.when(F.col("_marker"), F.col("pos"))).over(ahead).alias("_next"),
-        F.row_number().over(same_point).alias("_dup"),
+        begin.alias("begin"),
+        F.lag("pos").over(onward).isNull().alias("is_first"),
+        F.coalesce(F.lead("pos").over(onward), end).alias("next"),
+        held(onward.rangeBetween(Window.unboundedPreceding, Window.currentRow), entering).alias("entered"),
+        held(back.rangeBetween(Window.unboundedPreceding, -1), leaving).alias("staying"),
+        held(back.rangeBetween(Window.unboundedPreceding, Window.currentRow), leaving).alias("at_begin"),
     )
-    keep = F.col("_marker") & F.col("_owned") & (F.col("_dup") == 1) & (F.col("_n") > 0)
-    if touched:
-        keep = keep & (F.col("_t") > 0)
-    segments = swept.where(keep)
-    first = F.col("pos")
-    last = F.col("_next") - F.lit(1)
+    content = [F.greatest("entered.latest", "staying.latest").alias("latest"), *[(F.col(f"entered.{c}") + F.col(f"staying.{c}")).alias(c) for c in CATEGORIES]]
+    # The windows from the beginning of a block up to its first row hold what leaves in it.
+    runs = F.array(
+        F.struct(F.col("pos").alias("first"), (F.col("next") - F.lit(1)).alias("last"), *content),
+        F.struct(F.col("begin").alias("first"), F.when(F.col("is_first"), F.col("pos") - F.lit(1)).alias("last"), "at_begin.*"),
+    )
+    runs = swept.select("_id", F.inline(runs)).where(F.col("latest").isNotNull() & (F.col("first") <= F.col("last")))
     if lo is not None:
-        first = F.greatest(first, lo if isinstance(lo, Column) else F.lit(lo))
+        runs = runs.withColumn("first", F.greatest("first", F.lit(lo).cast("bigint")))
     if hi is not None:
-        last = F.least(last, hi if isinstance(hi, Column) else F.lit(hi))
-    first = (F.ceil(first / F.lit(slide_s)) * F.lit(slide_s)).cast("bigint")
-    last = (F.floor(last / F.lit(slide_s)) * F.lit(slide_s)).cast("bigint")
-    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_s).cast("bigint")))
-    agg = segments.select(
-        "_id", F.explode(starts).alias("w"), "title", *[F.col(c).cast("bigint").alias(c) for c in CATEGORIES]
-    )
-    return _finish(agg, size_s)
+        runs = runs.withColumn("last", F.least("last", F.lit(hi).cast("bigint")))
+    return runs.where(F.col("first") <= F.col("last")).select("_id", "first", "last", F.col("latest.title").alias("title"), *CATEGORIES)
+
+
+def expanded(runs: DataFrame, size_s: int | Column, slide_s: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per window of ``runs`` that starts on the grid of ``slide_s``, in their order.
+    ``keep`` names further columns to carry along."""
+    first = (F.ceil(F.col("first") / F.lit(slide_s)) * F.lit(slide_s)).cast("bigint") if slide_s > 1 else F.col("first")
+    starts = F.when(first <= F.col("last"), F.sequence(first, F.col("last"), F.lit(slide_s).cast("bigint")))
+    windows = with_view_count(runs.select("_id", "title", *CATEGORIES, *keep, F.explode(starts).alias("w")))
+    end = F.timestamp_seconds(F.col("w") + (size_s if isinstance(size_s, Column) else F.lit(size_s)))
+    times = [F.timestamp_seconds("w").alias("window_start"), end.alias("window_end")]
+    return windows.select("_id", *times, "title", "view_count", *CATEGORIES, *keep)
 
 
 def hopping_views(views: DataFrame, size_s: int = SHORT_WINDOW_S) -> DataFrame:
@@ -166,7 +130,10 @@ def tumbling_views(views: DataFrame, size_s: int = 60) -> DataFrame:
     agg = views.groupBy("_id", w.cast("bigint").alias("w")).agg(
         F.max_by("title", "seq").alias("title"), *count_columns()
     )
-    return _finish(agg, size_s)
+    end = F.timestamp_seconds(F.col("w") + F.lit(size_s))
+    return with_view_count(agg).select(
+        "_id", F.timestamp_seconds("w").alias("window_start"), end.alias("window_end"), "title", "view_count", *CATEGORIES
+    )
 
 
 def first_window_in_range(
