@@ -73,12 +73,13 @@ def test_window_and_pair_streams_equal_batch(spark, sf0001):
     assert_same_rows(stores.read_scores(spark, root).toPandas(), jobs.mean_score(spark, sf0001).toPandas())
 
 
-def test_state_is_on_disk(spark, sf0001):
+def test_state_is_on_disk_and_used_once_per_batch(spark, sf0001):
     root = tempfile.mkdtemp(prefix="marquee-live-")
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     query = stores.run_view_windows(landed.stream_landed(spark, sf0001, "view_records"), root, 60, 86_340)
     states = [state for batch in query.recentProgress for state in batch["stateOperators"]]
     assert any(name.startswith("rocksdb") for state in states for name in state["customMetrics"])
+    assert all(state["numStateStoreInstances"] == state["numShufflePartitions"] for state in states)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
 
 
