@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from marquee.operators.windows import per_second, sliding_counts
+from comparison import assert_same_rows
+from marquee.operators.windows import WINDOW_COLUMNS, per_second, sliding_counts
 from marquee.plans import jobs, store, view_store
 
 
@@ -20,6 +21,18 @@ def test_stored_windows_are_not_shuffled_or_sorted(spark, sf0001):
     assert view_store.read_windows(spark, path).count() == rows.count()
 
 
+def test_equal_windows_are_stored_once(spark, sf0001):
+    views = jobs.load_views(spark, sf0001)
+    path = tempfile.mkdtemp(prefix="marquee-windows-") + "/windows"
+    view_store.replace_windows(views, path)
+    stored = store.read(spark, path, view_store.WINDOW_SCHEMA).count()
+    windows = view_store.read_windows(spark, path).select("window_size_s", *WINDOW_COLUMNS).toPandas()
+    assert stored * 10 < len(windows)
+    view_store.write_out_windows(spark, path)
+    assert store.read(spark, path, view_store.WINDOW_SCHEMA).count() == len(windows)
+    assert_same_rows(view_store.read_windows(spark, path).select(*windows.columns).toPandas(), windows)
+
+
 def test_no_frame_slides_over_the_seconds_of_a_window(spark, sf0001):
     plan = sliding_counts(jobs.load_views(spark, sf0001), 300)._jdf.queryExecution().analyzed().toString()
     assert "RangeFrame, unboundedpreceding" in plan and "RangeFrame, currentrow" not in plan
