@@ -148,8 +148,9 @@ class PieceEncoder:
     def encode_word(self, word: str) -> list[int]:
         ids: list[int] = []
         for token in self.tokens(word):
-            if token in self.ids:
-                ids.append(self.ids[token])
+            known = self.ids.get(token)
+            if known is not None:
+                ids.append(known)
             elif self.byte_ids[0] != self.unknown:
                 ids += [self.byte_ids[b] for b in token.encode()]
             elif not ids or ids[-1] != self.unknown:
@@ -182,13 +183,22 @@ def encode(text: Column, model: bytes) -> Column:
     return ids(text)
 
 
+def id_lists(lists: pa.ListArray) -> Iterator[list[int]]:
+    """The lists of an array without nulls. Arrow itself would make an object of its own for every id."""
+    ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+    start = 0
+    for end in ends:
+        yield ids[start:end].tolist()
+        start = end
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text that piece ids stand for. Null and empty lists give an empty text."""
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         library = _encoder(model).library
-        return pa.array([library.decode(i.as_py()) if len(i) else "" for i in lists], pa.string())
+        return pa.array([library.decode(i) if i else "" for i in id_lists(lists)], pa.string())
 
     # Spark would run two functions that follow each other directly as one, and ids twice
     # where they are needed by themselves too.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from helpers import documents
 from marquee.llm import jobs, sentence_pieces
@@ -39,6 +40,13 @@ def test_tokens_of_a_word_are_what_merging_gives(model):
         assert encoder.tokens(word) == list(encoder.merges(word))[-1][1]
 
 
+def test_lists_are_taken_from_a_part_of_an_array():
+    lists = pa.array([[9], [1, 2], [], [3]], pa.list_(pa.int32()))
+    assert list(sentence_pieces.id_lists(lists)) == [[9], [1, 2], [], [3]]
+    assert list(sentence_pieces.id_lists(lists[1:])) == [[1, 2], [], [3]]
+    assert list(sentence_pieces.id_lists(lists[:0])) == []
+
+
 def test_documents(spark, tmp_path, model):
     texts = [None, "", "  two  spaces ", "tab\tand\nline", "same", "same", "word " * 30_000]
     documents(spark, texts).withColumnRenamed("lang", "ids").write.parquet(f"{tmp_path}/documents.parquet")
