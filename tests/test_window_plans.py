@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from comparison import assert_same_rows
 from marquee.operators.windows import WINDOW_COLUMNS, per_second, sliding_counts
 from marquee.plans import jobs, store, view_store
@@ -36,3 +38,20 @@ def test_equal_windows_are_stored_once(spark, sf0001):
 def test_no_frame_slides_over_the_seconds_of_a_window(spark, sf0001):
     plan = sliding_counts(jobs.load_views(spark, sf0001), 300)._jdf.queryExecution().analyzed().toString()
     assert "RangeFrame, unboundedpreceding" in plan and "RangeFrame, currentrow" not in plan
+
+
+def test_windows_of_one_file_are_listed_by_many_tasks(spark, sf0001):
+    path = tempfile.mkdtemp(prefix="marquee-windows-") + "/windows"
+    view_store.replace_windows(jobs.load_views(spark, sf0001), path)
+    windows = view_store.read_windows(spark, path).withColumn("task", F.spark_partition_id())
+    tasks = windows.groupBy(*view_store.WINDOW_PARTITIONS).agg(F.countDistinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] > 1
+
+
+def test_touched_hours_are_filters(spark):
+    # Made-up seconds: the last one of an hour and the first one of the next.
+    changed = spark.createDataFrame([(7199,), (7200,)], "sec BIGINT")
+    found = view_store.touched(changed, [60, 300])
+    assert sorted(found.own) == [1, 2] and sorted(found.around) == [1, 2, 3]
+    assert {n: sorted(s) for n, s in found.slots.items()} == {60: [1, 2], 300: [1, 2]}
+    assert view_store.touched(changed, [60], lo=7200).slots == {60: [2]}
