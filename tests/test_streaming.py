@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows
-from marquee.plans import backfill, jobs, store
+from marquee.plans import backfill, jobs, store, view_store
 from marquee.sources import landed
 from marquee.streaming import stores
 from test_stored_tables import land, view
@@ -207,3 +207,18 @@ def _board_after(spark, root: str, rows: int, seconds: int = 60):
             break
         time.sleep(1)
     return [tuple(r) for r in board]
+
+
+def test_stored_windows_outwait_other_streams_and_spread_by_size(spark, sf0001, tmp_path, monkeypatch):
+    used = []
+    merge = view_store.replace_seconds
+
+    def watched(fresh, *args):
+        used.append([fresh.sparkSession.conf.get(f"spark.sql.{c}") for c in ("broadcastTimeout", "adaptive.enabled")])
+        merge(fresh, *args)
+
+    monkeypatch.setattr(view_store, "replace_seconds", watched)
+    spark.newSession().createDataFrame([], "n INT")  # makes another session the active one
+    assert stores.stream_late_views(spark, sf0001, store_root=f"{tmp_path}/store").count() > 0
+    spark.createDataFrame([], "n INT")
+    assert used and all(u == ["7d", "true"] for u in used)
